@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linework import patterns
 
@@ -168,7 +169,7 @@ def _float32_text_one(x: float) -> str | None:
     return scientific
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _float32_text_udf(values: pd.Series) -> pd.Series:
     return values.map(_float32_text_one)
 

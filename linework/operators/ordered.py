@@ -56,7 +56,8 @@ def _f32(x: float) -> Column:
     return F.lit(x).cast("float")
 
 
-_EMPTY_F32 = F.array().cast("array<float>")
+def _empty_f32() -> Column:
+    return F.array().cast("array<float>")
 
 
 def _leaf_chunks(
@@ -77,7 +78,7 @@ def _leaf_chunks(
         resolved.alias("resolved"),
         F.when(resolved, low).alias("end"),
         F.aggregate(F.slice(vals, 2, F.size(vals)), F.get(vals, 0), _half_sum).alias("seeded"),
-        F.when(resolved, _EMPTY_F32).otherwise(vals).alias("vals"),
+        F.when(resolved, _empty_f32()).otherwise(vals).alias("vals"),
     )
     return chunked.select(*keys, "chunk", element.alias("e"))
 
@@ -101,7 +102,7 @@ def _merge_elements(elements: Column) -> Column:
             F.when(e["resolved"], e["end"])
             .when(acc["known"], _fold(e["vals"], acc["const"]))
             .alias("const"),
-            F.when(known, _EMPTY_F32).otherwise(F.concat(acc["vals"], e["vals"])).alias("vals"),
+            F.when(known, _empty_f32()).otherwise(F.concat(acc["vals"], e["vals"])).alias("vals"),
             (acc["n"] + e["n"]).alias("n"),
         )
 
@@ -115,7 +116,7 @@ def _merge_elements(elements: Column) -> Column:
         resolved.alias("resolved"),
         end.alias("end"),
         acc["seeded"].alias("seeded"),
-        F.when(resolved, _EMPTY_F32).otherwise(acc["vals"]).alias("vals"),
+        F.when(resolved, _empty_f32()).otherwise(acc["vals"]).alias("vals"),
     )
 
 
