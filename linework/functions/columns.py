@@ -23,7 +23,8 @@ def _col(c: str | Column) -> Column:
 
 def strip_cr(line: str | Column) -> Column:
     """The line without one trailing carriage return (files written with CRLF endings)."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    c = _col(line)
+    return F.when(c.endswith("\r"), F.substr(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def has_id_token(line: str | Column, pattern: str = patterns.ID_TOKEN) -> Column:
@@ -71,20 +72,17 @@ def parse_event_time(text: str | Column) -> Column:
     second 0-59, valid day of month). Independent of the session time zone.
     """
     t = _col(text)
-    parts = F.split(t, patterns.TIMESTAMP_PARTS)
-    fraction = F.coalesce(F.substring(F.get(parts, 6), 1, 3), F.lit(""))
-    seconds = F.concat(F.get(parts, 5), F.lit("."), F.rpad(fraction, 3, "0"))
-    second_of_minute = F.get(parts, 5).try_cast("int")
-    ts = F.try_make_timestamp(
-        F.get(parts, 0).try_cast("int"),
-        F.get(parts, 1).try_cast("int"),
-        F.get(parts, 2).try_cast("int"),
-        F.get(parts, 3).try_cast("int"),
-        F.get(parts, 4).try_cast("int"),
-        seconds.try_cast("decimal(5,3)"),
-        F.lit("UTC"),
-    )
-    return F.when(t.rlike(patterns.TIMESTAMP) & (second_of_minute < 60), ts)
+    # After the pattern check the layout is fixed once a one-digit hour is padded.
+    s = F.when(F.substr(t, F.lit(13), F.lit(1)) == ":", F.concat(F.substr(t, F.lit(1), F.lit(11)), F.lit("0"), F.substr(t, F.lit(12)))).otherwise(t)
+
+    def num(pos: int, length: int) -> Column:
+        return F.substr(s, F.lit(pos), F.lit(length)).try_cast("int")
+
+    second = num(18, 2)
+    millis = F.coalesce(F.rpad(F.substr(s, F.lit(21), F.lit(3)), 3, "0").try_cast("int"), F.lit(0))
+    whole = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), second, F.lit("UTC"))
+    ts = F.timestamp_millis(F.unix_millis(whole) + millis)
+    return F.when(t.rlike(patterns.TIMESTAMP) & (second < 60), ts)
 
 
 def words(line: str | Column, pattern: str = patterns.WORD) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions import columns as C
-from linework.operators.records import filter_id_lines
+from linework.operators.records import filter_id_lines, with_computed
 
 REASONS = ("malformed_csv", "short_record", "bad_time", "bad_qty")
 
@@ -54,14 +54,14 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     CSV split runs once per line; the later checks read its result.
     """
     data = filter_id_lines(lines).select("line_seq", "file_id", "line_no", "line")
-    split = data.withColumn("fields", F.when(C.is_csv_line("line"), C.csv_fields("line")))
+    split = with_computed(data, fields=F.when(C.is_csv_line("line"), C.csv_fields("line")))
     fields = F.col("fields")
-    parsed = split.select(
-        "*",
-        F.get(fields, 1).alias("item_id"),
-        F.get(fields, 2).alias("description"),
-        C.parse_event_time(F.get(fields, 0)).alias("event_time"),
-        C.parse_int64(F.get(fields, 3)).alias("qty"),
+    parsed = with_computed(
+        split,
+        item_id=F.get(fields, 1),
+        description=F.get(fields, 2),
+        event_time=C.parse_event_time(F.get(fields, 0)),
+        qty=C.parse_int64(F.get(fields, 3)),
     )
     return parsed.withColumn("reason", reject_reason()).drop("fields")
 

@@ -11,7 +11,7 @@ bad timestamp, and time-stamping keeps rows with a bad count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework import patterns
@@ -20,6 +20,19 @@ from linework.functions import columns as C
 DEFAULT_WINDOW = "30 days"
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    A plain ``withColumn`` followed by a filter on that column lets predicate pushdown copy
+    the column's expression into the filter, so a costly parse (CSV split, timestamp) would
+    run once in the filter and again in the projection, and once more per later filter.
+    Producing the columns through ``inline(array(struct(...)))`` makes them outputs of a
+    generator, which filters above it can only read.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def filter_id_lines(
     df: DataFrame, line: str = "line", pattern: str = patterns.ID_TOKEN
 ) -> DataFrame:
@@ -37,7 +50,7 @@ def csv_records(df: DataFrame, line: str = "line", fields: str = "fields") -> Da
     Quoted fields lose their outer quotes and doubled quotes become one; fields are not
     trimmed. A line without a comma is one field. Records never span lines.
     """
-    return df.filter(C.is_csv_line(line)).withColumn(fields, C.csv_fields(line))
+    return with_computed(df.filter(C.is_csv_line(line)), **{fields: C.csv_fields(line)})
 
 
 def key_by_field(
@@ -54,9 +67,8 @@ def parse_quantity(
     df: DataFrame, fields: str = "fields", out: str = "qty", position: int = 3
 ) -> DataFrame:
     """Read the count field (default the fourth) as BIGINT; drop records where it fails."""
-    return df.withColumn(out, C.parse_int64(F.get(F.col(fields), position))).filter(
-        F.col(out).isNotNull()
-    )
+    parsed = with_computed(df, **{out: C.parse_int64(F.get(F.col(fields), position))})
+    return parsed.filter(F.col(out).isNotNull())
 
 
 def parse_quantity_float(
@@ -70,9 +82,8 @@ def assign_event_time(
     df: DataFrame, fields: str = "fields", out: str = "event_time", position: int = 0
 ) -> DataFrame:
     """Attach the event time parsed from a field (default the first); drop failures."""
-    return df.withColumn(out, C.parse_event_time(F.get(F.col(fields), position))).filter(
-        F.col(out).isNotNull()
-    )
+    parsed = with_computed(df, **{out: C.parse_event_time(F.get(F.col(fields), position))})
+    return parsed.filter(F.col(out).isNotNull())
 
 
 def tumbling_windows(

@@ -71,9 +71,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Columns that identify a row, used to spread small scans evenly by hash.
+ROW_KEYS = {
+    "report_files": ["file_id"],
+    "stock_lines": ["line_seq"],
+    "text_files": ["text_id"],
+    "text_lines": ["text_id", "line_no"],
+    "message_feed": ["msg_id", "ingest_time"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition the rows over all cores when the scan yields fewer splits than cores.
+
+    A table stored as one file with one row group is read by one task, and every per-line
+    parse after it would run on one core. Large inputs arrive in many splits and pass
+    through unchanged, so this costs a shuffle only where the input is small. Hashing on
+    the row key keeps the split deterministic for task retries without a sort.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read ``<folder>/<name>.parquet`` with its declared schema, spread over the cores."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df, ROW_KEYS[name])
 
 
 def stock_lines(spark: SparkSession, folder: str) -> DataFrame:
