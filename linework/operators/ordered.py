@@ -37,6 +37,28 @@ from pyspark.sql import functions as F
 CHUNK_SPAN = 1 << 12
 FAN_IN = 1 << 10
 LEVELS = 2
+ROWS_PER_CHUNK = 1 << 16
+
+
+def chunking(
+    df: DataFrame, seq: str = "line_seq", rows_per_chunk: int = ROWS_PER_CHUNK, fan_in: int = FAN_IN
+) -> tuple[int, int]:
+    """``(chunk_span, levels)`` for the folds below, sized from the data.
+
+    The span (in ``seq`` units) holds about ``rows_per_chunk`` rows on average; since
+    ``seq`` is unique, a chunk never holds more rows than its width. ``levels`` is the
+    number of intermediate merges needed so that no group gathers more than ``fan_in``
+    chunk results at the last level. Reads only the ``seq`` column of ``df`` (pass the raw
+    table, not a parsed view).
+    """
+    lo, hi, n = df.agg(F.min(seq), F.max(seq), F.count(seq)).first()
+    if not n:
+        return CHUNK_SPAN, 0
+    span = max(1, int((hi - lo + 1) * rows_per_chunk // n))
+    chunks, levels = (hi - lo) // span + 2, 0
+    while chunks > fan_in:
+        chunks, levels = chunks // fan_in + 1, levels + 1
+    return span, levels
 
 # Bounds of every reachable pairwise-mean state: 64-bit counts lie in [-2**63, 2**63).
 _LOWEST = -float(2**63)
@@ -61,13 +83,14 @@ def _empty_f32() -> Column:
 
 
 def _leaf_chunks(
-    df: DataFrame, keys: Sequence[str], seq: str, value: str, chunk_span: int
+    df: DataFrame, keys: Sequence[str], seq: str, value: str, chunk_span: int, min_of: str | None
 ) -> DataFrame:
     rows = F.array_sort(
         F.collect_list(F.struct(F.col(seq).alias("s"), F.col(value).cast("float").alias("v")))
     )
+    low_of = F.min(min_of) if min_of else F.lit(None)
     chunked = df.groupBy(*keys, F.floor(F.col(seq) / chunk_span).alias("chunk")).agg(
-        rows.alias("rows")
+        rows.alias("rows"), low_of.alias("low_of")
     )
     vals = F.transform("rows", lambda r: r["v"])
     low, high = _fold(vals, _f32(_LOWEST)), _fold(vals, _f32(_HIGHEST))
@@ -79,6 +102,7 @@ def _leaf_chunks(
         F.when(resolved, low).alias("end"),
         F.aggregate(F.slice(vals, 2, F.size(vals)), F.get(vals, 0), _half_sum).alias("seeded"),
         F.when(resolved, _empty_f32()).otherwise(vals).alias("vals"),
+        F.col("low_of").alias("low_of"),
     )
     return chunked.select(*keys, "chunk", element.alias("e"))
 
@@ -117,6 +141,7 @@ def _merge_elements(elements: Column) -> Column:
         end.alias("end"),
         acc["seeded"].alias("seeded"),
         F.when(resolved, _empty_f32()).otherwise(acc["vals"]).alias("vals"),
+        F.array_min(F.transform(elements, lambda e: e["low_of"])).alias("low_of"),
     )
 
 
@@ -140,19 +165,25 @@ def pairwise_mean(
     chunk_span: int = CHUNK_SPAN,
     fan_in: int = FAN_IN,
     levels: int = LEVELS,
+    min_of: str | None = None,
 ) -> DataFrame:
     """Per group, the left fold ``r <- fl32(r + v) / 2`` of 32-bit counts in ``seq`` order.
 
     The first value seeds the fold, so a lone 45 stays 45 and 23, 22, 50, 60 give 48.125.
-    Returns ``keys``, ``pairwise_mean`` (float) and ``n``. ``seq`` must be unique within a
-    group. Values that have not converged are carried upward; with ordinary counts a few
-    hundred consecutive values suffice, so carried lists stay short.
+    Returns ``keys``, ``pairwise_mean`` (float) and ``n``, plus ``min_<min_of>`` (the
+    group's minimum of that column, e.g. its first event time) when ``min_of`` is given.
+    ``seq`` must be unique within a group. Values that have not converged are carried
+    upward; with ordinary counts a few hundred consecutive values suffice, so carried
+    lists stay short. Size ``chunk_span`` and ``levels`` with :func:`chunking`.
     """
-    level = _leaf_chunks(df, keys, seq, value, chunk_span)
+    level = _leaf_chunks(df, keys, seq, value, chunk_span, min_of)
     for _ in range(levels):
         level = _merge_level(level, keys, F.floor(F.col("chunk") / fan_in))
     top = _merge_level(level, keys, None)
-    return top.select(*keys, F.col("e.seeded").alias("pairwise_mean"), F.col("e.n").alias("n"))
+    out = [*keys, F.col("e.seeded").alias("pairwise_mean"), F.col("e.n").alias("n")]
+    if min_of:
+        out.append(F.col("e.low_of").alias(f"min_{min_of}"))
+    return top.select(*out)
 
 
 def keep_second(acc: Column, x: Column) -> Column:

@@ -97,9 +97,12 @@ def window_metadata(spark: SparkSession, folder: str, size: str = MONTH) -> Data
 
 def pairwise_mean(spark: SparkSession, folder: str, size: str = MONTH) -> DataFrame:
     """Running pairwise mean in arrival order per item and window, in 32-bit floats."""
-    df = _timed_counts(spark, folder, size, as_float=True)
+    lines = _lines(spark, folder)
+    span, levels = ordered.chunking(lines.select("line_seq"))
+    df = records.timed_counts(lines, size, as_float=True)
     keys = ["item_id", "window_start", "window_end"]
-    return ordered.pairwise_mean(df, keys).select(*keys, "pairwise_mean", "n")
+    folded = ordered.pairwise_mean(df, keys, chunk_span=span, levels=levels)
+    return folded.select(*keys, "pairwise_mean", "n")
 
 
 def sum_per_item(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +122,10 @@ def latest_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def combine_per_key(spark: SparkSession, folder: str, f=ordered.keep_second, associative: bool = True) -> DataFrame:
     """Each item's counts reduced with ``f`` in arrival order: ``item_id, value, n``."""
-    df = records.counted_records(_lines(spark, folder)).select("item_id", "line_seq", "qty")
-    return ordered.combine_per_key(df, f, associative=associative)
+    lines = _lines(spark, folder)
+    span, levels = ordered.chunking(lines.select("line_seq"))
+    df = records.counted_records(lines).select("item_id", "line_seq", "qty")
+    return ordered.combine_per_key(df, f, associative=associative, chunk_span=span, levels=levels)
 
 
 def flat_map_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,12 +262,13 @@ def pairwise_mean_report_job(
     spark: SparkSession, lines: DataFrame, out: str, size: str = MONTH
 ) -> DataFrame:
     """Pairwise running mean per item and window as ``ID: mean (time)`` lines."""
+    span, levels = ordered.chunking(lines.select("line_seq"))
     df = records.timed_counts(lines, size, as_float=True)
     keys = A.WINDOW_KEYS
-    folded = ordered.pairwise_mean(df, keys)
-    first = df.groupBy(*keys).agg(F.min("event_time").alias("first_event_time"))
-    joined = folded.join(first, keys).select(*keys, "pairwise_mean", "first_event_time")
-    result = _persist(spark, joined, out)
+    folded = ordered.pairwise_mean(df, keys, chunk_span=span, levels=levels, min_of="event_time").select(
+        *keys, "pairwise_mean", F.col("min_event_time").alias("first_event_time")
+    )
+    result = _persist(spark, folded, out)
     result = result.withColumn("report", reports.mean_text("item_id", "pairwise_mean", "first_event_time"))
     return _report_job(spark, result, f"{out}/final")
 
