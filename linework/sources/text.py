@@ -57,11 +57,11 @@ def read_text_lines(spark: SparkSession, glob: str, root: str | None = None) ->
 
 
 def _uri_prefix(spark: SparkSession, root: str) -> str:
-    """The qualified URI of ``root`` with a trailing slash, as file metadata reports it."""
+    """The qualified path of ``root`` with a trailing slash, in the form file metadata uses."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/") + "/"
+    return fs.makeQualified(hadoop_path).toString().rstrip("/") + "/"
 
 
 def with_arrival_seq(lines: DataFrame, order: list[str] | None = None) -> DataFrame:
