@@ -130,3 +130,21 @@ def test_reject_reason_counts_sum_to_rejects(spark):
     counts = ingest.reject_reason_counts(spark, folder)
     assert counts.agg(F.sum("n")).first()[0] == ingest.reject_lines(spark, folder).count()
     assert A.sum_per_item is not None
+
+
+def test_cli_mean_report_from_report_files(spark, tmp_path):
+    from linework.plans import cli
+
+    _write(f"{tmp_path}/in/a.csv", X.HEADER + [X.ROWS[k] for k in "fb"])
+    _write(f"{tmp_path}/in/b.csv", X.HEADER + [X.ROWS[k] for k in "age"])
+    cli.main(["monthly-mean-report", "--input", f"{tmp_path}/in/*.csv", "--output", f"{tmp_path}/out",
+              "--window", "30 days", "--single-file"])
+    lines = sorted(r.line for r in read_written_lines(spark, f"{tmp_path}/out/final/report").collect())
+    assert lines == [
+        "ABC123456: 22.5 (2019-03-15 12:34:56 +0000 UTC)",
+        "ABC123456: 55 (2019-05-01 12:34:56 +0000 UTC)",
+        "DEF654321: 45 (2019-03-15 12:34:57 +0000 UTC)",
+    ]
+    cli.main(["latest-report", "--input", f"{tmp_path}/in/*.csv", "--output", f"{tmp_path}/latest"])
+    latest = {r.line for r in read_written_lines(spark, f"{tmp_path}/latest/report").collect()}
+    assert latest == {"ABC123456,22", "DEF654321,45"}  # b.csv follows a.csv; e arrives last
