@@ -17,14 +17,20 @@ from pyspark.sql import functions as F
 from linework.functions import columns as C
 
 
-def read_text_lines(spark: SparkSession, glob: str, root: str | None = None) -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, glob: str, root: str | None = None, name_pattern: str | None = None
+) -> DataFrame:
     """Every line of every file matching ``glob``: ``path``, ``line_no`` (from 0), ``line``.
 
-    ``path`` is relative to ``root`` when given (a folder prefix of the matched files),
-    otherwise the full file URI. A glob that matches nothing raises. Files without lines
-    give no rows.
+    With ``name_pattern`` (such as ``"*.csv"``), ``glob`` is a folder searched at any depth
+    for file names matching the pattern. ``path`` is relative to ``root`` when given (a
+    folder prefix of the matched files), otherwise the full file path. A glob that matches
+    nothing raises. Files without lines give no rows.
     """
-    raw = spark.read.option("lineSep", "\n").text(glob)
+    reader = spark.read.option("lineSep", "\n")
+    if name_pattern:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_pattern)
+    raw = reader.text(glob)
     scanned = raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -148,3 +148,11 @@ def test_cli_mean_report_from_report_files(spark, tmp_path):
     cli.main(["latest-report", "--input", f"{tmp_path}/in/*.csv", "--output", f"{tmp_path}/latest"])
     latest = {r.line for r in read_written_lines(spark, f"{tmp_path}/latest/report").collect()}
     assert latest == {"ABC123456,22", "DEF654321,45"}  # b.csv follows a.csv; e arrives last
+
+
+def test_text_scan_any_depth_by_name_pattern(spark, tmp_path):
+    _write(f"{tmp_path}/a/b/c/deep.csv", ["1", "2"])
+    _write(f"{tmp_path}/top.csv", ["3"])
+    _write(f"{tmp_path}/skip.txt", ["4"])
+    got = read_text_lines(spark, str(tmp_path), root=str(tmp_path), name_pattern="*.csv").collect()
+    assert sorted((r.path, r.line_no, r.line) for r in got) == [("a/b/c/deep.csv", 0, "1"), ("a/b/c/deep.csv", 1, "2"), ("top.csv", 0, "3")]
