@@ -87,3 +87,57 @@ def reject_reason_counts(rejects: DataFrame, files: DataFrame) -> DataFrame:
     return counts.join(files.select("file_id", "path", "site"), "file_id", "left").select(
         "file_id", "reason", "path", "site", "n"
     )
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file: line count, data-line count and an exact-sum content fingerprint.
+
+    Two independent 64-bit hashes of ``(line_no, line)`` are summed as DECIMAL(38,0), so
+    the sums never overflow and the fingerprint does not depend on row order.
+    """
+    h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("second"), "line", "line_no").cast("decimal(38,0)")
+    return lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(C.has_id_token("line")).alias("data_lines"),
+        F.sum(h1).alias("h1"),
+        F.sum(h2).alias("h2"),
+    )
+
+
+def resent_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each re-sent report file with the earliest file whose lines it repeats exactly.
+
+    Files with the same fingerprint (and at least one data line) are candidates; each is
+    paired only with its group's earliest file by ``(received_at, file_id)``, never with
+    every other member, and the pair is kept only when every line matches at its
+    position. Returns ``file_id, original_file_id, path, original_path, received_at,
+    original_received_at, lines``.
+    """
+    meta = files.select("file_id", "path", "received_at")
+    lines = lines.select("file_id", "line_no", C.strip_cr("line").alias("line"))
+    prints = file_fingerprints(lines)
+    prints = prints.filter(F.col("data_lines") > 0).join(meta, "file_id")
+    key = ["lines", "h1", "h2"]
+    originals = prints.groupBy(*key).agg(
+        F.min_by("file_id", F.struct("received_at", "file_id")).alias("original_file_id"),
+        F.count(F.lit(1)).alias("copies"),
+    ).filter(F.col("copies") > 1)
+    candidates = prints.join(originals, key).filter(F.col("file_id") != F.col("original_file_id"))
+    pairs = candidates.select("file_id", "original_file_id")
+    copy_lines = lines.join(pairs, "file_id").select("file_id", "original_file_id", "line_no", "line")
+    original_lines = lines.select(
+        F.col("file_id").alias("original_file_id"), "line_no", "line"
+    )
+    mismatched = copy_lines.join(original_lines, ["original_file_id", "line_no", "line"], "left_anti").select(
+        "file_id"
+    ).distinct()
+    confirmed = candidates.join(mismatched, "file_id", "left_anti")
+    originals_meta = meta.select(
+        F.col("file_id").alias("original_file_id"),
+        F.col("path").alias("original_path"),
+        F.col("received_at").alias("original_received_at"),
+    )
+    return confirmed.join(originals_meta, "original_file_id").select(
+        "file_id", "original_file_id", "path", "original_path", "received_at", "original_received_at", "lines"
+    )

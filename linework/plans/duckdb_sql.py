@@ -144,6 +144,24 @@ FROM rejects r LEFT JOIN report_files f USING (file_id)
 GROUP BY r.file_id, r.reason, f.path, f.site
 """
 
+RESENT_REPORT_FILES = r"""
+WITH content AS (
+  SELECT file_id, count(*) AS lines,
+         count(*) FILTER (WHERE regexp_matches(line, '[A-Za-z0-9_]{3}[0-9]{6}')) AS data_lines,
+         string_agg(line_no::VARCHAR || ':' || regexp_replace(line, '\r$', ''), chr(10) ORDER BY line_no) AS body
+  FROM stock_lines GROUP BY file_id
+), files AS (
+  SELECT c.*, f.path, f.received_at::TIMESTAMP AS received_at
+  FROM content c JOIN report_files f USING (file_id) WHERE data_lines > 0
+), firsts AS (
+  SELECT body, arg_min(file_id, (received_at, file_id)) AS original_file_id FROM files GROUP BY body
+)
+SELECT f.file_id, o.file_id AS original_file_id, f.path, o.path AS original_path,
+       f.received_at, o.received_at AS original_received_at, f.lines
+FROM files f JOIN firsts USING (body) JOIN files o ON o.file_id = firsts.original_file_id
+WHERE f.file_id <> firsts.original_file_id
+"""
+
 # ---------------------------------------------------------------- text lines
 
 WORDS_OF_LINES = r"""

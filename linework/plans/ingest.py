@@ -85,6 +85,11 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return V.reject_reason_counts(rejects, tables.report_files(spark, folder))
 
 
+def resent_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-sent report files paired with the earlier file whose lines they repeat."""
+    return V.resent_files(tables.stock_lines(spark, folder), tables.report_files(spark, folder))
+
+
 # ---------------------------------------------------------------- incremental ingest
 
 
@@ -167,7 +172,8 @@ def incremental_file_ingest(spark: SparkSession, folder: str, runs: int = 4) ->
         if i == 1:
             incremental_ingest_run(spark, lines, files, state, cutoff, stop_before_commit=True)
         incremental_ingest_run(spark, lines, files, state, cutoff)
-    incremental_ingest_run(spark, lines, files, state, cutoffs[-1]) if cutoffs else None
+    if cutoffs:
+        incremental_ingest_run(spark, lines, files, state, cutoffs[-1])
     return read_incremental(spark, state)
 
 

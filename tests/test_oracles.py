@@ -31,6 +31,7 @@ CASES = [
     ("stock_ingest", ingest.stock_ingest, SQL.TYPED_STOCK_ROWS),
     ("reject_lines", ingest.reject_lines, SQL.REJECTED_LINES),
     ("reject_reason_counts", ingest.reject_reason_counts, SQL.REJECTS_PER_FILE_AND_REASON),
+    ("resent_report_files", ingest.resent_report_files, SQL.RESENT_REPORT_FILES),
     ("tokenize_words", corpus.tokenize_words, SQL.WORD_OCCURRENCES),
     ("word_counts", corpus.word_counts, SQL.WORD_COUNTS),
     ("word_counts_per_text", corpus.word_counts_per_text, SQL.WORD_COUNTS_PER_TEXT),
