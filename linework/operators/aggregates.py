@@ -10,11 +10,42 @@ the order rows happen to reach a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_KEYS = ["item_id", "window_start", "window_end"]
 
+_MS_OFFSET = 1 << 49  # Spark timestamps (years 1-9999) lie within +-2**48 ms of the epoch.
+_SEQ_OFFSET = 1 << 63
+
+
+def time_then_seq(ts: str = "event_time", seq: str = "line_seq") -> Column:
+    """One DECIMAL(38,0) that orders rows by ``ts`` (milliseconds), then by ``seq``.
+
+    ``(ms + 2**49) * 2**64 + (seq + 2**63)`` stays below 2**114, so it is exact. A single
+    fixed-width ordering value keeps ``max_by`` in hash aggregation; ordering by a struct
+    would force a sort-based aggregate.
+    """
+    d = "decimal(38,0)"
+
+    def const(v: int) -> Column:
+        return F.lit(str(v)).cast(d)
+
+    ms = F.unix_millis(F.col(ts)).cast(d) + const(_MS_OFFSET)
+    return ms * const(1 << 64) + (F.col(seq).cast(d) + const(_SEQ_OFFSET))
+
+
+def _latest_by_time(keys: list[str]):
+    def agg(df: DataFrame) -> DataFrame:
+        key = time_then_seq()
+        return df.groupBy(*keys).agg(
+            F.max_by("qty", key).alias("qty"),
+            F.max_by("event_time", key).alias("event_time"),
+            F.max_by("line_seq", key).alias("last_seq"),
+        )
+
+    return agg
+
 
 def windowed_mean(df: DataFrame) -> DataFrame:
     """Arithmetic mean (double) and row count per item and window."""
@@ -32,17 +63,7 @@ def windowed_sum(df: DataFrame) -> DataFrame:
 
 def windowed_latest(df: DataFrame) -> DataFrame:
     """Per item and window, the row with the greatest ``(event_time, line_seq)``."""
-    order = F.struct("event_time", "line_seq")
-    return (
-        df.groupBy(*WINDOW_KEYS)
-        .agg(F.max_by(F.struct("qty", "event_time", "line_seq"), order).alias("top"))
-        .select(
-            *WINDOW_KEYS,
-            F.col("top.qty").alias("qty"),
-            F.col("top.event_time").alias("event_time"),
-            F.col("top.line_seq").alias("last_seq"),
-        )
-    )
+    return _latest_by_time(WINDOW_KEYS)(df)
 
 
 def window_metadata(df: DataFrame) -> DataFrame:
@@ -80,14 +101,4 @@ def latest_by_arrival(df: DataFrame, seq: str = "line_seq") -> DataFrame:
 
 def latest_by_event_time(df: DataFrame) -> DataFrame:
     """Per item, the count with the greatest ``(event_time, line_seq)``."""
-    order = F.struct("event_time", "line_seq")
-    return (
-        df.groupBy("item_id")
-        .agg(F.max_by(F.struct("qty", "event_time", "line_seq"), order).alias("top"))
-        .select(
-            "item_id",
-            F.col("top.qty").alias("qty"),
-            F.col("top.event_time").alias("event_time"),
-            F.col("top.line_seq").alias("last_seq"),
-        )
-    )
+    return _latest_by_time(["item_id"])(df)

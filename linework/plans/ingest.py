@@ -183,12 +183,8 @@ CURRENT_COLUMNS = ["item_id", "qty", "event_time", "last_seq", "file_id"]
 
 
 def _latest(df: DataFrame) -> DataFrame:
-    order = F.struct("event_time", "last_seq")
-    return (
-        df.groupBy("item_id")
-        .agg(F.max_by(F.struct(*CURRENT_COLUMNS[1:]), order).alias("top"))
-        .select("item_id", "top.*")
-    )
+    key = A.time_then_seq("event_time", "last_seq")
+    return df.groupBy("item_id").agg(*[F.max_by(c, key).alias(c) for c in CURRENT_COLUMNS[1:]])
 
 
 def current_stock_version(spark: SparkSession, state: str) -> int | None:
