@@ -99,12 +99,14 @@ def line_metrics(
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """Each ``msg_id`` once: copies agree on all columns but ``ingest_time``.
+    """Each ``msg_id`` once, as its first delivery (earliest ``ingest_time``).
 
-    ``distinct`` on the columns that copies share is a hash aggregate that removes repeats
-    map-side before the shuffle.
+    Redelivered copies normally repeat the message; when a later copy differs (say, its
+    body is gone) the first delivery still decides, so a message is never counted twice.
+    The pick is partially aggregated before the shuffle, so repeats collapse map-side.
     """
-    return df.select("msg_id", "event_time", "body").distinct()
+    first = F.min_by(F.struct("event_time", "body"), "ingest_time")
+    return df.groupBy("msg_id").agg(first.alias("m")).select("msg_id", "m.event_time", "m.body")
 
 
 def message_hourly_word_counts(df: DataFrame, size: str = HOUR) -> DataFrame:

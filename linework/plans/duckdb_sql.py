@@ -240,7 +240,8 @@ FROM words GROUP BY window_start, word
 
 DISTINCT_MESSAGES = """
 WITH msgs AS (
-  SELECT DISTINCT msg_id, event_time::TIMESTAMP AS event_time, body FROM message_feed
+  SELECT msg_id, event_time::TIMESTAMP AS event_time, body FROM message_feed
+  QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY ingest_time) = 1
 )
 """
 

@@ -104,7 +104,8 @@ def hourly_message_words(messages: DataFrame, watermark: str | None = None) -> D
     """Words per hour of event time, each ``msg_id`` counted once.
 
     Without a watermark every delivered ``msg_id`` stays in the dedup state; with one,
-    ids are forgotten after the delay and hourly windows are emitted once closed.
+    ids are forgotten after the delay and hourly windows are emitted once closed. The copy
+    kept is the first one the stream delivers.
     """
     if watermark:
         msgs = messages.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["msg_id"])
