@@ -121,7 +121,13 @@ def timed_counts(
     Returns ``line_seq, item_id, event_time, qty`` plus ``window_start, window_end`` when a
     size is given. ``as_float`` gives 32-bit float counts.
     """
-    parse = parse_quantity_float if as_float else parse_quantity
-    df = keyed_records(lines).transform(assign_event_time).transform(parse)
+    fields = F.col("fields")
+    qty = C.parse_int64(F.get(fields, 3))
+    parsed = with_computed(
+        keyed_records(lines),
+        event_time=C.parse_event_time(F.get(fields, 0)),
+        qty=qty.cast("float") if as_float else qty,
+    )
+    df = parsed.filter(F.col("event_time").isNotNull() & F.col("qty").isNotNull())
     df = df.select("line_seq", "item_id", "event_time", "qty")
     return tumbling_windows(df, "event_time", size) if size else df

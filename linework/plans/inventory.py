@@ -249,9 +249,8 @@ def monthly_mean_report_job(
         F.avg(F.col("qty").cast("double")).alias("mean_qty"),
         F.min("event_time").alias("first_event_time"),
     )
-    result = _persist(spark, agg, out)
-    result = result.withColumn("report", reports.mean_text("item_id", "mean_qty", "first_event_time"))
-    return _report_job(spark, result, f"{out}/final", single_file=single_file)
+    result = agg.withColumn("report", reports.mean_text("item_id", "mean_qty", "first_event_time"))
+    return _report_job(spark, result, out, single_file=single_file)
 
 
 def monthly_mean_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,9 +267,8 @@ def pairwise_mean_report_job(
     folded = ordered.pairwise_mean(df, keys, chunk_span=span, levels=levels, min_of="event_time").select(
         *keys, "pairwise_mean", F.col("min_event_time").alias("first_event_time")
     )
-    result = _persist(spark, folded, out)
-    result = result.withColumn("report", reports.mean_text("item_id", "pairwise_mean", "first_event_time"))
-    return _report_job(spark, result, f"{out}/final")
+    result = folded.withColumn("report", reports.mean_text("item_id", "pairwise_mean", "first_event_time"))
+    return _report_job(spark, result, out)
 
 
 def pairwise_mean_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,7 +139,7 @@ def test_cli_mean_report_from_report_files(spark, tmp_path):
     _write(f"{tmp_path}/in/b.csv", X.HEADER + [X.ROWS[k] for k in "age"])
     cli.main(["monthly-mean-report", "--input", f"{tmp_path}/in/*.csv", "--output", f"{tmp_path}/out",
               "--window", "30 days", "--single-file"])
-    lines = sorted(r.line for r in read_written_lines(spark, f"{tmp_path}/out/final/report").collect())
+    lines = sorted(r.line for r in read_written_lines(spark, f"{tmp_path}/out/report").collect())
     assert lines == [
         "ABC123456: 22.5 (2019-03-15 12:34:56 +0000 UTC)",
         "ABC123456: 55 (2019-05-01 12:34:56 +0000 UTC)",
