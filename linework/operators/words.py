@@ -161,34 +161,50 @@ def word_counts_with_metrics(
     """Word counts and the line statistics in one scan and one shuffle.
 
     Each line contributes its words plus one carrier row with ``word`` NULL (a real word is
-    never NULL). Grouping by ``word`` (and the window of ``ts`` when given) yields one row
-    per word with ``n`` (and ``first_event_time``), and one row with NULL ``word`` holding
-    the statistics of all lines: ``lines, bytes_sum, bytes_min, bytes_max, blank_lines,
-    words, small_words``. Carrier rows are pre-aggregated map-side like the words.
+    never NULL) holding that line's own figures, computed before the explode so that word
+    rows carry only the word. Grouping by ``word`` (and the window of ``ts`` when given)
+    yields one row per word with ``n`` (and ``first_event_time``), and one row with NULL
+    ``word`` holding the statistics of all lines: ``lines, bytes_sum, bytes_min,
+    bytes_max, blank_lines, words, small_words``. Carrier rows are pre-aggregated map-side
+    like the words.
     """
     text = C.strip_cr(line)
     keep = [F.col(ts).alias("t")] if ts else []
-    per_line = df.select(*keep, text.alias("text")).withColumn("ws", C.words("text"))
-    carrier = F.struct(F.lit(None).cast("string").alias("word"))
-    items = F.concat(F.transform("ws", lambda w: F.struct(w.alias("word"))), F.array(carrier))
-    rows = per_line.select("*", F.explode(items).alias("item")).select(
-        *(["t"] if ts else []), "text", "ws", F.col("item.word").alias("word")
+    ws = C.words(text)
+    per_line = df.select(
+        *keep,
+        ws.alias("ws"),
+        C.byte_length(text).cast("bigint").alias("bytes"),
+        C.is_blank(text).cast("bigint").alias("blank"),
     )
+    no_long = F.lit(None).cast("bigint")
+
+    def item(word, lines, bytes_, blank, words, small_words):
+        return F.struct(
+            word.alias("word"), lines.alias("lines"), bytes_.alias("bytes"), blank.alias("blank"),
+            words.alias("words"), small_words.alias("small_words"),
+        )
+
+    word_items = F.transform("ws", lambda w: item(w, no_long, no_long, no_long, no_long, no_long))
+    carrier = item(
+        F.lit(None).cast("string"), F.lit(1).cast("bigint"), F.col("bytes"), F.col("blank"),
+        F.size("ws").cast("bigint"), C.count_shorter("ws", small).cast("bigint"),
+    )
+    rows = per_line.select(*(["t"] if ts else []), F.explode(F.concat(word_items, F.array(carrier))).alias("i"))
+    rows = rows.select(*(["t"] if ts else []), "i.*")
     is_word = F.col("word").isNotNull()
-    on_carrier = ~is_word
-    size_b = C.byte_length("text")
     keys = [F.when(is_word, F.window("t", size)).alias("w"), "word"] if ts else ["word"]
     aggs = [F.count_if(is_word).alias("n")]
     if ts:
         aggs.append(F.min(F.when(is_word, F.col("t"))).alias("first_event_time"))
     aggs += [
-        F.count_if(on_carrier).alias("lines"),
-        F.sum(F.when(on_carrier, size_b)).cast("bigint").alias("bytes_sum"),
-        F.min(F.when(on_carrier, size_b)).cast("bigint").alias("bytes_min"),
-        F.max(F.when(on_carrier, size_b)).cast("bigint").alias("bytes_max"),
-        F.count_if(on_carrier & C.is_blank("text")).alias("blank_lines"),
-        F.sum(F.when(on_carrier, F.size("ws"))).cast("bigint").alias("words"),
-        F.sum(F.when(on_carrier, C.count_shorter("ws", small))).cast("bigint").alias("small_words"),
+        F.sum("lines").alias("lines"),
+        F.sum("bytes").alias("bytes_sum"),
+        F.min("bytes").alias("bytes_min"),
+        F.max("bytes").alias("bytes_max"),
+        F.sum("blank").alias("blank_lines"),
+        F.sum("words").alias("words"),
+        F.sum("small_words").alias("small_words"),
     ]
     out = rows.groupBy(*keys).agg(*aggs)
     if ts:

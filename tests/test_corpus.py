@@ -94,3 +94,16 @@ def test_flat_map_and_map_rows(spark):
     assert "XYZ789456: 2019-03-15T12:34:59|XYZ789456|Wag, O’noggin|34" in rendered
     upper = U.map_rows(recs, lambda: F.upper("item_id")).collect()
     assert len(upper) == 5
+
+
+def test_hourly_report_counts_match_hourly_word_counts(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [(t, i, X.TEXT[(t + i) % len(X.TEXT)]) for t in range(3) for i in range(40)],
+        "text_id bigint, line_no int, line string",
+    )
+    counts, metrics = corpus.hourly_word_count_report_job(spark, lines, str(tmp_path))
+    direct = W.hourly_word_counts(W.jitter_event_time(lines))
+    cols = ["window_start", "window_end", "word", "n", "first_event_time"]
+    assert sorted(map(tuple, counts.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))
+    expected = W.line_metrics(lines, small=6).first()
+    assert metrics.first().asDict() == expected.asDict()
