@@ -145,7 +145,7 @@ def read_incremental(spark: SparkSession, state: str, kind: str = TYPED) -> Data
     runs = log.select("run").distinct()
     return (
         data.filter(F.col("kind") == kind)
-        .join(F.broadcast(runs), "run", "left_semi")
+        .join(sized_broadcast(runs), "run", "left_semi")
         .select(*cols)
     )
 

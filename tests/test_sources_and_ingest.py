@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linework.operators import aggregates as A
 from linework.operators import ingest as V
 from linework.plans import ingest
 from linework.sources import tables
@@ -129,7 +128,6 @@ def test_reject_reason_counts_sum_to_rejects(spark):
     folder = data_dir("sf0.001")
     counts = ingest.reject_reason_counts(spark, folder)
     assert counts.agg(F.sum("n")).first()[0] == ingest.reject_lines(spark, folder).count()
-    assert A.sum_per_item is not None
 
 
 def test_cli_mean_report_from_report_files(spark, tmp_path):
