@@ -162,6 +162,54 @@ FROM files f JOIN firsts USING (body) JOIN files o ON o.file_id = firsts.origina
 WHERE f.file_id <> firsts.original_file_id
 """
 
+CSV_RECORDS = PARSED_STOCK_LINES + "SELECT line_seq, fields FROM parsed WHERE fields IS NOT NULL"
+
+VALID_FLOAT_QUANTITIES = PARSED_STOCK_LINES + (
+    "SELECT line_seq, item_id, qty::FLOAT AS qty FROM parsed WHERE item_id IS NOT NULL AND qty IS NOT NULL"
+)
+
+TIMED_RECORDS_IN_WINDOWS = PARSED_STOCK_LINES + """
+SELECT line_seq, item_id, event_time,
+       time_bucket(INTERVAL 30 DAY, event_time, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 30 DAY, event_time, TIMESTAMP '1970-01-01') + INTERVAL 30 DAY AS window_end
+FROM parsed WHERE item_id IS NOT NULL AND event_time IS NOT NULL
+"""
+
+FIELDS_OF_RECORDS = PARSED_STOCK_LINES + """
+SELECT line_seq, (i - 1)::INTEGER AS pos, fields[i] AS field
+FROM (SELECT line_seq, fields, unnest(range(1, len(fields) + 1)) AS i FROM parsed WHERE fields IS NOT NULL)
+"""
+
+RENDERED_RECORDS = PARSED_STOCK_LINES + """
+SELECT line_seq, item_id || ': ' || array_to_string(fields, '|') AS value
+FROM parsed WHERE item_id IS NOT NULL
+"""
+
+LAST_ARRIVED_VALUES = PARSED_STOCK_LINES + """
+SELECT item_id, arg_max(qty, line_seq) AS value, count(*) AS n
+FROM parsed WHERE item_id IS NOT NULL AND qty IS NOT NULL GROUP BY item_id
+"""
+
+LATEST_INVENTORY_LINES_BY_EVENT_TIME = PARSED_STOCK_LINES + """
+SELECT item_id, qty, event_time, item_id || ',' || qty::VARCHAR AS report FROM valid
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY event_time DESC, line_seq DESC) = 1
+"""
+
+ALL_REPORT_LINES = r"SELECT regexp_replace(line, '\r$', '') AS line FROM stock_lines"
+
+DATA_LINES = PARSED_STOCK_LINES + "SELECT line FROM data"
+
+REPORT_FILE_LINES = r"""
+SELECT f.path, l.line_no, regexp_replace(l.line, '\r$', '') AS line
+FROM stock_lines l JOIN report_files f USING (file_id)
+"""
+
+CURRENT_STOCK = PARSED_STOCK_LINES + """
+SELECT item_id, qty, event_time, line_seq AS last_seq, file_id FROM valid
+WHERE len(fields) >= 4
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY event_time DESC, line_seq DESC) = 1
+"""
+
 # ---------------------------------------------------------------- text lines
 
 WORDS_OF_LINES = r"""
@@ -267,3 +315,34 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMP '1970-01-01') AS windo
                                     lambda w: length(w) < 6))), 0)::BIGINT AS small_words
 FROM msgs GROUP BY 1, 2
 """
+
+WORD_COUNT_LINES = WORDS_OF_LINES + """
+SELECT word, count(*) AS n, word || ': ' || count(*)::VARCHAR AS report
+FROM (SELECT unnest(ws) AS word FROM t) GROUP BY word
+"""
+
+HOURLY_WORD_COUNT_LINES = f"""
+WITH timed AS ({JITTERED_LINE_TIMES}),
+words AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, j.event_time, TIMESTAMP '1970-01-01') AS window_start, j.event_time,
+         unnest(regexp_extract_all(l.line, '[a-zA-Z]+(''[a-z])?', 0)) AS word
+  FROM text_lines l JOIN timed j USING (text_id, line_no)
+), counted AS (
+  SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, word, count(*) AS n,
+         min(event_time) AS first_event_time
+  FROM words GROUP BY window_start, word
+)
+SELECT window_start, window_end, word, n, first_event_time,
+       strftime(first_event_time, '%H:%M:%S.%g') || '@[' || epoch_ms(window_start)::VARCHAR || ':'
+         || epoch_ms(window_end)::VARCHAR || ') '
+         || strftime(window_end - INTERVAL 1 MILLISECOND, '%H:%M:%S.%g') || ' ' || word || ': ' || n::VARCHAR
+         AS report
+FROM counted
+"""
+
+WORDS_PER_LINE = WORDS_OF_LINES + """
+SELECT text_id, line_no, regexp_extract_all(line, '[a-zA-Z]+(''[a-z])?', 0) AS words,
+       len(list_filter(regexp_extract_all(line, '[a-zA-Z]+(''[a-z])?', 0), lambda w: length(w) < 9))::INTEGER
+         AS small_words
+FROM t
+"""

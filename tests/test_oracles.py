@@ -32,6 +32,22 @@ CASES = [
     ("reject_lines", ingest.reject_lines, SQL.REJECTED_LINES),
     ("reject_reason_counts", ingest.reject_reason_counts, SQL.REJECTS_PER_FILE_AND_REASON),
     ("resent_report_files", ingest.resent_report_files, SQL.RESENT_REPORT_FILES),
+    ("csv_records", inventory.csv_records, SQL.CSV_RECORDS),
+    ("parse_quantity_float", inventory.parse_quantity_float, SQL.VALID_FLOAT_QUANTITIES),
+    ("tumbling_windows", inventory.tumbling_windows, SQL.TIMED_RECORDS_IN_WINDOWS),
+    ("flat_map_lines", inventory.flat_map_lines, SQL.FIELDS_OF_RECORDS),
+    ("map_rows", inventory.map_rows_report, SQL.RENDERED_RECORDS),
+    ("combine_per_key", inventory.combine_per_key, SQL.LAST_ARRIVED_VALUES),
+    ("latest_inventory_report_by_event_time", inventory.latest_inventory_report_by_event_time,
+     SQL.LATEST_INVENTORY_LINES_BY_EVENT_TIME),
+    ("copy_report_files", inventory.copy_report_files, SQL.ALL_REPORT_LINES),
+    ("strip_report_headers", inventory.strip_report_headers, SQL.DATA_LINES),
+    ("text_sink", inventory.text_sink, SQL.DATA_LINES),
+    ("current_stock_upsert", ingest.current_stock_upsert, SQL.CURRENT_STOCK),
+    ("incremental_file_ingest", ingest.incremental_file_ingest, SQL.TYPED_STOCK_ROWS),
+    ("word_count_report", corpus.word_count_report, SQL.WORD_COUNT_LINES),
+    ("hourly_word_count_report", corpus.hourly_word_count_report, SQL.HOURLY_WORD_COUNT_LINES),
+    ("map_partitions_configured", corpus.map_partitions_configured, SQL.WORDS_PER_LINE),
     ("tokenize_words", corpus.tokenize_words, SQL.WORD_OCCURRENCES),
     ("word_counts", corpus.word_counts, SQL.WORD_COUNTS),
     ("word_counts_per_text", corpus.word_counts_per_text, SQL.WORD_COUNTS_PER_TEXT),
