@@ -33,26 +33,32 @@ def has_id_token(line: str | Column, pattern: str = patterns.ID_TOKEN) -> Column
 
 
 def is_csv_line(line: str | Column) -> Column:
-    """True when the line is well-formed CSV (see ``patterns.CSV_LINE``)."""
-    return _col(line).rlike(patterns.CSV_LINE)
+    """True when the line is well-formed CSV (see ``patterns.CSV_LINE``).
+
+    A line without double quotes is always well-formed, so the pattern runs only on lines
+    that hold a quote.
+    """
+    c = _col(line)
+    return ~c.contains('"') | c.rlike(patterns.CSV_LINE)
 
 
 def csv_fields(line: str | Column) -> Column:
     """The fields of a well-formed CSV line, outer quotes removed and doubled quotes undone.
 
     Fields are not trimmed and an empty field is the empty string. The result is only
-    meaningful when :func:`is_csv_line` holds; guard with it.
+    meaningful when :func:`is_csv_line` holds; guard with it. Lines without quotes, the
+    common case, are split on commas directly; only quoted lines take the pattern path.
     """
-    raw = F.regexp_extract_all(
-        F.concat(_col(line), F.lit(",")), F.lit("(" + patterns.CSV_FIELD + "),"), 1
-    )
-    return F.transform(
+    c = _col(line)
+    raw = F.regexp_extract_all(F.concat(c, F.lit(",")), F.lit("(" + patterns.CSV_FIELD + "),"), 1)
+    unquoted = F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"'),
             F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+    return F.when(c.contains('"'), unquoted).otherwise(F.split(c, ",", -1))
 
 
 def parse_int64(text: str | Column) -> Column:
