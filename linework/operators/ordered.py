@@ -38,6 +38,7 @@ CHUNK_SPAN = 1 << 12
 FAN_IN = 1 << 10
 LEVELS = 2
 ROWS_PER_CHUNK = 1 << 16
+MAX_CHUNK_SPAN = 1 << 20  # with unique line_seq, no chunk can hold more rows than this
 
 
 def chunking(
@@ -45,8 +46,9 @@ def chunking(
 ) -> tuple[int, int]:
     """``(chunk_span, levels)`` for the folds below, sized from the data.
 
-    The span (in ``seq`` units) holds about ``rows_per_chunk`` rows on average; since
-    ``seq`` is unique, a chunk never holds more rows than its width. ``levels`` is the
+    The span (in ``seq`` units) holds about ``rows_per_chunk`` rows on average and never
+    exceeds ``MAX_CHUNK_SPAN``; since ``seq`` is unique, a chunk never holds more rows than
+    its width, however unevenly the sequence numbers are spread. ``levels`` is the
     number of intermediate merges needed so that no group gathers more than ``fan_in``
     chunk results at the last level. Reads only the ``seq`` column of ``df`` (pass the raw
     table, not a parsed view).
@@ -54,7 +56,7 @@ def chunking(
     lo, hi, n = df.agg(F.min(seq), F.max(seq), F.count(seq)).first()
     if not n:
         return CHUNK_SPAN, 0
-    span = max(1, int((hi - lo + 1) * rows_per_chunk // n))
+    span = min(MAX_CHUNK_SPAN, max(1, int((hi - lo + 1) * rows_per_chunk // n)))
     chunks, levels = (hi - lo) // span + 2, 0
     while chunks > fan_in:
         chunks, levels = chunks // fan_in + 1, levels + 1
