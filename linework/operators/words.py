@@ -212,3 +212,19 @@ def word_counts_with_metrics(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*"
         ).drop("w")
     return out
+
+
+def observe_line_metrics(df: DataFrame, line: str = "line", small: int = SMALL_WORD_LENGTH):
+    """Attach the line statistics to ``df`` as observed metrics: ``(df, observation)``.
+
+    Any action on the returned DataFrame (for example writing word counts derived from it)
+    fills ``observation.get`` with ``lines, bytes_sum, bytes_min, bytes_max, blank_lines,
+    words, small_words`` in the same pass. Observed metrics are accumulated from task
+    results, so a stage that is recomputed after a lost executor may count twice; jobs that
+    must be exact under failures use :func:`word_counts_with_metrics` instead.
+    """
+    from pyspark.sql import Observation
+
+    observation = Observation("line_metrics")
+    stripped = df.withColumn(line, C.strip_cr(line))
+    return stripped.observe(observation, *line_metric_columns(line, small)), observation

@@ -107,3 +107,11 @@ def test_hourly_report_counts_match_hourly_word_counts(spark, tmp_path):
     assert sorted(map(tuple, counts.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))
     expected = W.line_metrics(lines, small=6).first()
     assert metrics.first().asDict() == expected.asDict()
+
+
+def test_observed_metrics_ride_along_with_word_count(spark):
+    observed, metrics = W.observe_line_metrics(X.text_lines(spark, X.TEXT), small=6)
+    counts = {r.word: r.n for r in W.word_counts(observed).collect()}
+    assert counts == dict(EXPECTED_COUNTS)
+    got = metrics.get
+    assert (got["lines"], got["bytes_sum"], got["blank_lines"], got["words"], got["small_words"]) == (5, 72, 2, 16, 15)
