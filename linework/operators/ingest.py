@@ -141,3 +141,37 @@ def resent_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return confirmed.join(originals_meta, "original_file_id").select(
         "file_id", "original_file_id", "path", "original_path", "received_at", "original_received_at", "lines"
     )
+
+
+def late_lines_per_file(typed: DataFrame, files: DataFrame, threshold_days: int = 7) -> DataFrame:
+    """Per report file: valid lines, lines whose event time is more than ``threshold_days``
+    before the file arrived, and the largest lag in microseconds.
+
+    These are the rows an event-time watermark of that size would drop when files are
+    streamed in arrival order. Counted per file before the join with the file table.
+    """
+    lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))
+    per_file = typed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count_if(lag > threshold_days * 86_400_000_000).alias("late_lines"),
+        F.max(lag).alias("max_lag_us"),
+    )
+    return per_file.join(files.select("file_id", "path", "site"), "file_id", "left").select(
+        "file_id", "path", "site", "valid_lines", "late_lines", "max_lag_us"
+    )
+
+
+def item_key_spellings(keyed: DataFrame) -> DataFrame:
+    """Per raw item key: its canonical form, whether the raw key is canonical, and lines.
+
+    The canonical form is the key trimmed and upper-cased; a canonical key is three ASCII
+    capital letters and six digits exactly. Keys that differ only in case or padding share
+    a canonical form, which shows how many lines each spelling would move.
+    """
+    canonical = F.upper(F.trim(F.col("item_id")))
+    return keyed.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines")).select(
+        "item_id",
+        canonical.alias("canonical_id"),
+        F.col("item_id").rlike(r"\A[A-Z]{3}[0-9]{6}\z").alias("is_canonical"),
+        "lines",
+    )

@@ -210,6 +210,22 @@ WHERE len(fields) >= 4
 QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY event_time DESC, line_seq DESC) = 1
 """
 
+LATE_LINES_PER_FILE = PARSED_STOCK_LINES + """
+SELECT p.file_id, f.path, f.site, count(*) AS valid_lines,
+       count(*) FILTER (WHERE epoch_us(f.received_at::TIMESTAMP) - epoch_us(p.event_time) > 7 * 86400000000)
+         AS late_lines,
+       max(epoch_us(f.received_at::TIMESTAMP) - epoch_us(p.event_time)) AS max_lag_us
+FROM parsed p LEFT JOIN report_files f USING (file_id)
+WHERE len(p.fields) >= 4 AND p.event_time IS NOT NULL AND p.qty IS NOT NULL
+GROUP BY p.file_id, f.path, f.site
+"""
+
+ITEM_KEY_SPELLINGS = PARSED_STOCK_LINES + """
+SELECT item_id, upper(trim(item_id)) AS canonical_id,
+       regexp_full_match(item_id, '[A-Z]{3}[0-9]{6}') AS is_canonical, count(*) AS lines
+FROM parsed WHERE item_id IS NOT NULL GROUP BY item_id
+"""
+
 # ---------------------------------------------------------------- text lines
 
 WORDS_OF_LINES = r"""

@@ -90,6 +90,20 @@ def resent_report_files(spark: SparkSession, folder: str) -> DataFrame:
     return V.resent_files(tables.stock_lines(spark, folder), tables.report_files(spark, folder))
 
 
+def late_lines_per_file(spark: SparkSession, folder: str, threshold_days: int = 7) -> DataFrame:
+    """Per report file, how many valid lines are older than the file by over ``threshold_days``."""
+    files = tables.report_files(spark, folder)
+    typed = V.typed_rows(V.validate_lines(tables.stock_lines(spark, folder)), sized_broadcast(files.select("file_id", "received_at")))
+    return V.late_lines_per_file(typed, files, threshold_days)
+
+
+def item_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw item keys with their canonical form and line counts."""
+    from linework.operators import records
+
+    return V.item_key_spellings(records.keyed_records(tables.stock_lines(spark, folder)))
+
+
 # ---------------------------------------------------------------- incremental ingest
 
 

@@ -32,6 +32,8 @@ CASES = [
     ("reject_lines", ingest.reject_lines, SQL.REJECTED_LINES),
     ("reject_reason_counts", ingest.reject_reason_counts, SQL.REJECTS_PER_FILE_AND_REASON),
     ("resent_report_files", ingest.resent_report_files, SQL.RESENT_REPORT_FILES),
+    ("late_lines_per_file", ingest.late_lines_per_file, SQL.LATE_LINES_PER_FILE),
+    ("item_key_spellings", ingest.item_key_spellings, SQL.ITEM_KEY_SPELLINGS),
     ("csv_records", inventory.csv_records, SQL.CSV_RECORDS),
     ("parse_quantity_float", inventory.parse_quantity_float, SQL.VALID_FLOAT_QUANTITIES),
     ("tumbling_windows", inventory.tumbling_windows, SQL.TIMED_RECORDS_IN_WINDOWS),
