@@ -1,7 +1,7 @@
 """Regular expressions shared by the record and word operators (Java regex syntax).
 
-The values below define the accepted inputs; they must stay exactly as written for the
-results to agree with the original report programs.
+The values below define which inputs are accepted; reports stay comparable across runs
+and versions only while they stay exactly as written.
 """
 
 # Item-ID-like token searched anywhere in a line: three word characters, then six digits.
