@@ -29,7 +29,7 @@ from linework.operators import aggregates as A
 from linework.operators import ingest as V
 from linework.operators import records
 from linework.operators import words as W
-from linework.session import new_work_dir
+from linework.session import new_work_dir, sized_broadcast
 from linework.sources import tables
 from linework.streaming import sinks
 
@@ -246,7 +246,8 @@ def stream_stock_ingest(
     from linework.plans.ingest import ingest_dataset
 
     out, checkpoint = _paths(spark, "stream_stock_ingest", out, checkpoint)
-    files = tables.report_files(spark, files_folder or folder).select("file_id", "received_at")
+    # Counted once here; each micro-batch then joins against a broadcast when it is small.
+    files = sized_broadcast(tables.report_files(spark, files_folder or folder).select("file_id", "received_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ingest_dataset(batch, files).write.mode("overwrite").partitionBy("kind").parquet(
