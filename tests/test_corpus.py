@@ -115,3 +115,25 @@ def test_observed_metrics_ride_along_with_word_count(spark):
     assert counts == dict(EXPECTED_COUNTS)
     got = metrics.get
     assert (got["lines"], got["bytes_sum"], got["blank_lines"], got["words"], got["small_words"]) == (5, 72, 2, 16, 15)
+
+
+def test_messages_count_once_as_first_delivery(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1, 10, 15, tzinfo=dt.timezone.utc)
+    later = t + dt.timedelta(hours=2)
+    # Made-up feed: a repeat, a late redelivery with its body gone, a deleted message.
+    rows = [
+        (1, t, t, "ch-a", "u1", "hello hello world"),
+        (1, t, t, "ch-a", "u1", "hello hello world"),
+        (1, t, later, "ch-a", "u1", None),
+        (2, t, t, None, "u2", None),
+        (3, t + dt.timedelta(hours=1), later, "ch-b", "u3", " 　"),
+    ]
+    feed = spark.createDataFrame(rows, "msg_id bigint, event_time timestamp, ingest_time timestamp, "
+                                       "channel string, sender string, body string")
+    words = {r.word: r.n for r in W.message_hourly_word_counts(feed).collect()}
+    assert words == {"hello": 2, "world": 1}
+    metrics = {r.window_start.hour: r for r in W.message_hourly_line_metrics(feed).collect()}
+    assert (metrics[10].messages, metrics[10].deleted, metrics[10].words, metrics[10].small_words) == (2, 1, 3, 3)
+    assert (metrics[11].messages, metrics[11].blank, metrics[11].bytes_sum) == (1, 1, 4)
