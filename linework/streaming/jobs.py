@@ -47,14 +47,20 @@ def read_stream(
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
-def run_stream(df: DataFrame, writer, checkpoint: str, mode: str = "update", name: str | None = None) -> None:
-    """Run ``df`` through ``writer`` until the available input is consumed."""
-    query = (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(writer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
+# How streams are triggered: None processes what is available and stops; an interval such
+# as "1 minute" keeps the query running with one micro-batch per interval.
+TRIGGER_INTERVAL: str | None = None
+
+
+def run_stream(
+    df: DataFrame, writer, checkpoint: str, mode: str = "update", name: str | None = None,
+    interval: str | None = None,
+) -> None:
+    """Run ``df`` through ``writer``: until the available input is consumed, or, with an
+    ``interval`` (default :data:`TRIGGER_INTERVAL`), continuously until stopped."""
+    interval = interval or TRIGGER_INTERVAL
+    query = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
+    query = query.trigger(processingTime=interval) if interval else query.trigger(availableNow=True)
     if name:
         query = query.queryName(name)
     query.start().awaitTermination()

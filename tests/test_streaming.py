@@ -94,3 +94,16 @@ def test_message_dedup_with_watermark_counts_each_message_once(spark, tmp_path):
     batch = messages.message_hourly_word_counts(spark, source)
     last = batch.agg(F.max("window_start")).first()[0]
     _same(result, batch.filter(F.col("window_start") < F.lit(last)))
+
+
+def test_stream_cli_runs_a_job_to_completion(spark, tmp_path):
+    from linework.streaming import cli
+
+    source = data_dir("sf0.001")
+    staged = str(tmp_path / "in")
+    _stage(source, "text_lines", staged, parts=2)
+    out = str(tmp_path / "out")
+    cli.main(["word-count", "--input", staged, "--output", out, "--checkpoint", str(tmp_path / "cp")])
+    from linework.streaming import sinks
+
+    _same(sinks.read_snapshot(spark, out), corpus.word_counts(spark, source))
