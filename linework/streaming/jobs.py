@@ -111,7 +111,9 @@ def hourly_message_words(messages: DataFrame, watermark: str | None = None) -> D
 
     Without a watermark every delivered ``msg_id`` stays in the dedup state; with one,
     ids are forgotten after the delay and hourly windows are emitted once closed. The copy
-    kept is the first one the stream delivers.
+    kept is the first one the stream processes; copies of a message are expected to agree
+    (streams cannot be ordered within a micro-batch, so when two copies in one batch differ,
+    which of them counts is not defined).
     """
     if watermark:
         msgs = messages.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["msg_id"])
