@@ -182,3 +182,29 @@ def test_float32_text(spark):
     got = [r.t for r in df.select(C.float32_text("v").alias("t")).collect()]
     assert got == ["22.5", "45", "38.75", "48.125", "0.0001", "9.99e-05", "1.234567e+06", "999999", "0.1",
                    "1.6777216e+07", "1e+06", "-2.5"]
+
+
+@pytest.mark.parametrize("name", ["pairwise", "latest_by_arrival", "latest_by_event_time", "combine"])
+def test_order_dependent_results_ignore_storage_order(spark, name):
+    rng = np.random.default_rng(21)
+    rows = [(f"2024-01-{1 + int(d):02d}T10:00:00,{k},x,{int(q)}", int(s)) for d, k, q, s in zip(
+        rng.integers(0, 28, 3000), rng.choice(["HOT000001", "HOT000001", "ABC000002", "DEF000003"], 3000),
+        rng.integers(-5, 500, 3000), rng.choice(10**6, 3000, replace=False))]
+    lines = spark.createDataFrame([(s, 1, i, line) for i, (line, s) in enumerate(rows)],
+                                  "line_seq bigint, file_id bigint, line_no int, line string")
+    shuffled = lines.repartition(7).orderBy(F.rand(3)).repartition(5)
+
+    def run(df):
+        if name == "pairwise":
+            out = ordered.pairwise_mean(records.timed_counts(df, as_float=True), ["item_id", "window_start"],
+                                        chunk_span=5000, fan_in=8, levels=2)
+        elif name == "latest_by_arrival":
+            out = A.latest_by_arrival(records.counted_records(df))
+        elif name == "latest_by_event_time":
+            out = A.latest_by_event_time(records.timed_counts(df, None))
+        else:
+            out = ordered.combine_per_key(records.counted_records(df).select("item_id", "line_seq", "qty"),
+                                          chunk_span=5000, fan_in=8, levels=2)
+        return sorted(map(tuple, out.collect()))
+
+    assert run(lines) == run(shuffled)
