@@ -1 +1 @@
-"""sources."""
+"""Inputs and outputs: table readers with explicit schemas, text scan, text sink."""

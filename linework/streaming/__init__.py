@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs and exactly-once sinks."""
