@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions import columns as C
+from linework.session import checkpoint_root, sized_broadcast
 
 
 def read_text_lines(
@@ -48,6 +49,10 @@ def read_text_lines(
         "first_row",
         F.coalesce(F.sum("rows").over(in_file), F.lit(0)).alias("offset"),
     )
+    # One row per input split: materialize it once in the shared checkpoint folder, then
+    # join it to the lines as a broadcast when small, so the lines themselves never shuffle.
+    checkpoint_root(spark)
+    offsets = sized_broadcast(offsets.checkpoint(eager=True))
     numbered = scanned.join(offsets, ["file", "block"]).select(
         "file",
         (F.col("offset") + F.col("row_id") - F.col("first_row")).cast("int").alias("line_no"),
