@@ -139,9 +139,14 @@ def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | No
 
 
 def _keyed_job(spark, stream: DataFrame, keys: Sequence[str], name: str, out, checkpoint) -> DataFrame:
+    """Run a keyed aggregation in update mode into a change log; return current values.
+
+    Each micro-batch writes only the keys it changed, so its cost follows the batch, not
+    the size of the result; reading merges the log per key.
+    """
     out, checkpoint = _paths(spark, name, out, checkpoint)
-    run_stream(stream, sinks.upsert_sink(out, keys), checkpoint, "update")
-    return sinks.read_snapshot(spark, out)
+    run_stream(stream, sinks.changelog_sink(out), checkpoint, "update")
+    return sinks.read_changelog(spark, out, keys)
 
 
 def stream_monthly_mean(

@@ -8,8 +8,11 @@ replay replaces the partial output of the failed attempt instead of adding to it
 * :func:`snapshot_sink` each batch's full result (complete mode) goes to ``<out>/v=<id>``.
 * :func:`upsert_sink`   each batch's changed keys (update mode) are merged into the previous
   snapshot and written as ``<out>/v=<id>``.
+* :func:`changelog_sink` each batch's changed keys (update mode) are appended as
+  ``<out>/batch_id=<id>``; a batch costs only its changes.
 
-Readers take the newest snapshot whose write committed (``_SUCCESS`` present).
+Snapshot readers take the newest snapshot whose write committed (``_SUCCESS`` present);
+:func:`read_changelog` takes, per key, the row of the latest batch that changed it.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -102,3 +106,21 @@ def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
 def read_appended(spark: SparkSession, out: str) -> DataFrame:
     """All rows written by :func:`append_sink`, without the batch id."""
     return spark.read.parquet(out).drop("batch_id")
+
+
+def changelog_sink(out: str) -> BatchWriter:
+    """Append each update-mode batch (new values of the keys it changed) as its own folder."""
+    return append_sink(out)
+
+
+def read_changelog(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+    """Current value per key of a change log: the row of the latest batch holding the key.
+
+    Within one update-mode batch a key appears once, so the latest batch identifies one
+    row. Each column is picked with ``max_by(column, batch_id)``, which Spark aggregates
+    partially before the shuffle.
+    """
+    log = spark.read.parquet(out)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    picked = [F.max_by(c, "batch_id").alias(c) for c in values]
+    return log.groupBy(*keys).agg(*picked)

@@ -106,4 +106,4 @@ def test_stream_cli_runs_a_job_to_completion(spark, tmp_path):
     cli.main(["word-count", "--input", staged, "--output", out, "--checkpoint", str(tmp_path / "cp")])
     from linework.streaming import sinks
 
-    _same(sinks.read_snapshot(spark, out), corpus.word_counts(spark, source))
+    _same(sinks.read_changelog(spark, out, ["word"]), corpus.word_counts(spark, source))
