@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linework.functions import columns as C
 from linework.operators.records import filter_id_lines, with_computed
+from linework.session import checkpoint_root, sized_broadcast
 
 REASONS = ("malformed_csv", "short_record", "bad_time", "bad_qty")
 
@@ -124,9 +125,14 @@ def resent_files(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
     ).filter(F.col("copies") > 1)
     candidates = prints.join(originals, key).filter(F.col("file_id") != F.col("original_file_id"))
-    pairs = candidates.select("file_id", "original_file_id")
+    # Candidate pairs are few (one per re-sent file): materialize them once and broadcast
+    # them when a count proves them small, so only the lines of files involved move.
+    checkpoint_root(lines.sparkSession)
+    candidates = candidates.checkpoint(eager=True)
+    pairs = sized_broadcast(candidates.select("file_id", "original_file_id"))
+    involved = sized_broadcast(candidates.select(F.col("original_file_id").alias("file_id")).distinct())
     copy_lines = lines.join(pairs, "file_id").select("file_id", "original_file_id", "line_no", "line")
-    original_lines = lines.select(
+    original_lines = lines.join(involved, "file_id", "left_semi").select(
         F.col("file_id").alias("original_file_id"), "line_no", "line"
     )
     mismatched = copy_lines.join(original_lines, ["original_file_id", "line_no", "line"], "left_anti").select(
