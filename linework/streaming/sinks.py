@@ -113,14 +113,56 @@ def changelog_sink(out: str) -> BatchWriter:
     return append_sink(out)
 
 
+def _compacted_through(spark: SparkSession, out: str) -> int | None:
+    """Batch id covered by the newest committed compaction of ``out``, if any."""
+    root, fs = _fs(spark, f"{out}_compacted")
+    if not fs.exists(root):
+        return None
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("through=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
+    ]
+    return max(done) if done else None
+
+
 def read_changelog(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
     """Current value per key of a change log: the row of the latest batch holding the key.
 
     Within one update-mode batch a key appears once, so the latest batch identifies one
     row. Each column is picked with ``max_by(column, batch_id)``, which Spark aggregates
-    partially before the shuffle.
+    partially before the shuffle. When the log was compacted, only the newest compacted
+    base and the batches after it are read.
     """
     log = spark.read.parquet(out)
+    through = _compacted_through(spark, out)
+    if through is not None:
+        base = spark.read.parquet(f"{out}_compacted/through={through}").withColumn("batch_id", F.lit(through))
+        log = base.unionByName(log.filter(F.col("batch_id") > through).withColumn(
+            "batch_id", F.col("batch_id").cast("int")), allowMissingColumns=False)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     picked = [F.max_by(c, "batch_id").alias(c) for c in values]
     return log.groupBy(*keys).agg(*picked)
+
+
+def compact_changelog(spark: SparkSession, out: str, keys: Sequence[str]) -> int | None:
+    """Write the current values as a base covering every batch so far; returns its batch id.
+
+    Nothing is deleted: later reads start from the newest base and skip the batches it
+    covers, so their cost follows the result size plus the batches since. Safe to run while
+    the stream appends (batches after the covered id stay in the log).
+    """
+    log = spark.read.parquet(out)
+    through = log.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    covered = log.filter(F.col("batch_id") <= through)
+    previous = _compacted_through(spark, out)
+    if previous is not None:
+        base = spark.read.parquet(f"{out}_compacted/through={previous}").withColumn("batch_id", F.lit(previous))
+        covered = base.unionByName(covered.filter(F.col("batch_id") > previous).withColumn(
+            "batch_id", F.col("batch_id").cast("int")))
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    snapshot = covered.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    snapshot.write.mode("overwrite").parquet(f"{out}_compacted/through={through}")
+    return through

@@ -107,3 +107,19 @@ def test_stream_cli_runs_a_job_to_completion(spark, tmp_path):
     from linework.streaming import sinks
 
     _same(sinks.read_changelog(spark, out, ["word"]), corpus.word_counts(spark, source))
+
+
+def test_compacted_change_log_reads_the_same(spark, tmp_path):
+    from linework.streaming import sinks
+
+    source = data_dir("sf0.001")
+    staged = str(tmp_path / "in")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    _stage(source, "stock_lines", staged, parts=4, count=2)
+    S.stream_sum_per_item(spark, staged, out=out, checkpoint=checkpoint, max_files_per_trigger=1)
+    assert sinks.compact_changelog(spark, out, ["item_id"]) is not None
+    _stage(source, "stock_lines", staged, parts=4, first=2, count=2)
+    result = S.stream_sum_per_item(spark, staged, out=out, checkpoint=checkpoint, max_files_per_trigger=1)
+    _same(result, inventory.sum_per_item(spark, source))
+    sinks.compact_changelog(spark, out, ["item_id"])
+    _same(sinks.read_changelog(spark, out, ["item_id"]), inventory.sum_per_item(spark, source))
