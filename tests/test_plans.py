@@ -40,3 +40,19 @@ def test_word_counts_pre_aggregate(spark):
     plan = _plan(df)
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("HashAggregate") == 2  # partial before the shuffle, final after
+
+
+def test_broadcast_only_below_the_proven_bound(spark):
+    from linework.session import sized_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(5000).withColumnRenamed("id", "k")
+        small = spark.range(50).withColumnRenamed("id", "k")
+        joined_small = big.join(sized_broadcast(small, max_rows=100), "k")
+        joined_large = big.join(sized_broadcast(small, max_rows=10), "k")
+        assert joined_small.count() == joined_large.count() == 50
+        assert "BroadcastHashJoin" in _plan(joined_small)
+        assert "BroadcastHashJoin" not in _plan(joined_large)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
