@@ -37,8 +37,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, found = batch.slice(at, 500), []
-                for row, ids in enumerate(tokenizer.encode(part.column(1).to_pylist())):
-                    data = ids + end
+                for row, text in enumerate(part.column(1).to_pylist()):
+                    data = tokenizer.encode(text) + end
                     for k, start in enumerate(range(0, len(data), 4 * size)):
                         piece = data[start : start + 4 * size]
                         found.append((row, k, start // 4, len(piece) // 4, crc32(piece)))
