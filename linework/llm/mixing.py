@@ -16,7 +16,8 @@ PERIOD = 1000
 MAX_SOURCES = 200
 # Without given weights, a source's weight is its size to this power.
 TEMPER = 0.7
-SHARD_ROWS = 100_000
+# Rows of a source that one task orders.
+SHARD_ROWS = 10_000
 
 
 def schedule(shares: list[int]) -> list[list[int]]:

@@ -127,7 +127,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     measured = measured.withColumn("base_failed", failed)
     at = F.array(*map(F.lit, (0.25, 0.5, 0.75)))
     bands = measured.where("not base_failed").groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("n_words", 0.5).alias("usual_words"), *[F.percentile_approx(m, at, 10_000).alias(f"{m}_band") for m in MEASURES])
-    fits, width = F.lit(True), band * F.greatest(F.lit(1.0), F.sqrt(F.col("usual_words") / F.col("n_words")))
+    fits, width = F.lit(True), band * F.greatest(F.lit(1.0), F.sqrt(F.col("usual_words") / F.greatest("n_words", F.lit(1))))
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_band")[i] for i in range(3))
         least = 0.02 * middle + 0.002  # languages with near-equal texts still get a band

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import table
+from linework.llm.tables import saved, table
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
@@ -61,6 +61,8 @@ def anchors(text: bytes, size: int = MIN_BYTES, width: int = ANCHOR_BYTES) -> tu
 def shared_prefix_groups(text: np.ndarray, size: int) -> np.ndarray:
     """For each place of ``text`` the number of its group: places with equal next ``size`` symbols.
 
+    Strings that hold a 0, the symbol that ends the text and may part it, have no defined group.
+
     Suffixes are put in order, and their Burrows-Wheeler transform tells for each suffix the place in
     that order of the suffix one symbol shorter. Starting with one interval, all intervals of suffixes
     with a common prefix are extended backwards by one symbol at a time, breadth first. Each pass finds
@@ -96,7 +98,7 @@ def shared_prefix_groups(text: np.ndarray, size: int) -> np.ndarray:
     return group
 
 
-def _earliest(contexts: list[bytes], first: np.ndarray, size: int) -> list[np.ndarray]:
+def _earliest(contexts: list[bytes], first: np.ndarray, size: int) -> np.ndarray:
     """For each string of ``size`` bytes in each context, the smallest document that holds it."""
     text = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64) + 1
     length = np.array([len(c) for c in contexts])
@@ -104,34 +106,47 @@ def _earliest(contexts: list[bytes], first: np.ndarray, size: int) -> list[np.nd
     text[starts + length] = 0
     group = shared_prefix_groups(text, size)
     strings = length - size + 1
-    place = np.repeat(starts - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
+    group = group[_ranges(starts, strings)]
     least = np.full(group.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, group[place], np.repeat(first, strings))
-    return np.split(least[group[place]], np.cumsum(strings)[:-1])
+    np.minimum.at(least, group, np.repeat(first, strings))
+    return least[group]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``lengths[i]`` numbers from ``starts[i]`` on, for all i in turn."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 def _removed(frame: pd.DataFrame, size: int) -> pd.DataFrame:
     """Stretches to remove in rows of anchor, doc, text_key, start and context, whole anchors each."""
     context, texts = pd.factorize(frame["context"])
-    doc = frame["doc"].to_numpy()
+    strings = np.array([len(t) for t in texts]) - size + 1
+    doc, start = frame["doc"].to_numpy(), frame["start"].to_numpy()
     first = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(first, context, doc)
     anchor = np.empty(len(texts), np.int64)
     anchor[context] = frame["anchor"].to_numpy()
     _, which, number = np.unique(anchor, return_inverse=True, return_counts=True)
-    several = np.flatnonzero(number[which] > 1)  # a context alone with its anchor equals no other
-    earliest = dict(zip(several.tolist(), _earliest([texts[i] for i in several], first[several], size))) if len(several) else {}
-    keys, starts, out = frame["text_key"].to_numpy(), frame["start"].to_numpy(), []
-    for row, c in enumerate(context.tolist()):
-        if c not in earliest:
-            if first[c] < doc[row]:
-                out.append((doc[row], keys[row], starts[row], starts[row] + len(texts[c])))
-            continue
-        found = np.flatnonzero(earliest[c] < doc[row])
-        if len(found):
-            for run in np.split(found, np.flatnonzero(np.diff(found) > size) + 1):
-                out.append((doc[row], keys[row], starts[row] + run[0], starts[row] + run[-1] + size))
-    return pd.DataFrame(out, columns=["doc", "text_key", "start", "end"], dtype=np.int64)
+    alone = number[which] == 1  # the only context of its anchor equals no other
+    whole = np.flatnonzero(alone[context] & (first[context] < doc))
+    rows, begin, end = [whole], [start[whole]], [start[whole] + strings[context[whole]] + size - 1]
+    if not alone.all():
+        several = np.flatnonzero(~alone)
+        earliest = _earliest([texts[i] for i in several], first[several], size)
+        offset = np.zeros(len(texts), np.int64)
+        offset[several] = np.cumsum(strings[several]) - strings[several]
+        row = np.flatnonzero(~alone[context])
+        count = strings[context[row]]
+        owner, place = np.repeat(row, count), _ranges(np.zeros(len(row), np.int64), count)
+        gone = np.concatenate([[False], earliest[_ranges(offset[context[row]], count)] < doc[owner], [False]])
+        edge = np.concatenate([[True], owner[1:] != owner[:-1], [True]])
+        opens = np.flatnonzero(gone[1:-1] & (edge[:-1] | ~gone[:-2]))
+        closes = np.flatnonzero(gone[1:-1] & (edge[1:] | ~gone[2:]))
+        rows.append(owner[opens])
+        begin.append(start[owner[opens]] + place[opens])
+        end.append(start[owner[closes]] + place[closes] + size)
+    rows = np.concatenate(rows)
+    return pd.DataFrame({"doc": doc[rows], "text_key": frame["text_key"].to_numpy()[rows], "start": np.concatenate(begin), "end": np.concatenate(end)})
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = MIN_BYTES) -> DataFrame:
@@ -162,8 +177,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 sure = shared[group] if len(anchor) else shared
                 yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(doc), pa.array(sure), pa.array(same & sure)], ["anchor", "doc", "sure", "more"])
 
+    # A copy of a whole text goes as a whole, so only the first text of each kind is compared.
+    digests = rows.select("doc", F.sha2("text", 256).alias("digest"))
+    originals = digests.groupBy("digest").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).where("original < last")
+    copies = digests.join(originals, "digest").where("doc > original").select("doc", "digest")
+    keyed = rows.select("doc", "text", F.xxhash64("text").alias("text_key"))
+    copies = saved(copies.groupBy("doc").agg(F.collect_set("digest").alias("copied")), "text-copies")
+    texts = keyed.join(copies, "doc", "left")
+    texts = texts.withColumn("is_copy", F.coalesce(F.array_contains("copied", F.sha2("text", 256)), F.lit(False))).drop("copied")
+    compared = texts.where("not is_copy").select("doc", "text", "text_key")
+
     # Of documents that share an anchor within a batch, one stands for all when batches are compared.
-    met = rows.mapInArrow(find_anchors, "anchor long, doc long, sure boolean, more boolean")
+    met = compared.select("doc", "text").mapInArrow(find_anchors, "anchor long, doc long, sure boolean, more boolean")
     met = met.withColumn("apart", F.when(F.col("more"), F.col("doc")))
     all_met = Window.partitionBy("anchor", "apart")
     shared = met.withColumn("other", F.min("doc").over(all_met) < F.max("doc").over(all_met)).where("sure or other")
@@ -194,8 +219,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield _removed(pd.concat(held), size)
 
-    keyed = rows.select("doc", "text", F.xxhash64("text").alias("text_key"))
-    contexts = keyed.join(shared, "doc").mapInArrow(find_contexts, "anchor long, doc long, text_key long, start long, context binary")
+    contexts = compared.join(saved(shared, "shared-anchors"), "doc").mapInArrow(find_contexts, "anchor long, doc long, text_key long, start long, context binary")
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "doc long, text_key long, start long, end long")
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("spans"))
 
@@ -203,9 +227,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 out = []
-                for doc, data, key, found in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
+                for doc, data, key, is_copy, found in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
                     kept, end, runs = [], 0, 0
-                    for span in sorted((s["start"], s["end"]) for s in found or () if s["text_key"] == key):
+                    spans = [(s["start"], s["end"]) for s in found or () if s["text_key"] == key]
+                    if is_copy:
+                        spans = [(0, len(data))] if len(data) >= size else []
+                    for span in sorted(spans):
                         if span[0] > end or not runs:
                             kept.append(data[end : span[0]])
                             runs += 1
@@ -215,7 +242,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kinds = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return keyed.join(spans, "doc", "left").mapInArrow(cut, f"{id_col} long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(spans, "doc", "left").mapInArrow(cut, f"{id_col} long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
