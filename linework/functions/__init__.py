@@ -12,7 +12,6 @@ from linework.functions.columns import (
     parse_int64,
     report_time_text,
     strip_cr,
-    tumbling_start,
     utc_clock_millis_text,
     utc_seconds_text,
     words,
@@ -30,7 +29,6 @@ __all__ = [
     "parse_int64",
     "report_time_text",
     "strip_cr",
-    "tumbling_start",
     "utc_clock_millis_text",
     "utc_seconds_text",
     "words",

@@ -112,13 +112,6 @@ def byte_length(line: str | Column) -> Column:
     return F.octet_length(_col(line))
 
 
-def tumbling_start(ts: str | Column, size_ms: int) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` milliseconds that holds ``ts``."""
-    us = F.unix_micros(_col(ts))
-    size_us = F.lit(size_ms * 1000)
-    return F.timestamp_micros(us - F.pmod(us, size_us))
-
-
 def _utc_parts(ts: Column):
     ms = F.unix_millis(ts)
     day = F.floor(ms / F.lit(86_400_000)).cast("int")

@@ -47,17 +47,35 @@ def _latest_by_time(keys: list[str]):
     return agg
 
 
+def _exact_total(column: str) -> Column:
+    return F.sum(F.col(column).cast("decimal(20,0)"))
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of 64-bit integers; raises only when the total itself leaves the 64-bit range."""
+    total = _exact_total(column)
+    low, high = (F.lit(str(v)).cast("decimal(20,0)") for v in (-(1 << 63), (1 << 63) - 1))
+    return F.when(total.between(low, high) | total.isNull(), total.cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit("sum outside the 64-bit range: "), total.cast("string"))).cast("bigint")
+    )
+
+
+def exact_mean(column: str) -> Column:
+    """Mean of 64-bit integers from their exact sum, so it does not depend on the rows' order."""
+    return _exact_total(column).cast("double") / F.count(column)
+
+
 def windowed_mean(df: DataFrame) -> DataFrame:
     """Arithmetic mean (double) and row count per item and window."""
     return df.groupBy(*WINDOW_KEYS).agg(
-        F.avg(F.col("qty").cast("double")).alias("mean_qty"), F.count(F.lit(1)).alias("n")
+        exact_mean("qty").alias("mean_qty"), F.count(F.lit(1)).alias("n")
     )
 
 
 def windowed_sum(df: DataFrame) -> DataFrame:
-    """Sum of counts and row count per item and window. Overflow raises (ANSI mode)."""
+    """Sum of counts and row count per item and window. A total beyond 64 bits raises."""
     return df.groupBy(*WINDOW_KEYS).agg(
-        F.sum("qty").alias("total_qty"), F.count(F.lit(1)).alias("n")
+        exact_sum("qty").alias("total_qty"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -86,9 +104,9 @@ def window_metadata(df: DataFrame) -> DataFrame:
 
 
 def sum_per_item(df: DataFrame) -> DataFrame:
-    """Total count and row count per item. Overflow of the total raises (ANSI mode)."""
+    """Total count and row count per item. A total beyond 64 bits raises."""
     return df.groupBy("item_id").agg(
-        F.sum("qty").alias("total_qty"), F.count(F.lit(1)).alias("n")
+        exact_sum("qty").alias("total_qty"), F.count(F.lit(1)).alias("n")
     )
 
 

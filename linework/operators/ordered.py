@@ -199,7 +199,7 @@ def combine_per_key(
     keys: Sequence[str] = ("item_id",),
     seq: str = "line_seq",
     value: str = "qty",
-    associative: bool = True,
+    associative: bool = False,
     chunk_span: int = CHUNK_SPAN,
     fan_in: int = FAN_IN,
     levels: int = LEVELS,
@@ -209,11 +209,10 @@ def combine_per_key(
     Returns ``keys``, ``value`` (the fold, same type as the input value) and ``n``. With the
     default ``f`` the result is the last value to arrive; with ``+`` it is the sum.
 
-    ``associative=True`` (the default; true for ``keep_second``, ``+``, ``least``,
+    ``associative=True`` (right for ``keep_second``, ``+``, ``least``,
     ``greatest``) merges ordered chunk results level by level, so no task holds more than a
-    bounded list. For a function that is not associative pass ``associative=False``: the
-    group's values are then gathered and folded in one place, which needs each group to fit
-    in a task's memory.
+    bounded list. By default nothing is assumed of ``f``: the group's values are gathered and
+    folded in one place, which needs each group to fit in a task's memory.
     """
     vtype = df.schema[value].dataType
 

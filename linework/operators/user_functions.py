@@ -86,12 +86,12 @@ class WordFlagger(BatchFunction):
 
     def setup(self) -> None:
         # Same language as the JVM pattern: ASCII classes, leftmost-first alternation.
-        self._regex = re.compile(self.pattern.replace("(", "(?:"))
+        self._regex = re.compile(self.pattern)
 
     def process(self, batch: pd.DataFrame) -> pd.DataFrame:
-        find = self._regex.findall
+        find = self._regex.finditer
         lines = batch["line"].str.removesuffix("\r")
-        words = [find(line) for line in lines]
+        words = [[m[0] for m in find(line)] for line in lines]
         small = [sum(1 for w in ws if len(w) < self.small) for ws in words]
         return pd.DataFrame(
             {

@@ -111,7 +111,11 @@ def distinct_messages(df: DataFrame) -> DataFrame:
 
 def message_hourly_word_counts(df: DataFrame, size: str = HOUR) -> DataFrame:
     """Occurrences per (hour of event time, word), each message counted once."""
-    msgs = distinct_messages(df)
+    return hourly_words(distinct_messages(df), size)
+
+
+def hourly_words(msgs: DataFrame, size: str = HOUR) -> DataFrame:
+    """Occurrences per (hour of event time, word) over messages that are distinct already."""
     words = msgs.select(F.window("event_time", size).alias("w"), F.explode(C.words("body")).alias("word"))
     return words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"

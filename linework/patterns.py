@@ -26,6 +26,3 @@ CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 # A well-formed CSV line: one or more fields separated by commas.
 CSV_LINE = r"\A" + CSV_FIELD + r"(?:," + CSV_FIELD + r")*+\z"
-
-# Separators between the numeric parts of TIMESTAMP.
-TIMESTAMP_PARTS = r"[-T:.,]"

@@ -25,7 +25,7 @@ from linework.sources.text import read_text_lines, with_arrival_seq
 def load_report_lines(spark: SparkSession, source: str) -> DataFrame:
     """``line_seq, file_id, line_no, line`` from a Parquet table or a glob of report files."""
     if source.rstrip("/").endswith(".parquet"):
-        return tables.spread(spark.read.schema(tables.STOCK_LINES).parquet(source), ["line_seq"])
+        return spark.read.schema(tables.STOCK_LINES).parquet(source)
     lines = with_arrival_seq(read_text_lines(spark, source))
     return lines.select("line_seq", F.xxhash64("path").alias("file_id"), "line_no", "line")
 
@@ -33,7 +33,7 @@ def load_report_lines(spark: SparkSession, source: str) -> DataFrame:
 def load_text_lines(spark: SparkSession, source: str) -> DataFrame:
     """``text_id, line_no, line`` from a Parquet table or a glob of text files."""
     if source.rstrip("/").endswith(".parquet"):
-        return tables.spread(spark.read.schema(tables.TEXT_LINES).parquet(source), ["text_id", "line_no"])
+        return spark.read.schema(tables.TEXT_LINES).parquet(source)
     lines = read_text_lines(spark, source)
     return lines.select(F.xxhash64("path").alias("text_id"), "line_no", "line")
 
@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "hourly-word-count-report":
         corpus.hourly_word_count_report_job(spark, load_text_lines(spark, args.input), out, small=args.small or 6)
     elif args.job == "stock-ingest":
-        files = tables.spread(spark.read.schema(tables.REPORT_FILES).parquet(args.files), ["file_id"])
+        files = spark.read.schema(tables.REPORT_FILES).parquet(args.files)
         counts = ingest.stock_ingest_job(spark, load_report_lines(spark, args.input), files, out)
         print(json.dumps(counts))
 

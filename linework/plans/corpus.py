@@ -91,10 +91,11 @@ METRIC_COLUMNS = ["lines", "bytes_sum", "bytes_min", "bytes_max", "blank_lines",
 
 def _split_counts_and_metrics(spark: SparkSession, combined: DataFrame, out: str, count_cols: list[str]):
     combined.write.mode("overwrite").parquet(f"{out}/combined")
-    stored = spark.read.parquet(f"{out}/combined")
+    stored = spark.read.schema(combined.schema).parquet(f"{out}/combined")
     counts = stored.filter(F.col("word").isNotNull()).select(*count_cols)
-    metrics = stored.filter(F.col("word").isNull()).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in ("lines", "bytes_sum", "blank_lines", "words", "small_words") else F.col(c) for c in METRIC_COLUMNS]
+    # At most one stored row has no word; the aggregate gives a row for empty input as well.
+    metrics = stored.filter(F.col("word").isNull()).agg(
+        *[F.max(c).alias(c) if c in ("bytes_min", "bytes_max") else F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in METRIC_COLUMNS]
     )
     return counts, metrics
 

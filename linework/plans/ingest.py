@@ -12,20 +12,40 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from linework.operators import aggregates as A
 from linework.operators import ingest as V
 from linework.operators import records
-from linework.session import new_work_dir, sized_broadcast
+from linework.session import committed_folders, new_work_dir, read_committed, sized_broadcast
 from linework.sources import tables
 
+logger = logging.getLogger(__name__)
+
 TYPED = "typed"
 QUARANTINE = "quarantine"
+# What is written: typed columns, and line and reason of what was rejected.
+INGESTED = StructType(
+    [
+        StructField("line_seq", LongType()),
+        StructField("file_id", LongType()),
+        StructField("line_no", IntegerType()),
+        StructField("item_id", StringType()),
+        StructField("description", StringType()),
+        StructField("event_time", TimestampType()),
+        StructField("qty", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("line", StringType()),
+        StructField("reason", StringType()),
+        StructField("kind", StringType()),
+    ]
+)
 
 
 def _file_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,18 +80,19 @@ def stock_ingest_job(spark: SparkSession, lines: DataFrame, files: DataFrame, ou
 
 def read_typed(spark: SparkSession, out: str) -> DataFrame:
     """The typed stock table written by :func:`stock_ingest_job`."""
-    return spark.read.parquet(out).filter(F.col("kind") == TYPED).select(*V.TYPED_COLUMNS)
+    return spark.read.schema(INGESTED).parquet(out).filter(F.col("kind") == TYPED).select(*V.TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The quarantine written by :func:`stock_ingest_job`."""
-    return spark.read.parquet(out).filter(F.col("kind") == QUARANTINE).select(*V.REJECT_COLUMNS)
+    return spark.read.schema(INGESTED).parquet(out).filter(F.col("kind") == QUARANTINE).select(*V.REJECT_COLUMNS)
 
 
 def stock_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed stock rows of all report lines, written to a fresh folder and read back."""
     out = new_work_dir(spark, "stock_ingest")
-    stock_ingest_job(spark, tables.stock_lines(spark, folder), _file_times(spark, folder), out)
+    kept = stock_ingest_job(spark, tables.stock_lines(spark, folder), _file_times(spark, folder), out)
+    logger.info("%d rows kept, %d rejected", kept[TYPED], kept[QUARANTINE])
     return read_typed(spark, out)
 
 
@@ -106,13 +127,12 @@ def item_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental ingest
 
 
-def _committed_runs(spark: SparkSession, state: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state}/log")
-    except Exception as err:  # no run committed yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+RUN_LOG = StructType([StructField("file_id", LongType()), StructField("committed_at", TimestampType())])
+
+
+def _commit(files: DataFrame, state: str, run: int) -> None:
+    """Log the files of a run in a folder of its own, which counts once its write has ended."""
+    files.select("file_id", F.current_timestamp().alias("committed_at")).write.mode("overwrite").parquet(f"{state}/log/run={run}")
 
 
 def incremental_ingest_run(
@@ -125,42 +145,31 @@ def incremental_ingest_run(
 ) -> int:
     """Ingest files with ``received_at <= cutoff`` that no committed run ingested.
 
-    Rows go to ``state/data/run=<n>/kind=...``; the run commits by appending its file ids to
-    ``state/log`` afterwards. Returns the run number. ``stop_before_commit`` leaves the run
+    Rows go to ``state/data/run=<n>/kind=...``; the run commits by writing its file ids to
+    ``state/log/run=<n>`` afterwards. Returns the run number. ``stop_before_commit`` leaves the run
     uncommitted, as a crash between the two writes would.
     """
-    log = _committed_runs(spark, state)
-    run = 0
+    run = max(committed_folders(spark, f"{state}/log", "run"), default=-1) + 1
     due = files.filter(F.col("received_at") <= F.lit(cutoff)).select("file_id", "received_at")
-    if log is not None:
-        run = (log.agg(F.max("run")).first()[0] or 0) + 1
-        due = due.join(log.select("file_id"), "file_id", "left_anti")
+    due = due.join(read_committed(spark, f"{state}/log", "run", RUN_LOG).select("file_id"), "file_id", "left_anti")
     batch_files = sized_broadcast(due)
+    first, last = due.agg(F.min("file_id"), F.max("file_id")).first()
+    lines = lines.where(F.col("file_id").between(first, last))  # a range that the scan can skip row groups by
     batch_lines = lines.join(batch_files.select("file_id"), "file_id", "left_semi")
     ingest_dataset(batch_lines, batch_files).write.mode("overwrite").partitionBy("kind").parquet(
         f"{state}/data/run={run}"
     )
     if stop_before_commit:
         return run
-    due.select("file_id", F.lit(run).alias("run"), F.current_timestamp().alias("committed_at")).write.mode(
-        "append"
-    ).parquet(f"{state}/log")
+    _commit(due, state, run)
     return run
 
 
 def read_incremental(spark: SparkSession, state: str, kind: str = TYPED) -> DataFrame:
     """Rows of committed runs only (typed table by default, or the quarantine)."""
-    log = _committed_runs(spark, state)
     cols = V.TYPED_COLUMNS if kind == TYPED else V.REJECT_COLUMNS
-    data = spark.read.parquet(f"{state}/data")
-    if log is None:
-        return data.limit(0).select(*cols)
-    runs = log.select("run").distinct()
-    return (
-        data.filter(F.col("kind") == kind)
-        .join(sized_broadcast(runs), "run", "left_semi")
-        .select(*cols)
-    )
+    runs = committed_folders(spark, f"{state}/log", "run")
+    return read_committed(spark, f"{state}/data", "run", INGESTED).where(F.col("run").isin(runs) & (F.col("kind") == kind)).select(*cols)
 
 
 def run_cutoffs(files: DataFrame, runs: int) -> list[datetime]:
@@ -192,6 +201,7 @@ def incremental_file_ingest(spark: SparkSession, folder: str, runs: int = 4) ->
 
 # ---------------------------------------------------------------- current stock upsert
 
+CURRENT = "item_id string, qty bigint, event_time timestamp, last_seq bigint, file_id bigint"
 CURRENT_COLUMNS = ["item_id", "qty", "event_time", "last_seq", "file_id"]
 
 
@@ -202,10 +212,7 @@ def _latest(df: DataFrame) -> DataFrame:
 
 def current_stock_version(spark: SparkSession, state: str) -> int | None:
     """Newest committed version of the current-stock table, if any."""
-    log = _committed_runs(spark, state)
-    if log is None:
-        return None
-    return log.agg(F.max("run")).first()[0]
+    return max(committed_folders(spark, f"{state}/log", "run"), default=None)
 
 
 def upsert_current_stock(
@@ -220,9 +227,7 @@ def upsert_current_stock(
     """
     version = current_stock_version(spark, state)
     batch = file_ids if isinstance(file_ids, DataFrame) else spark.createDataFrame([(int(i),) for i in file_ids], "file_id bigint")
-    log = _committed_runs(spark, state)
-    if log is not None:
-        batch = batch.join(log.select("file_id"), "file_id", "left_anti")
+    batch = batch.join(read_committed(spark, f"{state}/log", "run", RUN_LOG).select("file_id"), "file_id", "left_anti")
     batch = sized_broadcast(batch.distinct())
     incoming = typed.join(batch, "file_id", "left_semi").select(
         "item_id", "qty", "event_time", F.col("line_seq").alias("last_seq"), "file_id"
@@ -232,14 +237,14 @@ def upsert_current_stock(
         merged = spark.read.parquet(f"{state}/table/v={version}").select(*CURRENT_COLUMNS).unionByName(incoming)
     new_version = 0 if version is None else version + 1
     _latest(merged).write.mode("overwrite").parquet(f"{state}/table/v={new_version}")
-    batch.select("file_id", F.lit(new_version).alias("run"), F.current_timestamp().alias("committed_at")).write.mode(
-        "append"
-    ).parquet(f"{state}/log")
+    _commit(batch, state, new_version)
     return new_version
 
 
 def read_current_stock(spark: SparkSession, state: str) -> DataFrame:
     version = current_stock_version(spark, state)
+    if version is None:
+        return spark.createDataFrame([], CURRENT)
     return spark.read.parquet(f"{state}/table/v={version}").select(*CURRENT_COLUMNS)
 
 

@@ -121,8 +121,13 @@ def latest_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return A.latest_by_event_time(_timed_counts(spark, folder, None))
 
 
-def combine_per_key(spark: SparkSession, folder: str, f=ordered.keep_second, associative: bool = True) -> DataFrame:
-    """Each item's counts reduced with ``f`` in arrival order: ``item_id, value, n``."""
+def combine_per_key(spark: SparkSession, folder: str, f=None, associative: bool = False) -> DataFrame:
+    """Each item's counts reduced with ``f`` in arrival order: ``item_id, value, n``.
+
+    Without ``f`` the later value replaces the earlier one.
+    """
+    if f is None:
+        f, associative = ordered.keep_second, True
     lines = _lines(spark, folder)
     span, levels = ordered.chunking(lines.select("line_seq"))
     df = records.counted_records(lines).select("item_id", "line_seq", "qty")

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 # Default row limit under which a lookup side is broadcast instead of shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -36,6 +37,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/linework/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def committed_folders(spark: SparkSession, root: str, key: str) -> list[int]:
+    """The numbers n, ascending, of folders ``<root>/<key>=<n>`` whose write ended."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = [status.getPath() for status in fs.listStatus(path)]
+    return sorted(int(p.getName()[len(key) + 1 :]) for p in found if p.getName().startswith(f"{key}=") and fs.exists(p.suffix("/_SUCCESS")))
+
+
+def read_committed(spark: SparkSession, root: str, key: str, schema: StructType) -> DataFrame:
+    """Rows of all folders ``<root>/<key>=<n>`` whose write ended, with n as column ``key``."""
+    numbers = committed_folders(spark, root, key)
+    schema = StructType([*schema.fields, StructField(key, LongType())])
+    if not numbers:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{key}={n}" for n in numbers])
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when a count proves it holds at most ``max_rows`` rows, else ``df``.
 

@@ -71,7 +71,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Columns that identify a row, used to spread small scans evenly by hash.
+# Columns that identify a row, by which a table can be dealt to tasks.
 ROW_KEYS = {
     "report_files": ["file_id"],
     "stock_lines": ["line_seq"],
@@ -81,24 +81,14 @@ ROW_KEYS = {
 }
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition the rows over all cores when the scan yields fewer splits than cores.
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, a file or a folder of part files, with its schema.
 
-    A table stored as one file with one row group is read by one task, and every per-line
-    parse after it would run on one core. Large inputs arrive in many splits and pass
-    through unchanged, so this costs a shuffle only where the input is small. Hashing on
-    the row key keeps the split deterministic for task retries without a sort.
+    ``partitions`` deals the rows by a hash of their key to so many tasks. It costs a shuffle of
+    the table, and pays only for costly work on a table stored in fewer splits than there are cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema, spread over the cores."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(df, ROW_KEYS[name])
+    return df.repartition(partitions, *ROW_KEYS[name]) if partitions else df
 
 
 def stock_lines(spark: SparkSession, folder: str) -> DataFrame:

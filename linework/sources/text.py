@@ -32,6 +32,8 @@ def read_text_lines(
     if name_pattern:
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_pattern)
     raw = reader.text(glob)
+    if name_pattern and not raw.inputFiles():
+        raise FileNotFoundError(f"no file named {name_pattern} below {glob}")
     scanned = raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -29,8 +29,8 @@ from linework.operators import aggregates as A
 from linework.operators import ingest as V
 from linework.operators import records
 from linework.operators import words as W
-from linework.plans.ingest import ingest_dataset
-from linework.session import new_work_dir, sized_broadcast
+from linework.plans.ingest import INGESTED, ingest_dataset
+from linework.session import new_work_dir, read_committed, sized_broadcast
 from linework.sources import tables
 from linework.streaming import sinks
 
@@ -40,12 +40,11 @@ MONTH = "30 days"
 def read_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name``: ``<folder>/<name>.parquet`` or files
-    matching it, or every Parquet file under ``folder`` when it holds the table's parts."""
+    """Stream table ``name``: the files ``<folder>/<name>*.parquet``, and those in folders so named."""
     reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 # How streams are triggered: None processes what is available and stops; an interval such
@@ -78,7 +77,7 @@ def monthly_mean(lines: DataFrame, size: str = MONTH, watermark: str | None = No
     # Group by the window struct itself: it carries the watermark, so closed windows can
     # be emitted and their state dropped.
     agg = df.groupBy("item_id", F.window("event_time", size).alias("w")).agg(
-        F.avg(F.col("qty").cast("double")).alias("mean_qty"), F.count(F.lit(1)).alias("n")
+        A.exact_mean("qty").alias("mean_qty"), F.count(F.lit(1)).alias("n")
     )
     return agg.select(
         "item_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "mean_qty", "n"
@@ -107,19 +106,15 @@ def line_metrics(lines: DataFrame, small: int = W.SMALL_WORD_LENGTH) -> DataFram
     return W.line_metrics(lines, small=small)
 
 
-def hourly_message_words(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_message_words(messages: DataFrame, watermark: str) -> DataFrame:
     """Words per hour of event time, each ``msg_id`` counted once.
 
-    Without a watermark every delivered ``msg_id`` stays in the dedup state; with one,
-    ids are forgotten after the delay and hourly windows are emitted once closed. The copy
+    Ids are forgotten after the watermark's delay, and hourly windows are emitted once closed. The copy
     kept is the first one the stream processes; copies of a message are expected to agree
     (streams cannot be ordered within a micro-batch, so when two copies in one batch differ,
     which of them counts is not defined).
     """
-    if watermark:
-        msgs = messages.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["msg_id"])
-    else:
-        msgs = messages.dropDuplicates(["msg_id"])
+    msgs = messages.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["msg_id"])
     words = msgs.select("event_time", F.explode(C.words("body")).alias("word"))
     counts = words.groupBy(F.window("event_time", W.HOUR).alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
@@ -146,7 +141,7 @@ def _keyed_job(spark, stream: DataFrame, keys: Sequence[str], name: str, out, ch
     """
     out, checkpoint = _paths(spark, name, out, checkpoint)
     run_stream(stream, sinks.changelog_sink(out), checkpoint, "update")
-    return sinks.read_changelog(spark, out, keys)
+    return sinks.read_changelog(spark, out, keys, stream.schema)
 
 
 def stream_monthly_mean(
@@ -170,8 +165,9 @@ def stream_monthly_mean_watermark(
     """
     out, checkpoint = _paths(spark, "stream_monthly_mean_watermark", out, checkpoint)
     lines = read_stream(spark, folder, "stock_lines", max_files_per_trigger)
-    run_stream(monthly_mean(lines, watermark=watermark), sinks.append_sink(out), checkpoint, "append")
-    return sinks.read_appended(spark, out).select("item_id", "window_start", "window_end", "mean_qty", "n")
+    means = monthly_mean(lines, watermark=watermark)
+    run_stream(means, sinks.append_sink(out), checkpoint, "append")
+    return sinks.read_appended(spark, out, means.schema).select("item_id", "window_start", "window_end", "mean_qty", "n")
 
 
 def stream_latest_stock(
@@ -229,12 +225,14 @@ def stream_hourly_word_count(
     spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming hourly word count of messages, each msg_id once, no watermark."""
+    """Streaming hourly word count of messages, each msg_id once, no watermark.
+
+    The stream keeps the earliest delivery of each message, whatever order copies arrive in, and
+    words are counted from these, so the result equals the batch job's.
+    """
     messages = read_stream(spark, folder, "message_feed", max_files_per_trigger)
-    df = _keyed_job(
-        spark, hourly_message_words(messages), ["window_start", "word"], "stream_hourly_word_count", out, checkpoint
-    )
-    return df.select("window_start", "window_end", "word", "n")
+    first = _keyed_job(spark, W.distinct_messages(messages), ["msg_id"], "stream_hourly_word_count", out, checkpoint)
+    return W.hourly_words(first)
 
 
 def stream_message_dedup_watermark(
@@ -244,8 +242,9 @@ def stream_message_dedup_watermark(
     """Hourly message word count that forgets msg_ids after ``watermark``; closed windows."""
     out, checkpoint = _paths(spark, "stream_message_dedup_watermark", out, checkpoint)
     messages = read_stream(spark, folder, "message_feed", max_files_per_trigger)
-    run_stream(hourly_message_words(messages, watermark), sinks.append_sink(out), checkpoint, "append")
-    return sinks.read_appended(spark, out).select("window_start", "window_end", "word", "n")
+    counts = hourly_message_words(messages, watermark)
+    run_stream(counts, sinks.append_sink(out), checkpoint, "append")
+    return sinks.read_appended(spark, out, counts.schema).select("window_start", "window_end", "word", "n")
 
 
 def stream_stock_ingest(
@@ -274,4 +273,4 @@ def stream_stock_ingest(
 def read_stream_ingest(spark: SparkSession, out: str, kind: str = "typed") -> DataFrame:
     """Typed rows (or quarantine rows with ``kind='quarantine'``) of a stream ingest."""
     cols = V.TYPED_COLUMNS if kind == "typed" else V.REJECT_COLUMNS
-    return spark.read.parquet(out).filter(F.col("kind") == kind).select(*cols)
+    return read_committed(spark, out, "batch_id", INGESTED).filter(F.col("kind") == kind).select(*cols)

@@ -21,6 +21,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linework.session import committed_folders, read_committed
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -31,19 +34,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, out: str) -> list[int]:
-    """Snapshot versions under ``out`` whose write committed, ascending."""
-    root, fs = _fs(spark, out)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
 def _drop_own_versions(spark: SparkSession, out: str, written: list[int], current: int) -> None:
     """Delete versions this sink wrote in this run, except ``current`` and the one before.
 
@@ -78,34 +68,17 @@ def snapshot_sink(out: str) -> BatchWriter:
     return write
 
 
-def upsert_sink(out: str, keys: Sequence[str]) -> BatchWriter:
-    written: list[int] = []
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        previous = [v for v in committed_versions(spark, out) if v < batch_id]
-        merged = df
-        if previous:
-            old = spark.read.parquet(f"{out}/v={previous[-1]}")
-            merged = old.join(df.select(*keys), list(keys), "left_anti").unionByName(df)
-        merged.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
-        written.append(batch_id)
-        _drop_own_versions(spark, out, written, batch_id)
-
-    return write
-
-
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed snapshot written by :func:`snapshot_sink` or :func:`upsert_sink`."""
-    versions = committed_versions(spark, out)
+    """The newest committed snapshot written by :func:`snapshot_sink`."""
+    versions = committed_folders(spark, out, "v")
     if not versions:
         raise FileNotFoundError(f"no committed snapshot under {out}")
     return spark.read.parquet(f"{out}/v={versions[-1]}")
 
 
-def read_appended(spark: SparkSession, out: str) -> DataFrame:
-    """All rows written by :func:`append_sink`, without the batch id."""
-    return spark.read.parquet(out).drop("batch_id")
+def read_appended(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """All rows of committed batches written by :func:`append_sink`, without the batch id."""
+    return read_committed(spark, out, "batch_id", schema).drop("batch_id")
 
 
 def changelog_sink(out: str) -> BatchWriter:
@@ -113,56 +86,41 @@ def changelog_sink(out: str) -> BatchWriter:
     return append_sink(out)
 
 
-def _compacted_through(spark: SparkSession, out: str) -> int | None:
-    """Batch id covered by the newest committed compaction of ``out``, if any."""
-    root, fs = _fs(spark, f"{out}_compacted")
-    if not fs.exists(root):
-        return None
-    done = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(root)
-        if st.getPath().getName().startswith("through=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
-    ]
-    return max(done) if done else None
+def _log_and_base(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The newest compacted base and the committed batches after it, each row with its batch id."""
+    log = read_committed(spark, out, "batch_id", schema)
+    done = committed_folders(spark, f"{out}_compacted", "through")
+    if not done:
+        return log
+    base = spark.read.schema(schema).parquet(f"{out}_compacted/through={done[-1]}")
+    return base.withColumn("batch_id", F.lit(done[-1]).cast("bigint")).unionByName(log.where(F.col("batch_id") > done[-1]))
 
 
-def read_changelog(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+def read_changelog(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """Current value per key of a change log: the row of the latest batch holding the key.
 
     Within one update-mode batch a key appears once, so the latest batch identifies one
     row. Each column is picked with ``max_by(column, batch_id)``, which Spark aggregates
-    partially before the shuffle. When the log was compacted, only the newest compacted
-    base and the batches after it are read.
+    partially before the shuffle. Batches whose write has not ended are left out. When the log was
+    compacted, only the newest compacted base and the batches after it are read.
     """
-    log = spark.read.parquet(out)
-    through = _compacted_through(spark, out)
-    if through is not None:
-        base = spark.read.parquet(f"{out}_compacted/through={through}").withColumn("batch_id", F.lit(through))
-        log = base.unionByName(log.filter(F.col("batch_id") > through).withColumn(
-            "batch_id", F.col("batch_id").cast("int")), allowMissingColumns=False)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    picked = [F.max_by(c, "batch_id").alias(c) for c in values]
-    return log.groupBy(*keys).agg(*picked)
+    log = _log_and_base(spark, out, schema)
+    values = [c for c in schema.names if c not in keys]
+    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*schema.names)
 
 
-def compact_changelog(spark: SparkSession, out: str, keys: Sequence[str]) -> int | None:
-    """Write the current values as a base covering every batch so far; returns its batch id.
+def compact_changelog(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType) -> int | None:
+    """Write the current values as a base covering every committed batch; returns its batch id.
 
     Nothing is deleted: later reads start from the newest base and skip the batches it
     covers, so their cost follows the result size plus the batches since. Safe to run while
-    the stream appends (batches after the covered id stay in the log).
+    the stream appends: a batch that is still being written stays in the log.
     """
-    log = spark.read.parquet(out)
-    through = log.agg(F.max("batch_id")).first()[0]
-    if through is None:
+    batches = committed_folders(spark, out, "batch_id")
+    if not batches:
         return None
-    covered = log.filter(F.col("batch_id") <= through)
-    previous = _compacted_through(spark, out)
-    if previous is not None:
-        base = spark.read.parquet(f"{out}_compacted/through={previous}").withColumn("batch_id", F.lit(previous))
-        covered = base.unionByName(covered.filter(F.col("batch_id") > previous).withColumn(
-            "batch_id", F.col("batch_id").cast("int")))
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    snapshot = covered.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
-    snapshot.write.mode("overwrite").parquet(f"{out}_compacted/through={through}")
-    return through
+    log = _log_and_base(spark, out, schema).where(F.col("batch_id") <= batches[-1])
+    values = [c for c in schema.names if c not in keys]
+    current = log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*schema.names)
+    current.write.mode("overwrite").parquet(f"{out}_compacted/through={batches[-1]}")
+    return batches[-1]

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from linework.functions import columns as C
 from linework.operators import user_functions as U
 from linework.operators import words as W
 from linework.plans import corpus
@@ -36,7 +37,7 @@ def test_line_metrics(spark):
 
 def test_blank_lines_follow_unicode_white_space(spark):
     lines = ["", " ", "\t\u000b\u000c", "  　", "\u0085", "​", "\u0001", "x"]
-    df = X.text_lines(spark, lines).select(F.count_if(F.col("line").rlike(r"\A\p{IsWhite_Space}*\z")).alias("n"))
+    df = X.text_lines(spark, lines).select(F.count_if(C.is_blank("line")).alias("n"))
     assert df.first().n == 5
 
 

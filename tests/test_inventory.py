@@ -162,11 +162,23 @@ def test_combine_per_key_equals_sequential_fold(spark):
         last[k] = v
         total[k] = total.get(k, 0) + v
         diff[k] = v if k not in diff else diff[k] - v
-    run = lambda f, assoc=True: {r.item_id: r.value for r in ordered.combine_per_key(
-        df, f, associative=assoc, chunk_span=50, fan_in=4, levels=2).collect()}
-    assert run(ordered.keep_second) == last
-    assert run(lambda a, b: a + b) == total
-    assert run(lambda a, b: a - b, assoc=False) == diff
+    run = lambda f, **how: {r.item_id: r.value for r in ordered.combine_per_key(
+        df, f, chunk_span=50, fan_in=4, levels=2, **how).collect()}
+    assert run(ordered.keep_second, associative=True) == last
+    assert run(lambda a, b: a + b, associative=True) == total
+    assert run(lambda a, b: a - b) == diff
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_sums_and_means_are_exact(spark, order):
+    big = 9 * 10**18
+    rows = [("a", v) for v in [big, big, -big, 5][::order]] + [("b", v) for v in [big, 1, -big][::order]]
+    df = spark.createDataFrame(rows, "item_id string, qty long").coalesce(1)
+    df = df.withColumns({c: F.lit(None).cast("timestamp") for c in ("window_start", "window_end")})
+    assert {r.item_id: r.total_qty for r in A.sum_per_item(df).collect()} == {"a": big + 5, "b": 1}
+    assert {r.item_id: r.mean_qty for r in A.windowed_mean(df).collect()}["b"] == 1 / 3
+    with pytest.raises(Exception, match="outside the 64-bit range"):
+        A.sum_per_item(df.where("qty > 1").unionByName(df)).collect()
 
 
 def test_results_do_not_depend_on_partitioning(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linework.operators import ingest as V
-from linework.plans import ingest
+from linework.plans import corpus, ingest
 from linework.sources import tables
 from linework.sources.text import read_text_lines, read_written_lines, write_text_lines
 from tests import fixtures as X
@@ -106,7 +106,34 @@ def test_incremental_ingest_survives_stop_and_repeat(spark, tmp_path):
     assert typed.count() == oneshot.count()
     assert typed.exceptAll(oneshot).count() == 0
     quarantine = ingest.read_incremental(spark, state, "quarantine")
-    assert quarantine.exceptAll(V.rejected_rows(V.validate_lines(lines))).count() == 0
+    rejected = V.rejected_rows(V.validate_lines(lines))
+    assert quarantine.exceptAll(rejected).count() == 0 and rejected.exceptAll(quarantine).count() == 0
+
+
+def test_a_half_written_run_log_does_not_count(spark, tmp_path):
+    folder, state = data_dir("sf0.001"), str(tmp_path)
+    lines, files = tables.stock_lines(spark, folder), tables.report_files(spark, folder)
+    cutoff = ingest.run_cutoffs(files, 1)[0]
+    ingest.incremental_ingest_run(spark, lines, files, state, cutoff)
+    (tmp_path / "log/run=0/_SUCCESS").rename(tmp_path / "log/run=0/_HELD")
+    assert ingest.read_incremental(spark, state).count() == 0
+    ingest.incremental_ingest_run(spark, lines, files, state, cutoff)
+    assert ingest.read_incremental(spark, state).count() == V.typed_rows(V.validate_lines(lines), files).count()
+
+
+def test_a_scan_that_matches_nothing_raises(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("x\n")
+    with pytest.raises(FileNotFoundError):
+        read_text_lines(spark, str(tmp_path), name_pattern="*.csv")
+
+
+def test_jobs_accept_empty_tables(spark, tmp_path):
+    for name, schema in tables.SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (ingest.stock_ingest, ingest.incremental_file_ingest, ingest.current_stock_upsert, corpus.word_count_report):
+        assert job(spark, str(tmp_path)).count() == 0
+    _, metrics = corpus.word_count_report_job(spark, tables.text_lines(spark, str(tmp_path)), f"{tmp_path}/out")
+    assert [(r.lines, r.words, r.bytes_min) for r in metrics.collect()] == [(0, 0, None)]
 
 
 def test_current_stock_upsert_equals_latest_and_is_idempotent(spark, tmp_path):

@@ -106,7 +106,7 @@ def test_stream_cli_runs_a_job_to_completion(spark, tmp_path):
     cli.main(["word-count", "--input", staged, "--output", out, "--checkpoint", str(tmp_path / "cp")])
     from linework.streaming import sinks
 
-    _same(sinks.read_changelog(spark, out, ["word"]), corpus.word_counts(spark, source))
+    _same(sinks.read_changelog(spark, out, ["word"], corpus.word_counts(spark, source).schema), corpus.word_counts(spark, source))
 
 
 def test_compacted_change_log_reads_the_same(spark, tmp_path):
@@ -116,10 +116,41 @@ def test_compacted_change_log_reads_the_same(spark, tmp_path):
     staged = str(tmp_path / "in")
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     _stage(source, "stock_lines", staged, parts=4, count=2)
+    schema = inventory.sum_per_item(spark, source).schema
     S.stream_sum_per_item(spark, staged, out=out, checkpoint=checkpoint, max_files_per_trigger=1)
-    assert sinks.compact_changelog(spark, out, ["item_id"]) is not None
+    assert sinks.compact_changelog(spark, out, ["item_id"], schema) is not None
     _stage(source, "stock_lines", staged, parts=4, first=2, count=2)
     result = S.stream_sum_per_item(spark, staged, out=out, checkpoint=checkpoint, max_files_per_trigger=1)
     _same(result, inventory.sum_per_item(spark, source))
-    sinks.compact_changelog(spark, out, ["item_id"])
-    _same(sinks.read_changelog(spark, out, ["item_id"]), inventory.sum_per_item(spark, source))
+    sinks.compact_changelog(spark, out, ["item_id"], schema)
+    _same(sinks.read_changelog(spark, out, ["item_id"], schema), inventory.sum_per_item(spark, source))
+
+
+def test_batches_still_being_written_are_left_out(spark, tmp_path):
+    from linework.streaming import sinks
+
+    out, schema = str(tmp_path / "log"), spark.createDataFrame([], "k string, v long").schema
+    write = sinks.changelog_sink(out)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2), ("c", 2)], schema), 1)
+    os.rename(f"{out}/batch_id=1/_SUCCESS", f"{out}/batch_id=1/_HELD")
+    current = lambda: sorted(map(tuple, sinks.read_changelog(spark, out, ["k"], schema).collect()))
+    assert current() == [("a", 1), ("b", 1)]
+    assert sinks.compact_changelog(spark, out, ["k"], schema) == 0
+    os.rename(f"{out}/batch_id=1/_HELD", f"{out}/batch_id=1/_SUCCESS")
+    assert current() == [("a", 2), ("b", 1), ("c", 2)]
+
+
+def test_tables_stored_as_folders_stream_like_files(spark, tmp_path):
+    source, folder = data_dir("sf0.001"), str(tmp_path)
+    spark.read.parquet(f"{source}/text_lines.parquet").repartition(3).write.parquet(f"{folder}/text_lines.parquet")
+    _same(S.stream_word_count(spark, folder), corpus.word_counts(spark, source))
+
+
+def test_streamed_messages_count_as_their_first_delivery(spark, tmp_path):
+    source, staged = data_dir("odd"), str(tmp_path / "in")
+    feed = spark.read.parquet(f"{source}/message_feed.parquet")
+    later = F.crc32(F.col("ingest_time").cast("string").cast("binary")) % 2
+    for i in (1, 0):
+        feed.where(later == i).coalesce(1).write.parquet(f"{staged}/message_feed-{1 - i}.parquet")
+    _same(S.stream_hourly_word_count(spark, staged, max_files_per_trigger=1), messages.message_hourly_word_counts(spark, source))
