@@ -124,7 +124,8 @@ def read_records(index: DataFrame) -> DataFrame:
     Each task takes a stretch of the archives in order, and neighbouring records are fetched by one
     read, with small gaps between them. Files without a selected record are never opened.
     """
-    ranges = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = max(1, -(-(index.agg(F.sum("length")).first()[0] or 0) // MAX_READ))  # by bytes to read, not by the index's size
+    ranges = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def fetch(file: str, spans: list[tuple[int, int]]) -> pd.DataFrame:
