@@ -35,31 +35,33 @@ def time_then_seq(ts: str = "event_time", seq: str = "line_seq") -> Column:
     return ms * const(1 << 64) + (F.col(seq).cast(d) + const(_SEQ_OFFSET))
 
 
-def _latest_by_time(keys: list[str]):
-    def agg(df: DataFrame) -> DataFrame:
-        key = time_then_seq()
-        return df.groupBy(*keys).agg(
-            F.max_by("qty", key).alias("qty"),
-            F.max_by("event_time", key).alias("event_time"),
-            F.max_by("line_seq", key).alias("last_seq"),
-        )
-
-    return agg
+def latest_by_time(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, the count with the greatest ``(event_time, line_seq)``."""
+    key = time_then_seq()
+    return df.groupBy(*keys).agg(
+        F.max_by("qty", key).alias("qty"),
+        F.max_by("event_time", key).alias("event_time"),
+        F.max_by("line_seq", key).alias("last_seq"),
+    )
 
 
 def _exact_total(column: str) -> Column:
     return F.sum(F.col(column).cast("decimal(20,0)"))
 
 
-def exact_sum(column: str) -> Column:
-    """Sum of 64-bit integers; raises only when the total itself leaves the 64-bit range."""
-    total = _exact_total(column)
+def in_64_bits(total: Column) -> Column:
+    """A decimal total as a 64-bit integer; raises when it leaves that range."""
     low, high = (F.lit(str(v)).cast("decimal(20,0)") for v in (-(1 << 63), (1 << 63) - 1))
     return F.when(total.between(low, high) | total.isNull(), total.cast("bigint")).otherwise(
         F.raise_error(F.concat(F.lit("sum outside the 64-bit range: "), total.cast("string"))).cast("bigint")
     )
 
 
+def exact_sum(column: str) -> Column:
+    """Sum of 64-bit integers; raises only when the total itself leaves the 64-bit range."""
+    return in_64_bits(_exact_total(column))
+
+
 def exact_mean(column: str) -> Column:
     """Mean of 64-bit integers from their exact sum, so it does not depend on the rows' order."""
     return _exact_total(column).cast("double") / F.count(column)
@@ -81,7 +83,7 @@ def windowed_sum(df: DataFrame) -> DataFrame:
 
 def windowed_latest(df: DataFrame) -> DataFrame:
     """Per item and window, the row with the greatest ``(event_time, line_seq)``."""
-    return _latest_by_time(WINDOW_KEYS)(df)
+    return latest_by_time(df, WINDOW_KEYS)
 
 
 def window_metadata(df: DataFrame) -> DataFrame:
@@ -119,4 +121,4 @@ def latest_by_arrival(df: DataFrame, seq: str = "line_seq") -> DataFrame:
 
 def latest_by_event_time(df: DataFrame) -> DataFrame:
     """Per item, the count with the greatest ``(event_time, line_seq)``."""
-    return _latest_by_time(["item_id"])(df)
+    return latest_by_time(df, ["item_id"])

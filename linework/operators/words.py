@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions import columns as C
+from linework.session import checkpoint_root
 
 SMALL_WORD_LENGTH = 9
 HOUR = "1 hour"
@@ -232,3 +233,45 @@ def observe_line_metrics(df: DataFrame, line: str = "line", small: int = SMALL_W
     observation = Observation("line_metrics")
     stripped = df.withColumn(line, C.strip_cr(line))
     return stripped.observe(observation, *line_metric_columns(line, small)), observation
+
+
+def distinctive_words(lines: DataFrame, k: int = 20) -> DataFrame:
+    """Per text, the ``k`` words of greatest weight: frequent in it, rare in other texts.
+
+    A word's weight is its occurrences in the text times the logarithm of how many times more
+    texts have words than have this one. Words of all texts are left out.
+    """
+    checkpoint_root(lines.sparkSession)
+    counts = word_counts(lines, by=["text_id"]).checkpoint()
+    total = counts.select("text_id").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") < total)
+    weighed = counts.join(spread, "word").withColumn("weight", F.col("n") * F.log(F.lit(float(total)) / F.col("texts")))
+    order = Window.partitionBy("text_id").orderBy(F.round("weight", 6).desc(), "word")
+    ranked = weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("text_id", "rank", "word", "n", "texts", "weight")
+
+
+def trending_words(hourly: DataFrame, k: int = 10, history: int = 24) -> DataFrame:
+    """Per hour, the ``k`` words whose share of all words rose most against the hours before.
+
+    ``hourly`` has ``window_start, word, n``; ``history`` is the number of hours to compare with.
+    Within an hour both totals are fixed, so rises are ordered by their exact numerators.
+    """
+    checkpoint_root(hourly.sparkSession)
+    hourly = hourly.select("window_start", "word", "n").checkpoint()
+    start = F.unix_seconds("window_start")
+    before = Window.partitionBy("word").orderBy(start).rangeBetween(-3600 * history, -3600)
+    counts = hourly.withColumn("prior_n", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    totals = hourly.groupBy("window_start").agg(F.sum("n").alias("total"))
+    later = F.explode(F.sequence(F.lit(1), F.lit(history))).alias("hours")
+    prior = totals.select("window_start", "total", later).groupBy(
+        F.timestamp_seconds(start + 3600 * F.col("hours")).alias("window_start")
+    ).agg(F.sum("total").alias("prior_total"))
+    counts = counts.join(totals, "window_start").join(prior, "window_start", "left")
+    n, prior_n, total, prior_total = (F.coalesce(c, F.lit(0)).cast("decimal(18,0)") for c in ("n", "prior_n", "total", "prior_total"))
+    prior_total = F.greatest(prior_total, F.lit(1).cast("decimal(18,0)"))
+    counts = counts.withColumn("gain", n * prior_total - prior_n * total).where("gain > 0")
+    order = Window.partitionBy("window_start").orderBy(F.desc("gain"), "word")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    rise = F.col("gain").cast("double") / (total * prior_total).cast("double")
+    return ranked.select("window_start", "rank", "word", "n", "prior_n", rise.alias("rise"))

@@ -5,8 +5,8 @@
     python -m linework.plans.cli word-count-report --input 'texts/*.txt' --output out/ --small 9
 
 ``--input`` is a Parquet table of report or text lines (a path ending in ``.parquet``) or
-a glob of text files. Text files are read line by line; arrival order is file path, then
-line number. Outputs replace the output folder's contents.
+a glob of text files. Text files are read line by line; files arrive in order of their
+modification time, then path. Outputs replace the output folder's contents.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from linework.plans import corpus, ingest, inventory
 from linework.sources import tables
-from linework.sources.text import read_text_lines, with_arrival_seq
+from linework.sources.text import read_text_lines
 
 
 def load_report_lines(spark: SparkSession, source: str) -> DataFrame:
     """``line_seq, file_id, line_no, line`` from a Parquet table or a glob of report files."""
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(tables.STOCK_LINES).parquet(source)
-    lines = with_arrival_seq(read_text_lines(spark, source))
+    lines = read_text_lines(spark, source, arrival=True)
     return lines.select("line_seq", F.xxhash64("path").alias("file_id"), "line_no", "line")
 
 

@@ -40,6 +40,11 @@ def word_counts_per_text(spark: SparkSession, folder: str) -> DataFrame:
     return W.word_counts(_lines(spark, folder), by=("text_id",)).select("text_id", "word", "n")
 
 
+def distinctive_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` words that set each text apart from the rest of the corpus."""
+    return W.distinctive_words(_lines(spark, folder), k)
+
+
 def jitter_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable stand-in event time per line: ``text_id, line_no, event_time``."""
     return W.jitter_event_time(_lines(spark, folder)).select("text_id", "line_no", "event_time")

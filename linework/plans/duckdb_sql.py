@@ -362,3 +362,143 @@ SELECT text_id, line_no, regexp_extract_all(line, '[a-zA-Z]+(''[a-z])?', 0) AS w
          AS small_words
 FROM t
 """
+
+DISTINCTIVE_WORDS = WORDS_OF_LINES + """
+, counts AS (SELECT text_id, word, count(*) AS n FROM (SELECT text_id, unnest(ws) AS word FROM t) GROUP BY text_id, word)
+, weighed AS (
+  SELECT text_id, word, n, count(*) OVER (PARTITION BY word) AS texts,
+         (SELECT count(DISTINCT text_id) FROM counts) AS total
+  FROM counts
+)
+SELECT text_id, row_number() OVER best AS rank, word, n, texts, n * ln(total / texts) AS weight
+FROM weighed WHERE texts < total
+WINDOW best AS (PARTITION BY text_id ORDER BY round(n * ln(total / texts), 6) DESC, word)
+QUALIFY rank <= 20
+"""
+
+TRENDING_WORDS = f"""
+WITH hourly AS ({MESSAGE_HOURLY_WORD_COUNTS}),
+totals AS (SELECT window_start, sum(n)::HUGEINT AS total FROM hourly GROUP BY window_start),
+periods AS (
+  SELECT t.window_start, t.total, coalesce(sum(p.total), 0)::HUGEINT AS prior_total
+  FROM totals t LEFT JOIN totals p
+    ON p.window_start >= t.window_start - INTERVAL 24 HOUR AND p.window_start < t.window_start
+  GROUP BY ALL
+), rises AS (
+  SELECT h.window_start, h.word, h.n, total, greatest(prior_total, 1) AS prior_total,
+         coalesce((SELECT sum(p.n) FROM hourly p WHERE p.word = h.word
+                   AND p.window_start >= h.window_start - INTERVAL 24 HOUR AND p.window_start < h.window_start), 0)::HUGEINT AS prior_n
+  FROM hourly h JOIN periods USING (window_start)
+)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY n * prior_total - prior_n * total DESC, word) AS rank,
+       word, n, prior_n::BIGINT AS prior_n, (n * prior_total - prior_n * total)::DOUBLE / (total * prior_total)::DOUBLE AS rise
+FROM rises WHERE n * prior_total > prior_n * total
+QUALIFY rank <= 10
+"""
+
+# ---------------------------------------------------------------- stock and deliveries
+
+TYPED_ROWS_WITH_SITES = PARSED_STOCK_LINES + """
+, typed AS (
+  SELECT v.*, fields[3] AS description, f.site, f.received_at::TIMESTAMP AS received_at
+  FROM valid v JOIN report_files f USING (file_id) WHERE len(fields) >= 4
+)
+"""
+
+STOCK_HISTORY = TYPED_ROWS_WITH_SITES + """
+, applied AS (
+  SELECT item_id, file_id, received_at, max((event_time, line_seq, qty, file_id)) AS newest
+  FROM typed GROUP BY item_id, file_id, received_at
+), states AS (
+  SELECT item_id, file_id, received_at, max(newest) OVER (arrived ROWS UNBOUNDED PRECEDING) AS now,
+         max(newest) OVER (arrived ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM applied WINDOW arrived AS (PARTITION BY item_id ORDER BY received_at, file_id)
+)
+SELECT item_id, file_id, received_at, before[3] AS prev_qty, now[3] AS qty,
+       now[1] AS event_time, now[2] AS last_seq, now[4] AS source_file_id
+FROM states
+"""
+
+STOCK_ON_HAND = TYPED_ROWS_WITH_SITES + """
+SELECT item_id, sum(qty)::BIGINT AS total_qty, count(*) AS sites, min(event_time) AS oldest_count
+FROM (SELECT * FROM typed
+      QUALIFY row_number() OVER (PARTITION BY item_id, site ORDER BY event_time DESC, line_seq DESC) = 1)
+GROUP BY item_id
+"""
+
+MONTHLY_STOCK_MOVEMENTS = TYPED_ROWS_WITH_SITES + """
+, steps AS (
+  SELECT *, lag(qty) OVER (PARTITION BY site, item_id ORDER BY event_time, line_seq) AS before FROM typed
+)
+SELECT site, item_id, window_start, window_start + INTERVAL 30 DAY AS window_end,
+       first(before ORDER BY event_time, line_seq) AS opening_qty,
+       last(qty ORDER BY event_time, line_seq) AS closing_qty,
+       coalesce(sum(qty::HUGEINT - before) FILTER (WHERE qty > before), 0)::BIGINT AS stock_in,
+       coalesce(sum(before::HUGEINT - qty) FILTER (WHERE qty < before), 0)::BIGINT AS stock_out,
+       count(*) AS n
+FROM steps GROUP BY site, item_id, window_start
+"""
+
+RESTATED_MONTHLY_MEANS = TYPED_ROWS_WITH_SITES + """
+, marked AS (SELECT *, received_at >= window_start + INTERVAL 37 DAY AS late FROM typed)
+SELECT item_id, window_start, window_start + INTERVAL 30 DAY AS window_end,
+       avg(qty::DOUBLE) FILTER (WHERE NOT late) AS published_mean, count(*) FILTER (WHERE NOT late) AS published_n,
+       avg(qty::DOUBLE) AS final_mean, count(*) AS final_n, count(DISTINCT file_id) FILTER (WHERE late) AS late_files
+FROM marked GROUP BY item_id, window_start HAVING bool_or(late)
+"""
+
+ITEM_CATALOG = TYPED_ROWS_WITH_SITES + r"""
+, coded AS (
+  SELECT *, translate(trim(item_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code,
+         CASE WHEN NOT regexp_full_match(description, '[\t-\r\x{85}\p{Z}]*') THEN description END AS text
+  FROM typed
+)
+SELECT code, arg_max(text, (event_time, line_seq)) FILTER (WHERE text IS NOT NULL) AS description,
+       count(DISTINCT text) AS descriptions, count(DISTINCT item_id) AS spellings,
+       min(event_time) AS first_counted, max(event_time) AS last_counted
+FROM coded GROUP BY code
+"""
+
+SITE_DAILY_COMPLETENESS = f"""
+WITH resent AS ({RESENT_REPORT_FILES}), found AS (
+  SELECT f.site, f.received_at::TIMESTAMP::DATE AS arrival_day, f.file_id,
+         (SELECT count(*) FROM stock_lines l WHERE l.file_id = f.file_id) AS lines,
+         (SELECT count(*) FROM stock_lines l WHERE l.file_id = f.file_id
+          AND regexp_matches(line, '[A-Za-z0-9_]{{3}}[0-9]{{6}}')) AS data_lines
+  FROM report_files f
+), calendar AS (
+  SELECT site, unnest(generate_series(min(arrival_day), (SELECT max(arrival_day) FROM found), INTERVAL 1 DAY))::DATE AS arrival_day
+  FROM found GROUP BY site
+)
+SELECT c.site, c.arrival_day, count(f.file_id) AS files, count(*) FILTER (WHERE lines = 0) AS empty_files,
+       count(*) FILTER (WHERE data_lines = 0) AS no_data_files,
+       count(*) FILTER (WHERE f.file_id IN (SELECT file_id FROM resent)) AS resent_files
+FROM calendar c LEFT JOIN found f ON f.site IS NOT DISTINCT FROM c.site AND f.arrival_day = c.arrival_day
+GROUP BY c.site, c.arrival_day
+"""
+
+TRANSFER_RECONCILIATION = """
+WITH received AS (
+  SELECT f.file_id, f.path, f.site, count(l.line) AS received_lines,
+         md5(coalesce(string_agg(l.line || chr(10), '' ORDER BY l.line_no), '')) AS found
+  FROM report_files f LEFT JOIN stock_lines l USING (file_id) GROUP BY ALL
+), declared AS (
+  SELECT * FROM file_manifests
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY sent_at DESC, manifest_id DESC) = 1
+)
+SELECT file_id, path, site, received_lines, line_count AS declared_lines,
+       CASE WHEN received_lines IS NULL THEN 'missing' WHEN line_count IS NULL THEN 'undeclared'
+            WHEN received_lines < line_count THEN 'truncated' WHEN received_lines > line_count THEN 'surplus'
+            WHEN lower(md5) <> found THEN 'altered' ELSE 'complete' END AS status
+FROM received FULL JOIN declared USING (file_id)
+"""
+
+LATEST_INVENTORY_FROM_FILES = PARSED_STOCK_LINES + """
+, latest AS (
+  SELECT p.item_id, p.qty, f.path FROM parsed p JOIN report_files f USING (file_id)
+  WHERE item_id IS NOT NULL AND qty IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item_id
+    ORDER BY date_trunc('milliseconds', f.received_at::TIMESTAMP) DESC, f.path DESC, p.line_no DESC) = 1
+)
+SELECT item_id, qty, path, item_id || ',' || qty::VARCHAR AS report FROM latest
+"""

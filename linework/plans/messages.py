@@ -16,3 +16,8 @@ def message_hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def message_hourly_line_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: messages, deleted, blank, body byte statistics, words, small words (< 6)."""
     return W.message_hourly_line_metrics(tables.message_feed(spark, folder))
+
+
+def trending_words(spark: SparkSession, folder: str, k: int = 10, history: int = 24) -> DataFrame:
+    """Per hour of the feed, the words whose share rose most against the ``history`` hours before."""
+    return W.trending_words(message_hourly_word_counts(spark, folder), k, history)

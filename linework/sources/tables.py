@@ -29,6 +29,16 @@ STOCK_LINES = T.StructType(
     ]
 )
 
+FILE_MANIFESTS = T.StructType(
+    [
+        T.StructField("manifest_id", T.LongType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("line_count", T.LongType()),
+        T.StructField("md5", T.StringType()),
+    ]
+)
+
 TEXT_FILES = T.StructType(
     [
         T.StructField("text_id", T.LongType()),
@@ -61,6 +71,7 @@ MESSAGE_FEED = T.StructType(
 SCHEMAS = {
     "report_files": REPORT_FILES,
     "stock_lines": STOCK_LINES,
+    "file_manifests": FILE_MANIFESTS,
     "text_files": TEXT_FILES,
     "text_lines": TEXT_LINES,
     "message_feed": MESSAGE_FEED,
@@ -75,6 +86,7 @@ def table_path(folder: str, name: str) -> str:
 ROW_KEYS = {
     "report_files": ["file_id"],
     "stock_lines": ["line_seq"],
+    "file_manifests": ["manifest_id"],
     "text_files": ["text_id"],
     "text_lines": ["text_id", "line_no"],
     "message_feed": ["msg_id", "ingest_time"],
@@ -99,6 +111,10 @@ def report_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "report_files")
 
 
+def file_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "file_manifests")
+
+
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "text_lines")
 

@@ -19,7 +19,7 @@ from linework.session import checkpoint_root, sized_broadcast
 
 
 def read_text_lines(
-    spark: SparkSession, glob: str, root: str | None = None, name_pattern: str | None = None
+    spark: SparkSession, glob: str, root: str | None = None, name_pattern: str | None = None, arrival: bool = False
 ) -> DataFrame:
     """Every line of every file matching ``glob``: ``path``, ``line_no`` (from 0), ``line``.
 
@@ -27,6 +27,9 @@ def read_text_lines(
     for file names matching the pattern. ``path`` is relative to ``root`` when given (a
     folder prefix of the matched files), otherwise the full file path. A glob that matches
     nothing raises. Files without lines give no rows.
+
+    ``arrival`` adds ``line_seq``, which numbers the lines of all files in the order in which the
+    files arrived: by modification time, then path.
     """
     reader = spark.read.option("lineSep", "\n")
     if name_pattern:
@@ -37,28 +40,32 @@ def read_text_lines(
     scanned = raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         F.monotonically_increasing_id().alias("row_id"),
         C.strip_cr("value").alias("line"),
     )
     # Rows of one split are contiguous in one task, so row ids are consecutive there.
     splits = scanned.groupBy("file", "block").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("first_row")
+        F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("first_row"), F.min("modified").alias("modified")
     )
     in_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # All splits are numbered in one task: one short row stands for up to 128 MB of text.
+    all_files = Window.orderBy("modified", "file", "block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "file",
         "block",
         "first_row",
         F.coalesce(F.sum("rows").over(in_file), F.lit(0)).alias("offset"),
+        *([F.coalesce(F.sum("rows").over(all_files), F.lit(0)).alias("earlier")] if arrival else []),
     )
     # One row per input split: materialize it once in the shared checkpoint folder, then
     # join it to the lines as a broadcast when small, so the lines themselves never shuffle.
     checkpoint_root(spark)
     offsets = sized_broadcast(offsets.checkpoint(eager=True))
+    in_split = F.col("row_id") - F.col("first_row")
+    sequence = [(F.col("earlier") + in_split).alias("line_seq")] if arrival else []
     numbered = scanned.join(offsets, ["file", "block"]).select(
-        "file",
-        (F.col("offset") + F.col("row_id") - F.col("first_row")).cast("int").alias("line_no"),
-        "line",
+        "file", (F.col("offset") + in_split).cast("int").alias("line_no"), "line", *sequence
     )
     if root is None:
         return numbered.withColumnRenamed("file", "path")
@@ -66,7 +73,7 @@ def read_text_lines(
     rel = F.when(
         F.col("file").startswith(prefix), F.substr("file", F.lit(len(prefix) + 1))
     ).otherwise(F.col("file"))
-    return numbered.select(rel.alias("path"), "line_no", "line")
+    return numbered.withColumn("file", rel).withColumnRenamed("file", "path")
 
 
 def _uri_prefix(spark: SparkSession, root: str) -> str:
@@ -77,16 +84,6 @@ def _uri_prefix(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(hadoop_path).toString().rstrip("/") + "/"
 
 
-def with_arrival_seq(lines: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Add ``line_seq``, increasing in ``order`` (default path, line_no), without one task.
-
-    A range-partitioned sort puts earlier keys in earlier partitions, and
-    ``monotonically_increasing_id`` grows with partition index and row position.
-    """
-    order = order or ["path", "line_no"]
-    return lines.orderBy(*order).withColumn("line_seq", F.monotonically_increasing_id())
-
-
 def write_text_lines(df: DataFrame, path: str, column: str = "line", single_file: bool = False) -> None:
     """Write ``column`` as UTF-8 text, one value per line, replacing the folder's contents.
 

@@ -41,7 +41,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     """Run DuckDB SQL over the tables of ``folder`` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("stock_lines", "report_files", "text_lines", "text_files", "message_feed"):
+    for name in ("stock_lines", "report_files", "file_manifests", "text_lines", "text_files", "message_feed"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

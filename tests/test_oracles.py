@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from linework.plans import corpus, ingest, inventory, messages
+from linework.plans import corpus, ingest, inventory, messages, stock
 from linework.plans import duckdb_sql as SQL
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -62,6 +62,15 @@ CASES = [
     ("hourly_word_counts", corpus.hourly_word_counts, SQL.HOURLY_WORD_COUNTS),
     ("message_hourly_word_counts", messages.message_hourly_word_counts, SQL.MESSAGE_HOURLY_WORD_COUNTS),
     ("message_hourly_line_metrics", messages.message_hourly_line_metrics, SQL.MESSAGE_HOURLY_LINE_METRICS),
+    ("stock_history", stock.stock_history, SQL.STOCK_HISTORY),
+    ("stock_on_hand", stock.stock_on_hand, SQL.STOCK_ON_HAND),
+    ("monthly_stock_movements", stock.monthly_stock_movements, SQL.MONTHLY_STOCK_MOVEMENTS),
+    ("restated_monthly_means", stock.restated_monthly_means, SQL.RESTATED_MONTHLY_MEANS),
+    ("item_catalog", stock.item_catalog, SQL.ITEM_CATALOG),
+    ("site_daily_completeness", stock.site_daily_completeness, SQL.SITE_DAILY_COMPLETENESS),
+    ("transfer_reconciliation", stock.transfer_reconciliation, SQL.TRANSFER_RECONCILIATION),
+    ("distinctive_words", corpus.distinctive_words, SQL.DISTINCTIVE_WORDS),
+    ("trending_words", messages.trending_words, SQL.TRENDING_WORDS),
 ]
 
 
