@@ -23,8 +23,10 @@ but each step is monotone non-decreasing in ``r`` and halves any gap between two
 chunk is therefore folded twice, from the lowest and the highest state a 64-bit count can
 produce (``-2**63`` and ``2**63``). When both runs end on the same float, every possible
 incoming state would too (states stay ordered between them), so the chunk's result is
-known without its predecessors. Chunks that have not converged keep their values and are
-folded in order at the next level. The result equals the sequential 32-bit fold bit for bit.
+known without its predecessors. Some sequences, such as two alternating counts, never bring the
+runs together, but a few hundred values always bring them within a few floats. Such a chunk
+keeps its values up to there and, for each state still possible, the state it ends in; so what
+is carried upward is bounded. The result equals the sequential 32-bit fold bit for bit.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linework.operators.records import with_computed
+
 CHUNK_SPAN = 1 << 12
 FAN_IN = 1 << 10
 LEVELS = 2
@@ -65,6 +69,9 @@ def chunking(
 # Bounds of every reachable pairwise-mean state: 64-bit counts lie in [-2**63, 2**63).
 _LOWEST = -float(2**63)
 _HIGHEST = float(2**63)
+# Floats above the lowest possible state that a chunk keeps an end state for.
+STATES = 8
+_STATES_TYPE = "array<struct<at:float,end:float>>"
 
 
 def _half_sum(acc: Column, x: Column) -> Column:
@@ -84,6 +91,48 @@ def _empty_f32() -> Column:
     return F.array().cast("array<float>")
 
 
+def _next_float(x: Column) -> Column:
+    """The next larger 32-bit float: 0.6 to 1.2 float steps above ``x``, rounded."""
+    step = F.greatest(F.abs(x.cast("double")) * F.lit(1.2 * 2.0**-24), F.lit(0.6 * 2.0**-149))
+    return (x.cast("double") + step).cast("float")
+
+
+def _close(low: Column, high: Column) -> Column:
+    """True when at most ``STATES`` floats follow ``low`` up to ``high``."""
+    smaller = F.least(F.abs(low), F.abs(high)).cast("double")
+    near = high.cast("double") - low.cast("double") <= smaller * F.lit(STATES * 2.0**-24)
+    return (low == high) | ((F.signum(low) == F.signum(high)) & near)
+
+
+def _narrowed(df: DataFrame) -> DataFrame:
+    """Cut the ``vals`` of chunks that are not ``resolved`` to a bounded length.
+
+    Values count one by one only until the runs from the lowest and the highest state are a few
+    floats apart. From there, ``states`` tells for each state still possible where it ends.
+    """
+
+    def step(acc: Column, x: Column) -> Column:
+        moved = F.struct(_half_sum(acc["low"], x).alias("low"), _half_sum(acc["high"], x).alias("high"), (acc["used"] + 1).alias("used"))
+        return F.when(_close(acc["low"], acc["high"]), acc).otherwise(moved)
+
+    start = F.struct(_f32(_LOWEST).alias("low"), _f32(_HIGHEST).alias("high"), F.lit(0).alias("used"))
+    todo = ~F.col("resolved") & F.col("states").isNull()
+    df = with_computed(df, run=F.when(todo, F.aggregate("vals", start, step)))
+    df = with_computed(df, cut=F.coalesce(_close(F.col("run.low"), F.col("run.high")), F.lit(False)))
+    used = F.col("run.used")
+    possible = F.aggregate(
+        F.sequence(F.lit(1), F.lit(STATES)), F.array(F.col("run.low")), lambda found, _: F.concat(found, F.array(_next_float(F.element_at(found, -1))))
+    )
+    rest = F.slice("vals", used + 1, F.size("vals"))
+    ends = F.transform(possible, lambda at: F.struct(at.alias("at"), _fold(rest, at).alias("end")))
+    return df.withColumn("states", F.when(F.col("cut"), ends).otherwise(F.col("states"))).withColumn(
+        "vals", F.when(F.col("cut"), F.slice("vals", 1, used)).otherwise(F.col("vals"))
+    )
+
+
+_ELEMENT = ["first_seq", "n", "resolved", "end", "seeded", "vals", "states", "low_of"]
+
+
 def _leaf_chunks(
     df: DataFrame, keys: Sequence[str], seq: str, value: str, chunk_span: int, min_of: str | None
 ) -> DataFrame:
@@ -94,57 +143,83 @@ def _leaf_chunks(
     chunked = df.groupBy(*keys, F.floor(F.col(seq) / chunk_span).alias("chunk")).agg(
         rows.alias("rows"), low_of.alias("low_of")
     )
-    vals = F.transform("rows", lambda r: r["v"])
-    low, high = _fold(vals, _f32(_LOWEST)), _fold(vals, _f32(_HIGHEST))
-    resolved = low == high
-    element = F.struct(
+    chunked = with_computed(chunked, all=F.transform("rows", lambda r: r["v"]))
+    vals = F.col("all")
+    chunked = with_computed(chunked, low=_fold(vals, _f32(_LOWEST)), high=_fold(vals, _f32(_HIGHEST)))
+    resolved = F.col("low") == F.col("high")
+    elements = chunked.select(
+        *keys,
+        "chunk",
         F.get(F.col("rows"), 0)["s"].alias("first_seq"),
         F.size("rows").cast("long").alias("n"),
         resolved.alias("resolved"),
-        F.when(resolved, low).alias("end"),
+        F.when(resolved, F.col("low")).alias("end"),
         F.aggregate(F.slice(vals, 2, F.size(vals)), F.get(vals, 0), _half_sum).alias("seeded"),
         F.when(resolved, _empty_f32()).otherwise(vals).alias("vals"),
-        F.col("low_of").alias("low_of"),
+        F.lit(None).cast(_STATES_TYPE).alias("states"),
+        "low_of",
     )
-    return chunked.select(*keys, "chunk", element.alias("e"))
+    return _narrowed(elements).select(*keys, "chunk", F.struct(*_ELEMENT).alias("e"))
+
+
+def _after(e: Column, state: Column) -> Column:
+    """The state that chunk ``e`` ends in when it starts from ``state``."""
+
+    def end_of(reached: Column) -> Column:
+        # A one-element transform names the reached state, so that it is folded once.
+        ends = F.transform(F.array(reached), lambda y: F.get(F.filter(e["states"], lambda s: s["at"] == y), 0)["end"])
+        return F.get(ends, 0)
 
+    reached = _fold(e["vals"], state)
+    return F.when(e["resolved"], e["end"]).when(e["states"].isNull(), reached).otherwise(end_of(reached))
 
-def _merge_elements(elements: Column) -> Column:
-    """Compose chunk results (sorted by first_seq) into one chunk result."""
+
+def _merged(gathered: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Compose each row's chunk results ``items`` (sorted by first_seq) into one."""
+    elements = F.transform("items", lambda i: i["e"])
     first = F.get(elements, 0)
     start = F.struct(
         first["seeded"].alias("seeded"),
         first["resolved"].alias("known"),
         first["end"].alias("const"),
         first["vals"].alias("vals"),
+        first["states"].alias("states"),
         first["n"].alias("n"),
     )
 
     def merge(acc: Column, e: Column) -> Column:
-        known = acc["known"] | e["resolved"]
+        known, tabled = acc["known"] | e["resolved"], acc["states"].isNotNull()
+        onward = F.transform(acc["states"], lambda s: F.struct(s["at"].alias("at"), _after(e, s["end"]).alias("end")))
         return F.struct(
-            F.when(e["resolved"], e["end"]).otherwise(_fold(e["vals"], acc["seeded"])).alias("seeded"),
+            _after(e, acc["seeded"]).alias("seeded"),
             known.alias("known"),
-            F.when(e["resolved"], e["end"])
-            .when(acc["known"], _fold(e["vals"], acc["const"]))
-            .alias("const"),
-            F.when(known, _empty_f32()).otherwise(F.concat(acc["vals"], e["vals"])).alias("vals"),
+            F.when(e["resolved"], e["end"]).when(acc["known"], _after(e, acc["const"])).alias("const"),
+            F.when(known, _empty_f32()).when(tabled, acc["vals"]).otherwise(F.concat(acc["vals"], e["vals"])).alias("vals"),
+            F.when(known, F.lit(None)).when(tabled, onward).otherwise(e["states"]).alias("states"),
             (acc["n"] + e["n"]).alias("n"),
         )
 
-    acc = F.aggregate(F.slice(elements, 2, F.size(elements)), start, merge)
-    low, high = _fold(acc["vals"], _f32(_LOWEST)), _fold(acc["vals"], _f32(_HIGHEST))
-    resolved = acc["known"] | (low == high)
-    end = F.when(acc["known"], acc["const"]).when(low == high, low)
-    return F.struct(
-        first["first_seq"].alias("first_seq"),
-        acc["n"].alias("n"),
+    df = with_computed(gathered, acc=F.aggregate(F.slice(elements, 2, F.size(elements)), start, merge))
+    ends = F.transform("acc.states", lambda s: s["end"])
+    vals = F.col("acc.vals")
+    df = with_computed(
+        df,
+        low=F.when(F.col("acc.states").isNull(), _fold(vals, _f32(_LOWEST))).otherwise(F.array_min(ends)),
+        high=F.when(F.col("acc.states").isNull(), _fold(vals, _f32(_HIGHEST))).otherwise(F.array_max(ends)),
+    )
+    resolved = F.col("acc.known") | (F.col("low") == F.col("high"))
+    merged = df.select(
+        *keep,
+        F.get(F.col("items"), 0)["k"].alias("first_seq"),
+        F.col("acc.n").alias("n"),
         resolved.alias("resolved"),
-        end.alias("end"),
-        acc["seeded"].alias("seeded"),
-        F.when(resolved, _empty_f32()).otherwise(acc["vals"]).alias("vals"),
+        F.when(F.col("acc.known"), F.col("acc.const")).when(resolved, F.col("low")).alias("end"),
+        F.col("acc.seeded").alias("seeded"),
+        F.when(resolved, _empty_f32()).otherwise(vals).alias("vals"),
+        F.when(~resolved, F.col("acc.states")).alias("states"),
         F.array_min(F.transform(elements, lambda e: e["low_of"])).alias("low_of"),
     )
+    return _narrowed(merged).select(*keep, F.struct(*_ELEMENT).alias("e"))
 
 
 def _merge_level(df: DataFrame, keys: Sequence[str], chunk: Column | None) -> DataFrame:
@@ -154,9 +229,7 @@ def _merge_level(df: DataFrame, keys: Sequence[str], chunk: Column | None) -> Da
             F.collect_list(F.struct(F.col("e.first_seq").alias("k"), F.col("e").alias("e"))),
         ).alias("items")
     )
-    elements = F.transform("items", lambda i: i["e"])
-    out = [*keys, "chunk"] if chunk is not None else list(keys)
-    return gathered.select(*out, _merge_elements(elements).alias("e"))
+    return _merged(gathered, [*keys, "chunk"] if chunk is not None else list(keys))
 
 
 def pairwise_mean(
@@ -174,9 +247,7 @@ def pairwise_mean(
     The first value seeds the fold, so a lone 45 stays 45 and 23, 22, 50, 60 give 48.125.
     Returns ``keys``, ``pairwise_mean`` (float) and ``n``, plus ``min_<min_of>`` (the
     group's minimum of that column, e.g. its first event time) when ``min_of`` is given.
-    ``seq`` must be unique within a group. Values that have not converged are carried
-    upward; with ordinary counts a few hundred consecutive values suffice, so carried
-    lists stay short. Size ``chunk_span`` and ``levels`` with :func:`chunking`.
+    ``seq`` must be unique within a group. Size ``chunk_span`` and ``levels`` with :func:`chunking`.
     """
     level = _leaf_chunks(df, keys, seq, value, chunk_span, min_of)
     for _ in range(levels):

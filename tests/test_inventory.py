@@ -220,3 +220,26 @@ def test_order_dependent_results_ignore_storage_order(spark, name):
         return sorted(map(tuple, out.collect()))
 
     assert run(lines) == run(shuffled)
+
+
+def test_pairwise_mean_is_exact_and_bounded_where_runs_never_meet(spark):
+    random = np.random.default_rng(3)
+    series = {
+        "alternating": [100, 101] * 900,
+        "zeros": [0] * 700 + [5, 0, 0] * 300,
+        "cancelling": [2**62, -(2**61), 3, -(2**62), 2**61, 1] * 250,
+        "random": random.integers(-(2**63), 2**63 - 1, 1500).tolist(),
+        "small": random.integers(-3, 4, 1500).tolist(),
+        "short": [7, -7, 7],
+    }
+    rows = [(name, i, v) for name, values in series.items() for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "item_id string, line_seq long, qty long")
+    for span in (5, 64, 500):
+        got = {r.item_id: r for r in ordered.pairwise_mean(df, ["item_id"], chunk_span=span, fan_in=8, levels=2).collect()}
+        for name, values in series.items():
+            state = np.float32(values[0])
+            for v in values[1:]:
+                state = np.float32(state + np.float32(v)) / np.float32(2)
+            assert (got[name].pairwise_mean, got[name].n) == (float(state), len(values)), (name, span)
+    chunks = ordered._leaf_chunks(df, ["item_id"], "line_seq", "qty", 2000, None)
+    assert chunks.agg(F.max(F.size("e.vals"))).first()[0] < 400
