@@ -78,17 +78,8 @@ def parse_event_time(text: str | Column) -> Column:
     second 0-59, valid day of month). Independent of the session time zone.
     """
     t = _col(text)
-    # After the pattern check the layout is fixed once a one-digit hour is padded.
-    s = F.when(F.substr(t, F.lit(13), F.lit(1)) == ":", F.concat(F.substr(t, F.lit(1), F.lit(11)), F.lit("0"), F.substr(t, F.lit(12)))).otherwise(t)
-
-    def num(pos: int, length: int) -> Column:
-        return F.substr(s, F.lit(pos), F.lit(length)).try_cast("int")
-
-    second = num(18, 2)
-    millis = F.coalesce(F.rpad(F.substr(s, F.lit(21), F.lit(3)), 3, "0").try_cast("int"), F.lit(0))
-    whole = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), second, F.lit("UTC"))
-    ts = F.timestamp_millis(F.unix_millis(whole) + millis)
-    return F.when(t.rlike(patterns.TIMESTAMP) & (second < 60), ts)
+    utc = F.concat(F.translate(t, ",", "."), F.lit("Z")).try_cast("timestamp")
+    return F.when(t.rlike(patterns.TIMESTAMP), F.timestamp_millis(F.unix_millis(utc)))
 
 
 def words(line: str | Column, pattern: str = patterns.WORD) -> Column:

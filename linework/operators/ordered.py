@@ -16,7 +16,8 @@ one before.
 
 **Associative functions** (:func:`combine_per_key`) merge chunk results directly, which is
 exact for any associative ``f`` even when it is not commutative, because chunks are merged
-in ``line_seq`` order.
+in ``line_seq`` order. Any other function needs every earlier value first: each group's rows
+then pass in order through one task, which holds one value at a time.
 
 **The pairwise mean** (:func:`pairwise_mean`), ``r <- fl32(r + v) / 2``, is not associative,
 but each step is monotone non-decreasing in ``r`` and halves any gap between two states. A
@@ -31,10 +32,13 @@ is carried upward is bounded. The result equals the sequential 32-bit fold bit f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linework.operators.records import with_computed
 
@@ -264,9 +268,42 @@ def keep_second(acc: Column, x: Column) -> Column:
     return x
 
 
+def _folded_in_turn(df: DataFrame, f: Callable[[Any, Any], Any], keys: Sequence[str], seq: str, value: str) -> DataFrame:
+    """Fold each group's values in ``seq`` order, holding one value, whatever the group's size."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = group = None
+        state, n = None, 0
+        for batch in batches:
+            *key_fields, value_field = batch.schema
+            schema = pa.schema([*key_fields, pa.field("value", value_field.type), pa.field("n", pa.int64())])
+            done = []
+            *key_columns, values = (column.to_pylist() for column in batch.columns)
+            for key, v in zip(zip(*key_columns), values):
+                if key == group:
+                    state, n = f(state, v), n + 1
+                    continue
+                if n:
+                    done.append((*group, state, n))
+                group, state, n = key, v, 1
+            if done:
+                yield _record_batch(done, schema)
+        if n:
+            yield _record_batch([(*group, state, n)], schema)
+
+    types = [df.select(*keys).schema[k] for k in keys]
+    out = StructType([*types, StructField("value", df.schema[value].dataType), StructField("n", LongType())])
+    in_order = df.repartition(*keys).sortWithinPartitions(*keys, seq)
+    return in_order.select(*keys, value).mapInArrow(fold, out)
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+
 def combine_per_key(
     df: DataFrame,
-    f: Callable[[Column, Column], Column] = keep_second,
+    f: Callable[[Any, Any], Any] = keep_second,
     keys: Sequence[str] = ("item_id",),
     seq: str = "line_seq",
     value: str = "qty",
@@ -275,28 +312,23 @@ def combine_per_key(
     fan_in: int = FAN_IN,
     levels: int = LEVELS,
 ) -> DataFrame:
-    """Reduce each group's values with a binary Column function ``f`` in ``seq`` order.
+    """Reduce each group's values with a binary function ``f`` in ``seq`` order.
 
     Returns ``keys``, ``value`` (the fold, same type as the input value) and ``n``. With the
     default ``f`` the result is the last value to arrive; with ``+`` it is the sum.
 
-    ``associative=True`` (right for ``keep_second``, ``+``, ``least``,
-    ``greatest``) merges ordered chunk results level by level, so no task holds more than a
-    bounded list. By default nothing is assumed of ``f``: the group's values are gathered and
-    folded in one place, which needs each group to fit in a task's memory.
+    With ``associative=True`` (right for ``keep_second``, ``+``, ``least``, ``greatest``) ``f``
+    takes and returns columns, and ordered chunk results are merged level by level. By default
+    nothing is assumed of ``f``: it takes and returns plain Python values, and each group's
+    values are folded one after another.
     """
+    if not associative:
+        return _folded_in_turn(df, f, keys, seq, value)
     vtype = df.schema[value].dataType
 
     def step(acc: Column, x: Column) -> Column:
         return f(acc, x).cast(vtype)
 
-    pairs = F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))
-    if not associative:
-        out = df.groupBy(*keys).agg(F.array_sort(F.collect_list(pairs)).alias("rows"))
-        vals = F.transform("rows", lambda r: r["v"])
-        folded = F.aggregate(F.slice(vals, 2, F.size(vals)), F.get(vals, 0), step)
-        return out.select(*keys, folded.alias("value"), F.size("rows").cast("long").alias("n"))
-
     def fold_elements(items: Column) -> Column:
         first = F.get(items, 0)
         rest = F.slice(items, 2, F.size(items))

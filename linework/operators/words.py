@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions import columns as C
+from linework.operators.records import with_computed
 from linework.session import checkpoint_root
 
 SMALL_WORD_LENGTH = 9
@@ -71,14 +72,17 @@ def hourly_word_counts(
     )
 
 
-def line_metric_columns(line: str | Column = "line", small: int = SMALL_WORD_LENGTH) -> list[Column]:
+def line_metric_columns(
+    line: str | Column = "line", small: int = SMALL_WORD_LENGTH, words: str | None = None
+) -> list[Column]:
     """Aggregate expressions: lines, byte lengths, blank lines, words and small words.
 
     ``line`` should already be stripped of a trailing carriage return. Byte lengths are of
     the UTF-8 encoding. A word is small when it has fewer than ``small`` characters.
+    ``words`` names a column that holds the line's words already.
     """
     line_col = F.col(line) if isinstance(line, str) else line
-    words = C.words(line_col)
+    words = F.col(words) if words else C.words(line_col)
     size = C.byte_length(line_col)
     return [
         F.count(F.lit(1)).alias("lines"),
@@ -95,8 +99,8 @@ def line_metrics(
     df: DataFrame, line: str = "line", small: int = SMALL_WORD_LENGTH, by: Sequence[str] = ()
 ) -> DataFrame:
     """Line statistics over all rows (one row), or per ``by`` columns."""
-    prepared = df.select(*by, C.strip_cr(line).alias("line"))
-    return prepared.groupBy(*by).agg(*line_metric_columns("line", small))
+    prepared = with_computed(df.select(*by, C.strip_cr(line).alias("line")), found_words=C.words("line"))
+    return prepared.groupBy(*by).agg(*line_metric_columns("line", small, "found_words"))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -125,9 +129,8 @@ def hourly_words(msgs: DataFrame, size: str = HOUR) -> DataFrame:
 
 def message_hourly_line_metrics(df: DataFrame, size: str = HOUR, small: int = 6) -> DataFrame:
     """Per hour of event time: messages, deleted, blank, body bytes, words, small words."""
-    msgs = distinct_messages(df)
-    body = F.col("body")
-    words = F.coalesce(C.words(body), F.array().cast("array<string>"))
+    body, words = F.col("body"), F.col("found_words")
+    msgs = with_computed(distinct_messages(df), found_words=F.coalesce(C.words(body), F.array().cast("array<string>")))
     size_b = C.byte_length(body)
     return (
         msgs.groupBy(F.window("event_time", size).alias("w"))

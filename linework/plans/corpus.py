@@ -106,7 +106,7 @@ def _split_counts_and_metrics(spark: SparkSession, combined: DataFrame, out: str
 
 
 def word_count_report_job(
-    spark: SparkSession, lines: DataFrame, out: str, small: int = SMALL
+    spark: SparkSession, lines: DataFrame, out: str, small: int = SMALL, single_file: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Word counts written as ``word: count`` text, with one row of line statistics.
 
@@ -117,7 +117,7 @@ def word_count_report_job(
     combined = W.word_counts_with_metrics(lines, small=small)
     counts, metrics = _split_counts_and_metrics(spark, combined, out, ["word", "n"])
     counts = counts.withColumn("report", reports.word_count_text())
-    write_text_lines(counts, f"{out}/report", "report")
+    write_text_lines(counts, f"{out}/report", "report", single_file)
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return counts, spark.read.parquet(f"{out}/metrics")
 
@@ -136,6 +136,7 @@ def hourly_word_count_report_job(
     span_ms: int = W.JITTER_SPAN_MS,
     size: str = W.HOUR,
     small: int = 6,
+    single_file: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Hourly word counts of stand-in time as report lines, plus line statistics (N = 6)."""
     timed = W.jitter_event_time(lines, base_ms=base_ms, span_ms=span_ms)
@@ -143,7 +144,7 @@ def hourly_word_count_report_job(
     cols = ["window_start", "window_end", "word", "n", "first_event_time"]
     counts, metrics = _split_counts_and_metrics(spark, combined, out, cols)
     counts = counts.withColumn("report", reports.windowed_word_count_text())
-    write_text_lines(counts, f"{out}/report", "report")
+    write_text_lines(counts, f"{out}/report", "report", single_file)
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return counts, spark.read.parquet(f"{out}/metrics")
 

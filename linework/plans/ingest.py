@@ -229,6 +229,8 @@ def upsert_current_stock(
     batch = file_ids if isinstance(file_ids, DataFrame) else spark.createDataFrame([(int(i),) for i in file_ids], "file_id bigint")
     batch = batch.join(read_committed(spark, f"{state}/log", "run", RUN_LOG).select("file_id"), "file_id", "left_anti")
     batch = sized_broadcast(batch.distinct())
+    first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
+    typed = typed.where(F.col("file_id").between(first, last))  # a range that the scan can skip row groups by
     incoming = typed.join(batch, "file_id", "left_semi").select(
         "item_id", "qty", "event_time", F.col("line_seq").alias("last_seq"), "file_id"
     )

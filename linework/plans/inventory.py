@@ -124,7 +124,8 @@ def latest_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
 def combine_per_key(spark: SparkSession, folder: str, f=None, associative: bool = False) -> DataFrame:
     """Each item's counts reduced with ``f`` in arrival order: ``item_id, value, n``.
 
-    Without ``f`` the later value replaces the earlier one.
+    Without ``f`` the later value replaces the earlier one. An associative ``f`` takes columns,
+    any other takes plain integers.
     """
     if f is None:
         f, associative = ordered.keep_second, True
@@ -162,9 +163,9 @@ def _report_job(
     return result
 
 
-def copy_lines_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+def copy_lines_job(spark: SparkSession, lines: DataFrame, out: str, single_file: bool = False) -> DataFrame:
     """Write every line unchanged (trailing CR removed) as text; return the lines read back."""
-    write_text_lines(lines.select(strip_cr("line").alias("line")), out)
+    write_text_lines(lines.select(strip_cr("line").alias("line")), out, single_file=single_file)
     return read_written_lines(spark, out)
 
 
@@ -173,9 +174,9 @@ def copy_report_files(spark: SparkSession, folder: str) -> DataFrame:
     return copy_lines_job(spark, _lines(spark, folder), new_work_dir(spark, "copy_report_files"))
 
 
-def strip_report_headers_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+def strip_report_headers_job(spark: SparkSession, lines: DataFrame, out: str, single_file: bool = False) -> DataFrame:
     """Write only the data lines as text; return them read back."""
-    write_text_lines(records.filter_id_lines(lines), out)
+    write_text_lines(records.filter_id_lines(lines), out, single_file=single_file)
     return read_written_lines(spark, out)
 
 
@@ -191,24 +192,24 @@ def text_sink(spark: SparkSession, folder: str, single_file: bool = False) -> Da
     return read_written_lines(spark, out)
 
 
-def keyed_record_report_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+def keyed_record_report_job(spark: SparkSession, lines: DataFrame, out: str, single_file: bool = False) -> DataFrame:
     """``ID: field|...`` per keyed record: ``line_seq, item_id, report``."""
     df = records.keyed_records(lines).select(
         "line_seq", "item_id", reports.record_text().alias("report")
     )
-    return _report_job(spark, df, out)
+    return _report_job(spark, df, out, single_file=single_file)
 
 
 def keyed_record_report(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_record_report_job(spark, _lines(spark, folder), new_work_dir(spark, "keyed_record_report"))
 
 
-def latest_inventory_report_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+def latest_inventory_report_job(spark: SparkSession, lines: DataFrame, out: str, single_file: bool = False) -> DataFrame:
     """Latest count by arrival per item as ``ID,count``: ``item_id, qty, report``."""
     df = A.latest_by_arrival(records.counted_records(lines)).select(
         "item_id", "qty", reports.count_text().alias("report")
     )
-    return _report_job(spark, df, out)
+    return _report_job(spark, df, out, single_file=single_file)
 
 
 def latest_inventory_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,12 +230,12 @@ def latest_inventory_report_by_event_time(spark: SparkSession, folder: str) -> D
     )
 
 
-def event_time_report_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+def event_time_report_job(spark: SparkSession, lines: DataFrame, out: str, single_file: bool = False) -> DataFrame:
     """Keyed record followed by its UTC event time: ``line_seq, item_id, event_time, report``."""
     df = records.timed_records(lines).select(
         "line_seq", "item_id", "event_time", reports.timed_record_text().alias("report")
     )
-    return _report_job(spark, df, out)
+    return _report_job(spark, df, out, single_file=single_file)
 
 
 def event_time_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +251,7 @@ def monthly_mean_report_job(
     """
     df = records.timed_counts(lines, size)
     agg = df.groupBy(*A.WINDOW_KEYS).agg(
-        F.avg(F.col("qty").cast("double")).alias("mean_qty"),
+        A.exact_mean("qty").alias("mean_qty"),
         F.min("event_time").alias("first_event_time"),
     )
     result = agg.withColumn("report", reports.mean_text("item_id", "mean_qty", "first_event_time"))
@@ -262,7 +263,7 @@ def monthly_mean_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pairwise_mean_report_job(
-    spark: SparkSession, lines: DataFrame, out: str, size: str = MONTH
+    spark: SparkSession, lines: DataFrame, out: str, size: str = MONTH, single_file: bool = False
 ) -> DataFrame:
     """Pairwise running mean per item and window as ``ID: mean (time)`` lines."""
     span, levels = ordered.chunking(lines.select("line_seq"))
@@ -272,7 +273,7 @@ def pairwise_mean_report_job(
         *keys, "pairwise_mean", F.col("min_event_time").alias("first_event_time")
     )
     result = folded.withColumn("report", reports.mean_text("item_id", "pairwise_mean", "first_event_time"))
-    return _report_job(spark, result, out)
+    return _report_job(spark, result, out, single_file=single_file)
 
 
 def pairwise_mean_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import AtomicType, BinaryType, LongType, StringType, StructField, StructType
 
-# Default row limit under which a lookup side is broadcast instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Default size of its values up to which a lookup side is broadcast instead of shuffled.
+BROADCAST_MAX_BYTES = 64 << 20
+# Counted for each number or time, and for the header of each text.
+_FIXED_BYTES = 16
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,11 +58,15 @@ def read_committed(spark: SparkSession, root: str, key: str, schema: StructType)
     return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{key}={n}" for n in numbers])
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a count proves it holds at most ``max_rows`` rows, else ``df``.
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its measured values take at most ``max_bytes``, else ``df``.
 
-    The count runs one cheap job over the lookup side only. Above the limit the caller's
+    Measuring runs one cheap job over the lookup side only. Above the limit the caller's
     join stays a shuffle join, which adaptive execution may still turn into a broadcast.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    row = F.lit(_FIXED_BYTES * len(df.columns)).cast("bigint")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
+            row = row + F.coalesce(F.octet_length(df[field.name].cast("string")), F.lit(0))
+    size = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

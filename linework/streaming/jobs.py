@@ -253,14 +253,14 @@ def stream_stock_ingest(
 ) -> DataFrame:
     """Validate streamed report lines into typed rows and a quarantine, per micro-batch.
 
-    ``report_files`` is read as a static table from ``files_folder`` (default ``folder``).
+    Each batch reads ``report_files`` anew from ``files_folder`` (default ``folder``), so that it
+    knows the files that arrived since the stream began.
     Each batch writes both outputs as ``<out>/batch_id=<id>/kind=typed|quarantine``.
     """
     out, checkpoint = _paths(spark, "stream_stock_ingest", out, checkpoint)
-    # Counted once here; each micro-batch then joins against a broadcast when it is small.
-    files = sized_broadcast(tables.report_files(spark, files_folder or folder).select("file_id", "received_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        files = sized_broadcast(tables.report_files(spark, files_folder or folder).select("file_id", "received_at"))
         ingest_dataset(batch, files).write.mode("overwrite").partitionBy("kind").parquet(
             f"{out}/batch_id={batch_id}"
         )

@@ -6,8 +6,6 @@ replay replaces the partial output of the failed attempt instead of adding to it
 
 * :func:`append_sink`   each batch's rows go to ``<out>/batch_id=<id>``.
 * :func:`snapshot_sink` each batch's full result (complete mode) goes to ``<out>/v=<id>``.
-* :func:`upsert_sink`   each batch's changed keys (update mode) are merged into the previous
-  snapshot and written as ``<out>/v=<id>``.
 * :func:`changelog_sink` each batch's changed keys (update mode) are appended as
   ``<out>/batch_id=<id>``; a batch costs only its changes.
 

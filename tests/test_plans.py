@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from linework.operators import aggregates as A
 from linework.operators import records
@@ -48,9 +49,9 @@ def test_broadcast_only_below_the_proven_bound(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         big = spark.range(5000).withColumnRenamed("id", "k")
-        small = spark.range(50).withColumnRenamed("id", "k")
-        joined_small = big.join(sized_broadcast(small, max_rows=100), "k")
-        joined_large = big.join(sized_broadcast(small, max_rows=10), "k")
+        small = spark.range(50).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 1000).alias("text"))
+        joined_small = big.join(sized_broadcast(small, max_bytes=60_000), "k")
+        joined_large = big.join(sized_broadcast(small, max_bytes=50_000), "k")
         assert joined_small.count() == joined_large.count() == 50
         assert "BroadcastHashJoin" in _plan(joined_small)
         assert "BroadcastHashJoin" not in _plan(joined_large)

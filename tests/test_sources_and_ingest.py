@@ -175,6 +175,26 @@ def test_cli_mean_report_from_report_files(spark, tmp_path):
     assert latest == {"ABC123456,22", "DEF654321,45"}  # b.csv follows a.csv; e arrives last
 
 
+def test_cli_hourly_words_honour_window_base_time_and_single_file(spark, tmp_path):
+    from linework.plans import cli
+
+    _write(f"{tmp_path}/in/a.txt", [f"line {word}" for word in ("one", "two", "three") for _ in range(20)])
+    cli.main(["hourly-word-count-report", "--input", f"{tmp_path}/in/*.txt", "--output", f"{tmp_path}/out", "--single-file",
+              "--window", "15 minutes", "--base-time", "2021-05-06T10:30:00", "--span-minutes", "30"])
+    lines = [r.line for r in read_written_lines(spark, f"{tmp_path}/out/report").collect()]
+    half_past = 1_620_297_000_000
+    assert {int(line[line.index("[") + 1 : line.index("[") + 14]) for line in lines} == {half_past, half_past + 900_000}
+    assert sum(int(line.rsplit(": ", 1)[1]) for line in lines) == 120
+    assert len(list((tmp_path / "out/report").glob("part-*"))) == 1
+
+
+def test_upsert_reads_only_the_range_of_its_files(spark, tmp_path):
+    typed = spark.range(100).selectExpr("concat('I', id % 7) item_id", "id qty", "timestamp_millis(id) event_time", "id line_seq", "id file_id")
+    for batch in ([3, 5], [], [99]):
+        ingest.upsert_current_stock(spark, typed, None, str(tmp_path), batch)
+    assert {(r.item_id, r.qty) for r in ingest.read_current_stock(spark, str(tmp_path)).collect()} == {("I3", 3), ("I5", 5), ("I1", 99)}
+
+
 def test_text_scan_any_depth_by_name_pattern(spark, tmp_path):
     _write(f"{tmp_path}/a/b/c/deep.csv", ["1", "2"])
     _write(f"{tmp_path}/top.csv", ["3"])
