@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linework.llm import exact_dedup, mixing, packing, simhash, toxicity
-from linework.llm.tables import saved, table
+from linework.llm.tables import free_name, saved, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity network accepts; it learns from the labelled ones."""
     classifier = toxicity.train(docs, table(spark, sf_dir, "labels"))
-    return toxicity.with_toxicity(docs, classifier, score_col="toxicity").where("toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.with_toxicity(docs, classifier, score_col=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

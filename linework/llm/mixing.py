@@ -7,7 +7,7 @@ from heapq import heappop, heappush
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import saved, table
+from linework.llm.tables import free_name, saved, table
 
 BLOCK_BYTES = 1 << 20
 # Slots after which the schedule of a set of sources repeats.
@@ -77,15 +77,16 @@ def phases(blocks: list[int], weights: list[float], period: int = PERIOD) -> lis
     return out
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with ``mix_slot`` and ``mix_offset``, whose order mixes the sources.
+def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_bytes: int = BLOCK_BYTES, slot_col: str = "mix_slot", offset_col: str = "mix_offset") -> DataFrame:
+    """``docs`` with ``slot_col`` and ``offset_col``, whose order mixes the sources.
 
     Each source is shuffled by a hash of the id and cut into blocks of ``block_bytes``; a block
     gets one slot, and up to any slot a source is less than one block from its weight's share.
     When a source runs out, the others go on by their weights, so every row is placed. A document
     belongs to the block in which it starts. Sources without a given positive weight, and the
     small ones beyond ``MAX_SOURCES``, share the smallest given weight; without any, weights
-    follow from the sources' sizes. Null is a source of its own; null text has no size.
+    follow from the sources' sizes. Null is a source of its own; null text has no size. Columns of
+    ``docs`` named like the two new ones are replaced.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length(docs[text_col]), F.lit(0)).cast("long")
@@ -95,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     known = [r["source"] for r in top]
     totals = per_source.agg(F.sum("size"), F.max("rows"), F.sum("rows")).first()
     if not top:
-        return docs.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_offset": F.lit(0).cast("long")})
+        return docs.drop(slot_col, offset_col).withColumns({slot_col: F.lit(0).cast("long"), offset_col: F.lit(0).cast("long")})
     amounts = [r["size"] for r in top] + [totals[0] - sum(r["size"] for r in top)]
     least = min([w for w in (weights or {}).values() if w > 0], default=1.0)
     given = [max(n, 1) ** TEMPER if weights is None else weights.get(s) or least for s, n in zip([*known, None], amounts)]
@@ -123,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     starts = numbered(sizes).groupBy("number", "shard").agg(F.sum("size").alias("held"))
     starts = starts.select("number", "shard", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"))
     rows = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[source_col].alias("source"), docs[id_col].alias("id"),
+        F.struct(*[docs[c] for c in docs.drop(slot_col, offset_col).columns]).alias("row"), docs[source_col].alias("source"), docs[id_col].alias("id"),
         F.xxhash64(docs[id_col]).alias("order"), size.alias("size"),
     )
     inside = Window.partitionBy("number", "shard").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
@@ -134,13 +135,14 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     placed = placed.join(F.broadcast(spans), "number").where("block >= first and block < past")
     placed = placed.withColumn("turn", ((F.col("block") - F.col("first")) % F.col("share")).cast("int")).join(F.broadcast(turns), ["number", "phase", "turn"])
     slot = F.col("start") + F.floor((F.col("block") - F.col("first")) / F.col("share")) * PERIOD + F.col("slot")
-    return placed.select("row.*", slot.cast("long").alias("mix_slot"), (F.col("at") - F.col("block") * block_bytes).alias("mix_offset"))
+    return placed.select("row.*", slot.cast("long").alias(slot_col), (F.col("at") - F.col("block") * block_bytes).alias(offset_col))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
     """All rows of ``docs``, with its columns, sorted so that reading them in order mixes the sources."""
-    mixed = mix_sources(docs, weights)
-    order = ["mix_slot", "mix_offset", "doc_id"]
+    slot, offset = free_name(docs, "mix_slot"), free_name(docs, "mix_offset")
+    mixed = mix_sources(docs, weights, slot_col=slot, offset_col=offset)
+    order = [slot, offset, "doc_id"]
     return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
