@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}"
+# Characters of other words that count as a candidate's neighbours, so that long lines without spaces are not copied to each.
+NEIGHBOUR_CHARS = 200
 DICTIONARY_WORDS = 2000
 # Labelled findings that a forest is trained on, chosen by a hash.
 TRAINING_ROWS = 50_000
@@ -24,22 +26,27 @@ TEST_PATHS = r"(?i)(^|[/._\-])(tests?|specs?|fixtures?|mocks?|examples?|samples?
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate: id, ``path``, ``word_no``, ``value`` and its neighbours.
 
-    A candidate is the first run of at least 16 characters of a key's alphabet, one digit among them,
-    in a word of the text. ``before`` has the three words before it and what stands before it in its
-    own word, ``after`` the word after it. Null texts have none; null paths count as empty.
+    A candidate is a run of at least 16 characters of a key's alphabet, one digit among them; a word
+    of the text can hold several. ``before`` has the three words before its word and what stands before
+    it in its own word, back to the start of the run before; ``after`` has the word after its word.
+    Null texts have none; null paths count as empty.
     """
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[path_col].cast("string"), F.lit("")).alias("path"), F.split(docs[text_col], r"\s+").alias("words"))
-    hit = lambda w: (F.length(w) >= 16) & w.rlike(rf"(?=[^0-9]*[0-9]){CANDIDATE}")
-    found = F.filter(F.transform("words", lambda w, i: F.when(hit(w), i)), lambda i: i.isNotNull())
-    rows = rows.withColumn("found", found).where(F.size("found") > 0).select("id", "path", "words", F.explode("found").alias("word_no"))
-    word = F.element_at("words", F.col("word_no") + 1)
-    value = F.regexp_extract(word, CANDIDATE, 0)
-    lead = F.slice("words", F.greatest(F.col("word_no") - 2, F.lit(1)), F.least(F.col("word_no"), F.lit(3)))
-    after = F.coalesce(F.try_element_at("words", F.col("word_no") + 2), F.lit(""))
-    return rows.select(
-        "id", "path", "word_no", value.alias("value"),
-        F.concat_ws(" ", lead, F.call_function("substring_index", word, value, F.lit(1))).alias("before"), after.alias("after"),
-    ).where(F.col("value").rlike("[0-9]"))
+    hit = lambda w: (F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(CANDIDATE)
+    lead = lambda i: F.concat_ws(" ", F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))))
+    after = lambda i: F.coalesce(F.try_element_at("words", i + 2), F.lit(""))
+    near = lambda w, i: F.struct(
+        i.alias("word_no"), w.alias("word"),
+        F.right(lead(i), F.lit(NEIGHBOUR_CHARS)).alias("lead"), F.left(after(i), F.lit(NEIGHBOUR_CHARS)).alias("after"),
+    )
+    found = F.filter(F.transform("words", lambda w, i: F.when(hit(w), near(w, i))), lambda n: n.isNotNull())
+    rows = rows.select("id", "path", F.explode(found).alias("found")).select("id", "path", "found.*")
+    rows = rows.withColumns({"run": F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)), "gap": F.split("word", CANDIDATE, -1)})
+    rows = rows.withColumn("last", F.concat(F.array(F.lit("")), "run"))
+    runs = F.filter(F.arrays_zip("run", "gap", "last"), lambda r: r["run"].rlike("[0-9]"))
+    rows = rows.select("id", "path", "word_no", "lead", "after", F.explode(runs).alias("own"))
+    lead = F.when(F.col("word_no") > 0, F.col("lead"))
+    return rows.select("id", "path", "word_no", F.col("own.run").alias("value"), F.concat_ws(" ", lead, F.concat("own.last", "own.gap")).alias("before"), "after")
 
 
 def dictionary(docs: DataFrame, text_col: str = "text", size: int = DICTIONARY_WORDS) -> list[str]:

@@ -76,3 +76,16 @@ def test_secret_scan_learns_from_neighbours(spark):
     assert len(scored) == 100 and all(r["is_secret"] == bool(r["doc_id"] % 2) for r in scored)
     empty = spark.createDataFrame([(1, None, None, None, 1, 2), (2, "", None, None, 1, 2)], DOCS)
     assert secrets.secret_findings(empty, model, []).count() == 0
+
+
+def found_in(spark, text: str) -> list[tuple[str, str]]:
+    found = secrets.candidates(spark.createDataFrame([(1, text, "en", "s", 1, 2)], DOCS))
+    return [(r["value"], r["before"]) for r in found.collect()]
+
+
+def test_every_key_of_a_word_is_a_candidate(spark):
+    first, second = "9f8e7d6c5b4a39281706", "0a1b2c3d4e5f60718293"  # made up for this test
+    text = f'see {{"aws_secret_access_key":"{first}","again":"{first}","x":["{second}"]}} end'
+    assert found_in(spark, text) == [
+        (first, 'see aws_secret_access_key":"'), (first, f'see {first}","again":"'), (second, f'see {first}","x":["'),
+    ]
