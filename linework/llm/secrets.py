@@ -10,7 +10,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}"
+# At least 16 characters of a key's alphabet; "=" only as padding at the end.
+CANDIDATE = r"[A-Za-z0-9+/_\-]{14,}+==(?![A-Za-z0-9+/_=\-])|[A-Za-z0-9+/_\-]{15,}+=(?![A-Za-z0-9+/_=\-])|[A-Za-z0-9+/_\-]{16,}"
 # Characters of other words that count as a candidate's neighbours, so that long lines without spaces are not copied to each.
 NEIGHBOUR_CHARS = 200
 DICTIONARY_WORDS = 2000

@@ -89,3 +89,10 @@ def test_every_key_of_a_word_is_a_candidate(spark):
     assert found_in(spark, text) == [
         (first, 'see aws_secret_access_key":"'), (first, f'see {first}","again":"'), (second, f'see {first}","x":["'),
     ]
+
+
+def test_names_of_unquoted_assignments_are_neighbours(spark):
+    key = "9f8e7d6c5b4a3928170655"  # made up for this test, as are the names
+    assert found_in(spark, f"API_KEY={key}") == [(key, "API_KEY=")]
+    assert found_in(spark, f"a LONG_SERVICE_API_KEY={key}== b") == [(f"{key}==", "a LONG_SERVICE_API_KEY=")]
+    assert found_in(spark, "MTIzNDU2Nzg5MA==") == [("MTIzNDU2Nzg5MA==", "")]
