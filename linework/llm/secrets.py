@@ -15,6 +15,8 @@ CANDIDATE = r"[A-Za-z0-9+/_\-]{14,}+==(?![A-Za-z0-9+/_=\-])|[A-Za-z0-9+/_\-]{15,
 # Characters of other words that count as a candidate's neighbours, so that long lines without spaces are not copied to each.
 NEIGHBOUR_CHARS = 200
 DICTIONARY_WORDS = 2000
+# The words of joined names such as getUserName or HTTPServer.
+NAME_PARTS = r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+"
 # Labelled findings that a forest is trained on, chosen by a hash.
 TRAINING_ROWS = 50_000
 
@@ -61,8 +63,8 @@ def with_features(found: DataFrame, known: list[str]) -> DataFrame:
     value = F.col("value")
     count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
     length = F.length(value).cast("double")
-    runs = F.regexp_extract_all(F.lower(value), F.lit("([a-z]{4,})"), F.lit(1))
-    covered = F.aggregate(F.filter(runs, lambda r: F.array_contains(F.lit(known or [""]), r)), F.lit(0), lambda n, r: n + F.length(r))
+    parts = F.transform(F.regexp_extract_all(value, F.lit(NAME_PARTS), F.lit(0)), F.lower)
+    covered = F.aggregate(F.filter(parts, lambda r: F.array_contains(F.lit(known or [""]), r)), F.lit(0), lambda n, r: n + F.length(r))
     flag = lambda text, pattern: text.rlike(pattern).cast("double")
     inputs: dict[str, Column] = {
         "length": length,

@@ -96,3 +96,9 @@ def test_names_of_unquoted_assignments_are_neighbours(spark):
     assert found_in(spark, f"API_KEY={key}") == [(key, "API_KEY=")]
     assert found_in(spark, f"a LONG_SERVICE_API_KEY={key}== b") == [(f"{key}==", "a LONG_SERVICE_API_KEY=")]
     assert found_in(spark, "MTIzNDU2Nzg5MA==") == [("MTIzNDU2Nzg5MA==", "")]
+
+
+def test_words_in_joined_names_are_known(spark):
+    found = spark.createDataFrame([("getUserNameFromDatabase1", "", "", ""), ("HTTPServer_name00000", "", "", "")], "value string, before string, after string, path string")
+    rows = secrets.with_features(found, ["user", "name", "from", "database", "server", "http"]).select("features_of.dictionary").collect()
+    assert [r[0] for r in rows] == [20 / 24, 14 / 20]
