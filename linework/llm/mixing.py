@@ -1,80 +1,52 @@
-"""Mixing sources to target weights by Pfair scheduling of blocks."""
+"""Mixing sources to target weights by fair scheduling of blocks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.tables import free_name, saved, table
 
 BLOCK_BYTES = 1 << 20
-# Slots after which the schedule of a set of sources repeats.
-PERIOD = 1000
-# Sources with a weight of their own; smaller ones beyond this number share one weight.
-MAX_SOURCES = 200
 # Without given weights, a source's weight is its size to this power.
 TEMPER = 0.7
 # Rows of a source that one task orders.
 SHARD_ROWS = 10_000
 
 
-def schedule(shares: list[int]) -> list[list[int]]:
-    """The slots of each source in one period of ``sum(shares)`` slots.
+def schedule(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each slot the source whose next block it takes; source k has ``blocks[k]`` blocks.
 
-    Block j of a source with share s of the period p is released at slot floor(j p / s) and due
-    by slot ceil((j + 1) p / s). The released block with the earliest deadline goes first, which
-    keeps every source within one block of its share at every slot.
+    In an ideal mix all sources advance at once, each as fast as its weight, until it runs out and
+    the others take its share. A block is released in the slot in which the ideal mix begins it, and
+    of the released blocks that goes first which the ideal mix ends first. This keeps every source
+    within one block of the ideal mix at every slot.
     """
-    period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    later = [(0, k) for k, s in enumerate(shares) if s]
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        while later and later[0][0] <= slot:
-            _, k = heappop(later)
-            heappush(ready, (-(-(len(slots[k]) + 1) * period // shares[k]), k))
-        _, k = heappop(ready)
-        slots[k].append(slot)
-        if len(slots[k]) < shares[k]:
-            heappush(later, (len(slots[k]) * period // shares[k], k))
-    return slots
-
-
-def shares_of(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Whole shares of ``period`` nearest to the weights, at least one for each positive weight."""
-    total = sum(weights)
-    exact = [w / total * period for w in weights]
-    shares = [max(1, int(x)) if x > 0 else 0 for x in exact]
-    order = sorted(range(len(weights)), key=lambda k: shares[k] - exact[k])
-    k = 0
-    while sum(shares) < period:
-        shares[order[k % len(order)]] += exact[order[k % len(order)]] > 0
-        k += 1
-    while sum(shares) > period:
-        shares[max(range(len(shares)), key=lambda k: shares[k])] -= 1
-    return shares
-
-
-def phases(blocks: list[int], weights: list[float], period: int = PERIOD) -> list[dict]:
-    """Stretches of the schedule between which a source runs out and the others take its share.
-
-    Each has the first slot, and per source its first and past-last block and slots in a period.
-    """
-    done, start, out = [0] * len(blocks), 0, []
-    while open_ := [k for k, n in enumerate(blocks) if done[k] < n]:
-        slots = dict(zip(open_, schedule(shares_of([weights[k] for k in open_], period))))
-        last = {k: blocks[k] - done[k] - 1 for k in open_}
-        length = min(last[k] // len(s) * period + s[last[k] % len(s)] + 1 for k, s in slots.items())
-        sources = {}
-        for k, s in slots.items():
-            n = length // period * len(s) + sum(x < length % period for x in s)
-            sources[k] = (done[k], done[k] + n, s)
-            done[k] += n
-        out.append({"start": start, "sources": sources})
-        start += length
-    return out
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    speed = np.cumsum(weights[order][::-1])[::-1]  # summed over the sources that have not run out
+    ends = np.concatenate([[0.0], ends[order]])
+    slots = np.concatenate([[0.0], np.cumsum(np.diff(ends) * speed)])
+    weight, done = weights.tolist(), [0] * len(blocks)
+    left, taken = blocks.tolist(), np.empty(int(blocks.sum()), np.int32)
+    later, ready = [(0.0, k) for k in range(len(blocks))], []
+    for first in range(0, len(taken), 1 << 20):
+        reached = np.interp(np.arange(first, min(first + (1 << 20), len(taken))) + 1, slots, ends)
+        for slot, now in enumerate(reached.tolist(), first):
+            while later and (later[0][0] < now or not ready):
+                _, k = heappop(later)
+                heappush(ready, ((done[k] + 1) / weight[k], k))
+            _, k = heappop(ready)
+            taken[slot] = k
+            done[k] += 1
+            if done[k] < left[k]:
+                heappush(later, (done[k] / weight[k], k))
+    return taken
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_bytes: int = BLOCK_BYTES, slot_col: str = "mix_slot", offset_col: str = "mix_offset") -> DataFrame:
@@ -83,59 +55,58 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     Each source is shuffled by a hash of the id and cut into blocks of ``block_bytes``; a block
     gets one slot, and up to any slot a source is less than one block from its weight's share.
     When a source runs out, the others go on by their weights, so every row is placed. A document
-    belongs to the block in which it starts. Sources without a given positive weight, and the
-    small ones beyond ``MAX_SOURCES``, share the smallest given weight; without any, weights
-    follow from the sources' sizes. Null is a source of its own; null text has no size. Columns of
-    ``docs`` named like the two new ones are replaced.
+    belongs to the block in which it starts. Sources without a given positive weight get the
+    smallest given one each; without any, weights follow from the sources' sizes. Null is a source
+    of its own; null text has no size. Columns of ``docs`` named like the two new ones are replaced.
+
+    One task makes the schedule. It holds a few numbers for each source and each block, no texts.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.octet_length(docs[text_col]), F.lit(0)).cast("long")
-    sizes = saved(docs.select(docs[source_col].alias("source"), F.xxhash64(docs[id_col]).alias("order"), size.alias("size")), "sizes")
+    source = F.coalesce(F.concat(F.lit("="), docs[source_col].cast("string")), F.lit(""))  # null is the empty string
+    shard_of = lambda shards: F.least(F.floor((F.col("order") / 2.0**64 + 0.5) * shards), F.lit(shards - 1))
+    sizes = saved(docs.select(source.alias("source"), F.xxhash64(docs[id_col]).alias("order"), size.alias("size")), "sizes")
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    top = per_source.orderBy(F.desc("size"), F.col("source").asc_nulls_first()).limit(MAX_SOURCES).collect()
-    known = [r["source"] for r in top]
-    totals = per_source.agg(F.sum("size"), F.max("rows"), F.sum("rows")).first()
-    if not top:
-        return docs.drop(slot_col, offset_col).withColumns({slot_col: F.lit(0).cast("long"), offset_col: F.lit(0).cast("long")})
-    amounts = [r["size"] for r in top] + [totals[0] - sum(r["size"] for r in top)]
+    shards = max(1, -(-(per_source.agg(F.max("rows")).first()[0] or 0) // SHARD_ROWS))
     least = min([w for w in (weights or {}).values() if w > 0], default=1.0)
-    given = [max(n, 1) ** TEMPER if weights is None else weights.get(s) or least for s, n in zip([*known, None], amounts)]
-    if weights is not None:
-        given[-1] = least
-    plan = phases([max(1, -(-n // block_bytes)) for n in amounts], given)
-
-    shards = max(1, -(-max(totals[1], totals[2] - sum(r["rows"] for r in top)) // SHARD_ROWS))
-    listed = spark.createDataFrame([(k, s, s is None) for k, s in enumerate(known)], "number int, name string, missing boolean")
-    spans = spark.createDataFrame(
-        [(k, i, p["start"], a, b, len(s)) for i, p in enumerate(plan) for k, (a, b, s) in p["sources"].items() if b > a],
-        "number int, phase int, start long, first long, past long, share int",
-    )
-    turns = spark.createDataFrame(
-        [(k, i, turn, slot) for i, p in enumerate(plan) for k, (a, b, s) in p["sources"].items() if b > a for turn, slot in enumerate(s)],
-        "number int, phase int, turn int, slot int",
-    )
 
-    def numbered(rows: DataFrame) -> DataFrame:
-        found = rows.join(F.broadcast(listed), F.col("source").cast("string").eqNullSafe(F.col("name")), "left")
-        shard = F.floor((F.col("order") / 2.0**64 + 0.5) * shards)
-        return found.withColumns({"number": F.coalesce("number", F.lit(len(known))), "shard": F.least(shard, F.lit(shards - 1))}).drop("name", "missing")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("source", pa.string()), ("size", pa.int64())])).sort_by("source")
+        names, amounts = rows["source"].combine_chunks(), rows["size"].to_numpy()
+        if weights is None:
+            given = np.maximum(amounts, 1) ** TEMPER
+        else:
+            given = [weights.get(s[1:] if s else None, 0) for s in names.to_pylist()]
+            given = np.array([w if w > 0 else least for w in given], float)
+        blocks = np.maximum(-(-amounts // block_bytes), 1)
+        slots = np.argsort(schedule(blocks, given), kind="stable")
+        owner = np.repeat(np.arange(len(blocks)), blocks)
+        block = np.arange(len(slots)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        for at in range(0, len(slots), 1 << 16):
+            part = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(owner[part])), pa.array(block[part]), pa.array(slots[part])], ["source", "block", "slot"])
+
+    placed_blocks = per_source.select("source", "size").repartition(1).mapInArrow(place, "source string, block long, slot long")
+
+    whole = Window.partitionBy("source")
+    before = whole.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.groupBy("source", shard_of(shards).alias("shard")).agg(F.sum("size").alias("held"))
+    past = F.greatest(F.ceil(F.sum("held").over(whole) / block_bytes), F.lit(1)) - 1
+    starts = starts.select("source", "shard", "held", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"), past.alias("past"))
+    block_at = lambda at: F.least(F.floor(at / block_bytes), F.col("past"))  # empty texts at the very end join the last block
+    touched = F.sequence(block_at(F.col("before")), block_at(F.col("before") + F.col("held")))
+    starts = starts.withColumn("block", F.explode(touched)).join(placed_blocks, ["source", "block"])
+    starts = starts.groupBy("source", "shard", "before", "past").agg(F.min("block").alias("first"), F.sort_array(F.collect_list("slot")).alias("slots"))
 
-    before = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = numbered(sizes).groupBy("number", "shard").agg(F.sum("size").alias("held"))
-    starts = starts.select("number", "shard", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"))
     rows = docs.select(
-        F.struct(*[docs[c] for c in docs.drop(slot_col, offset_col).columns]).alias("row"), docs[source_col].alias("source"), docs[id_col].alias("id"),
+        F.struct(*[docs[c] for c in docs.drop(slot_col, offset_col).columns]).alias("row"), source.alias("source"), docs[id_col].alias("id"),
         F.xxhash64(docs[id_col]).alias("order"), size.alias("size"),
     )
-    inside = Window.partitionBy("number", "shard").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = numbered(rows).withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, ["number", "shard"])
+    inside = Window.partitionBy("source", "shard").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("shard", shard_of(shards)).withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, ["source", "shard"])
     at = F.col("before") + F.col("inside")
-    past = F.greatest(F.lit(0), F.element_at(F.array(*[F.lit(max(1, -(-n // block_bytes))) for n in amounts]), F.col("number") + 1) - 1)
-    placed = placed.withColumns({"at": at, "block": F.least(F.floor(at / block_bytes), past)})  # empty texts at the very end join the last block
-    placed = placed.join(F.broadcast(spans), "number").where("block >= first and block < past")
-    placed = placed.withColumn("turn", ((F.col("block") - F.col("first")) % F.col("share")).cast("int")).join(F.broadcast(turns), ["number", "phase", "turn"])
-    slot = F.col("start") + F.floor((F.col("block") - F.col("first")) / F.col("share")) * PERIOD + F.col("slot")
-    return placed.select("row.*", slot.cast("long").alias(slot_col), (F.col("at") - F.col("block") * block_bytes).alias(offset_col))
+    slot = F.get("slots", (block_at(at) - F.col("first")).cast("int"))
+    # One selection right on the join, so that columns nobody reads, such as texts, are not shuffled.
+    return placed.select("row.*", slot.alias(slot_col), (at - block_at(at) * block_bytes).alias(offset_col))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:

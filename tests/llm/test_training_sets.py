@@ -17,24 +17,17 @@ from linework.session import new_work_dir
 DOCS = "doc_id long, text string, source string, size int, number int, block string"
 
 
-@pytest.mark.parametrize("shares", [[1], [3, 2, 2], [500, 300, 150, 49, 1], [1] * 7])
-def test_schedule_stays_within_a_block(shares):
-    slots = mixing.schedule(shares)
-    assert sorted(s for k in slots for s in k) == list(range(sum(shares)))
-    for share, own in zip(shares, slots):
-        done = np.cumsum(np.isin(np.arange(sum(shares)), own))
-        due = (np.arange(sum(shares)) + 1) * share / sum(shares)
-        assert np.abs(done - due).max() < 1
-
-
-def test_phases_place_every_block_once():
-    blocks = [5, 1, 40, 2300]
-    used = {k: [] for k in range(4)}
-    for phase in mixing.phases(blocks, [1, 5, 2, 1]):
-        for k, (first, past, slots) in phase["sources"].items():
-            used[k] += [(b, phase["start"] + (b - first) // len(slots) * mixing.PERIOD + slots[(b - first) % len(slots)]) for b in range(first, past)]
-    assert {k: [b for b, _ in v] for k, v in used.items()} == {k: list(range(n)) for k, n in enumerate(blocks)}
-    assert sorted(s for v in used.values() for _, s in v) == list(range(sum(blocks)))
+@pytest.mark.parametrize("weights", [[1], [3, 2, 2], [500, 300, 150, 49, 1], [1] * 7, [0.61803, 0.3, 0.0817, 0.00027]])
+def test_schedule_stays_within_a_block_of_the_weights(weights):
+    share = np.array(weights) / sum(weights)
+    taken = mixing.schedule(np.ceil(share * 30_000).astype(int), np.array(weights, float))[:29_990]
+    for k in range(len(weights)):
+        assert np.abs(np.cumsum(taken == k) - (np.arange(len(taken)) + 1) * share[k]).max() < 1 + 1e-6
+
+
+def test_schedule_places_every_block_once():
+    blocks = np.array([5, 1, 40, 2300])
+    assert np.bincount(mixing.schedule(blocks, np.array([1.0, 5, 2, 1]))).tolist() == blocks.tolist()
 
 
 def test_mix_follows_weights_and_keeps_all_rows(spark):
