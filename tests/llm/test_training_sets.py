@@ -30,6 +30,15 @@ def test_schedule_places_every_block_once():
     assert np.bincount(mixing.schedule(blocks, np.array([1.0, 5, 2, 1]))).tolist() == blocks.tolist()
 
 
+def test_each_of_many_sources_keeps_its_weight(spark):
+    weights = {f"s{k}": 4.0 if k == 299 else 1.0 for k in range(300)}
+    rows = [(400 * i + k, "x" * 100, f"s{k}", 1, 2, "b") for k in range(300) for i in range(8 if k == 299 else 4)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights, block_bytes=100).toPandas()
+    assert sorted(mixed.mix_slot) == list(range(len(rows)))
+    early = mixed[mixed.mix_slot < 303].source.value_counts()
+    assert early["s299"] in (3, 4, 5) and early.drop("s299").max() <= 2 and len(early) >= 299
+
+
 def test_mix_follows_weights_and_keeps_all_rows(spark):
     rows = [(i, "x" * 100, "abc"[i % 3], 1, 2, "b") for i in range(900)] + [(None, None, None, 1, 2, "b"), (5, "", "a", 1, 2, "b"), (5, "", "a", 1, 2, "b")]
     docs = spark.createDataFrame(rows, DOCS)
