@@ -32,8 +32,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in training sequences."""
-    return packing.pack_documents(docs)
+    """Token pieces of all documents with their places in training sequences, which follow the mix.
+
+    Rows of a stored table have no order, so the documents' places in the mix are computed again.
+    """
+    mixed = mixing.mix_sources(docs.select("doc_id", "text", "source"))
+    return packing.pack_documents(mixed, order=("mix_slot", "mix_offset"))
 
 
 STAGES = [

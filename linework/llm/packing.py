@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.tables import saved, table
@@ -23,14 +23,15 @@ GROUP_ROWS = 200_000
 EXCHANGED = 16
 
 
-def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS, folder: str | None = None) -> DataFrame:
-    """One row per piece: id, ``piece`` from 0, ``start`` in its document, ``length``, ``ids_crc32``.
+def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS, folder: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per piece: id, ``piece`` from 0, ``start`` in its document, ``length``, ``ids_crc32``, ``carry``.
 
     A document is its token ids and an end id. Only documents longer than ``size`` are cut.
-    Null text counts as empty and gives a piece with the end id alone.
+    Null text counts as empty and gives a piece with the end id alone. ``carry`` names columns of
+    ``docs`` that each piece takes along.
     """
-    rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    names, end = ["id", "piece", "start", "length", "ids_crc32"], np.array([END_ID], "<u4").tobytes()
+    rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), *[docs[c] for c in carry])
+    names, end = ["id", "piece", "start", "length", "ids_crc32", *carry], np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(folder, VOCABULARY)
@@ -44,9 +45,11 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         found.append((row, k, start // 4, len(piece) // 4, crc32(piece)))
                 row, *rest = zip(*found)
                 kinds = pa.int32(), pa.int64(), pa.int64(), pa.int64()
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), *map(pa.array, rest, kinds)], names)
+                own, *carried = (part.column(k).take(pa.array(row)) for k in (0, *range(2, part.num_columns)))
+                yield pa.RecordBatch.from_arrays([own, *map(pa.array, rest, kinds), *carried], names)
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
+    kind = {c: rows.schema[c].dataType.simpleString() for c in ("id", *carry)}
+    return rows.mapInArrow(run, ", ".join([f"id {kind['id']}, piece int, start long, length long, ids_crc32 long", *(f"{c} {kind[c]}" for c in carry)]))
 
 
 def lower_bound(lengths: np.ndarray, size: int) -> int:
@@ -141,9 +144,28 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_rows: int = GROUP
     return out
 
 
-def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None) -> DataFrame:
-    """Tokenize ``docs`` and pack all their pieces; one row per piece, rows of one id included."""
-    packed = pack(saved(token_pieces(docs, id_col, text_col, folder=folder), "pieces"))
+def in_order(packed: DataFrame, slot_col: str, offset_col: str) -> DataFrame:
+    """``packed`` with sequences numbered in the order of their longest pieces' documents.
+
+    That order is given by two whole numbers; of equally long pieces the first one counts. Sequences
+    are ranked within a slot only, so the numbers rise but have gaps between slots.
+    """
+    place = F.min(F.struct((-F.col("length")).alias("longest"), F.col(slot_col).alias("slot"), F.col(offset_col).alias("at")))
+    first = packed.groupBy("sequence_id").agg(place.alias("place")).select("sequence_id", "place.slot", "place.at")
+    rank = F.row_number().over(Window.partitionBy("slot").orderBy("at", "sequence_id"))
+    numbers = first.select("sequence_id", (F.shiftleft("slot", 32) + rank).alias("_number"))
+    columns = [F.col("_number").alias(c) if c == "sequence_id" else F.col(c) for c in packed.columns if c not in (slot_col, offset_col)]
+    return packed.join(numbers, "sequence_id").select(*columns)
+
+
+def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None, order: tuple[str, ...] = ()) -> DataFrame:
+    """Tokenize ``docs`` and pack all their pieces; one row per piece, rows of one id included.
+
+    ``order`` may name the slot and offset columns of a mix, which the sequences then follow.
+    """
+    packed = pack(saved(token_pieces(docs, id_col, text_col, folder=folder, carry=order), "pieces"))
+    if order:
+        packed = in_order(saved(packed, "sequences"), *order)
     return packed.withColumnRenamed("id", id_col)
 
 

@@ -50,5 +50,16 @@ def test_stages_keep_columns_and_one_row_of_each_text(spark, tables):
     assert {r.doc_id for r in packed} == {None, 2, 4, 5, 6, 8}
 
 
+def test_sequences_follow_the_mix(spark, tables):
+    docs = [(i, prose(i, 300 + 7 * i), "en", "web" if i % 3 else "books") for i in range(60)]
+    rows = corpus_pipeline.table(spark, tables(docs, []), "documents")
+    places = {r.doc_id: (r.mix_slot, r.mix_offset) for r in corpus_pipeline.mixing.mix_sources(rows).collect()}
+    packed = corpus_pipeline.pack(spark, rows, "").toPandas()
+    assert sorted(packed.doc_id) == list(range(60))
+    longest = packed.sort_values(["sequence_id", "length"], ascending=[True, False]).drop_duplicates("sequence_id")
+    followed = [places[i] for i in longest.doc_id]
+    assert len(followed) > 5 and followed == sorted(followed)
+
+
 def test_empty_tables_give_no_sequences(spark, tables):
     assert corpus_pipeline.run(spark, tables([], [])).count() == 0
