@@ -23,13 +23,14 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written to a fresh folder of the shared checkpoint storage and read back.
 
-    Work done so far then survives lost executors and is not repeated by later reads.
+    Work done so far then survives lost executors and is not repeated by later reads. Readers hold
+    thousands of rows at a time, so large rows need few of them per file; 0 sets no limit.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
