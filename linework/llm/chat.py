@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,11 @@ CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]")
 _CONTROL = "|".join(map(re.escape, CONTROLS))
 _TO_ESCAPE = re.compile(rf"\\|{_CONTROL}")
 _ESCAPED = re.compile(rf"\\(\\|{_CONTROL})")
-_INSIDE = rf"((?:\\(?:\\|{_CONTROL})|(?!{_CONTROL})[^\\])*)"
+_PLAIN = r"[^\\<\[]*"  # nothing that may start a control string or an escape
+_INSIDE = rf"({_PLAIN}(?:(?:\\(?:\\|{_CONTROL})|(?!{_CONTROL})[<\[]){_PLAIN})*)"
 _TURN = re.compile(rf"\[INST\] {_INSIDE} \[/INST\]|(?:\[ROLE\] {_INSIDE} \[/ROLE\])? {_INSIDE} </s>", re.DOTALL)
+# Conversations that are rendered or read back at a time.
+SLICE_ROWS = 500
 _PROBE = "\ue000"  # a private-use character
 
 
@@ -92,17 +95,20 @@ def format_conversations(messages: DataFrame, render: Render = instruction_templ
     grouped = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     grouped = grouped.select("conv_id", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for conv_id, roles, texts in frame.itertuples(index=False, name=None):
-                formatted, spans, rewrites = turn_spans(render, list(zip(roles, texts)))
-                mask = [{"start": s[2], "end": s[3]} for role, s in zip(roles, spans) if role in learn]
-                rows.append((conv_id, formatted, rewrites, mask))
-            yield pd.DataFrame(rows, columns=["conv_id", "formatted", "rewrites_history", "mask"]).astype({"conv_id": frame["conv_id"].dtype})
+    kinds = pa.string(), pa.bool_(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part, rows = batch.slice(at, SLICE_ROWS), []
+                for roles, texts in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+                    formatted, spans, rewrites = turn_spans(render, list(zip(roles, texts)))
+                    rows.append((formatted, rewrites, [{"start": s[2], "end": s[3]} for role, s in zip(roles, spans) if role in learn]))
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["conv_id", "formatted", "rewrites_history", "mask"])
 
     kind = messages.schema["conv_id"].dataType.simpleString()
-    return grouped.mapInPandas(run, f"conv_id {kind}, formatted string, rewrites_history boolean, mask array<struct<start: long, end: long>>")
+    return grouped.mapInArrow(run, f"conv_id {kind}, formatted string, rewrites_history boolean, mask array<struct<start: long, end: long>>")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -111,15 +117,17 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for conv_id, text, mask in frame[["conv_id", "formatted", "mask"]].itertuples(index=False, name=None):
-                turns = read_turns(text)
-                learnt = "".join(unescape(text[span["start"] : span["end"]]) for span in mask)
-                rows.append((conv_id, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(learnt), digest(learnt), len(text)))
-            columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            yield pd.DataFrame(rows, columns=columns).astype({"conv_id": frame["conv_id"].dtype})
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part, rows = batch.slice(at, SLICE_ROWS), []
+                for text, mask in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+                    turns = read_turns(text)
+                    learnt = "".join(unescape(text[span["start"] : span["end"]]) for span in mask)
+                    rows.append((len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(learnt), digest(learnt), len(text)))
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows))], names)
 
     kind = formatted.schema["conv_id"].dataType.simpleString()
-    return formatted.mapInPandas(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return formatted.select("conv_id", "formatted", "mask").mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

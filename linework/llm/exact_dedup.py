@@ -65,15 +65,19 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one row of each group of equal texts, that with the largest id.
 
     Rows that repeat an id together with its text are reduced to one as well. Rows without an
-    id stay.
+    id stay, and so do rows that share an id with a copy but have another text.
     """
-    found = saved(exact_duplicates(docs, id_col, text_col).where("group_size > 1").select(F.col(id_col).alias("id"), "kept"), "exact-verdicts")
-    rest = without_rows(docs, id_col, found.where("not kept").select("id"))
-    repeated = found.where("kept and id is not null").groupBy("id").count().where("count > 1").select("id")
+    key = F.xxhash64(normalised(docs[text_col]))
+    found = exact_duplicates(docs, id_col, text_col, carry={"text_key": key}).where("group_size > 1")
+    found = saved(found.select(F.col(id_col).alias("id"), "text_key", "kept"), "exact-verdicts")
+    rest = without_rows(docs, [docs[id_col], key], found.where("not kept").select("id", "text_key"))
+    repeated = found.where("kept and id is not null").groupBy("id", "text_key").count().where("count > 1").select("id", "text_key")
     if repeated.isEmpty():
         return rest
-    once = rest.join(repeated, rest[id_col] == repeated["id"], "left_semi").dropDuplicates([id_col])
-    return without_rows(rest, id_col, repeated).unionByName(once)
+    keys = [rest[id_col], F.xxhash64(normalised(rest[text_col]))]
+    rows = rest.select(F.struct(*[rest[c] for c in rest.columns]).alias("row"), keys[0].alias("id"), keys[1].alias("text_key"))
+    once = rows.join(repeated, ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
+    return without_rows(rest, keys, repeated).unionByName(once)
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

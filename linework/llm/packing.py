@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,19 +94,22 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return sequence, offset, np.array(free, np.int64)
 
 
-def _packer(size: int, step: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _packer(size: int, step: int, last: bool) -> Callable[[pa.Table], pa.Table]:
     """Packs one group of pieces and marks those that it gives up, none in the ``last`` step."""
 
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        lengths = frame["length"].to_numpy()
+    def run(group: pa.Table) -> pa.Table:
+        lengths = group["length"].to_numpy()
         sequence, offset, free = best_fit_decreasing(lengths, size)
         above = len(free) - lower_bound(lengths, size)
         given = np.zeros(len(free), bool)
         if not last:
             given[np.argsort(-free, kind="stable")[: EXCHANGED * (above + 1)]] = True
-        first = (step << 58) + (int(frame["_group"].iloc[0]) << 28)
-        out = frame.drop(columns="_group")
-        return out.assign(sequence_id=first + sequence, offset=offset, certified=above == 0, _again=given[sequence])
+        first = (step << 58) + (group["_group"][0].as_py() << 28)
+        out = group.drop_columns("_group")
+        added = {"sequence_id": first + sequence, "offset": offset, "certified": np.full(len(lengths), above == 0), "_again": given[sequence]}
+        for name, values in added.items():
+            out = out.append_column(name, pa.array(values))
+        return out
 
     return run
 
@@ -127,7 +129,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_rows: int = GROUP
     while True:
         groups = max(1, -(-number // group_rows))
         dealt = rest.withColumn("_group", F.pmod(F.xxhash64("id", "piece", F.lit(step)), F.lit(groups)))
-        packed = dealt.groupBy("_group").applyInPandas(_packer(size, step, groups == 1), f"{kind}, sequence_id long, offset long, certified boolean, _again boolean")
+        packed = dealt.groupBy("_group").applyInArrow(_packer(size, step, groups == 1), f"{kind}, sequence_id long, offset long, certified boolean, _again boolean")
         if groups == 1:
             done.append(packed.drop("_again"))
             break

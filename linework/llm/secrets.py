@@ -10,6 +10,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linework.session import new_work_dir
+
 # At least 16 characters of a key's alphabet; "=" only as padding at the end.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{14,}+==(?![A-Za-z0-9+/_=\-])|[A-Za-z0-9+/_\-]{15,}+=(?![A-Za-z0-9+/_=\-])|[A-Za-z0-9+/_\-]{16,}"
 # Characters of other words that count as a candidate's neighbours, so that long lines without spaces are not copied to each.
@@ -29,13 +31,13 @@ TEST_PATHS = r"(?i)(^|[/._\-])(tests?|specs?|fixtures?|mocks?|examples?|samples?
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate: id, ``path``, ``word_no``, ``value`` and its neighbours.
 
-    A candidate is a run of at least 16 characters of a key's alphabet, one digit among them; a word
-    of the text can hold several. ``before`` has the three words before its word and what stands before
+    A candidate is a run of at least 16 characters of a key's alphabet; a word of the text can hold
+    several. ``before`` has the three words before its word and what stands before
     it in its own word, back to the start of the run before; ``after`` has the word after its word.
     Null texts have none; null paths count as empty.
     """
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[path_col].cast("string"), F.lit("")).alias("path"), F.split(docs[text_col], r"\s+").alias("words"))
-    hit = lambda w: (F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(CANDIDATE)
+    hit = lambda w: (F.length(w) >= 16) & w.rlike(CANDIDATE)
     lead = lambda i: F.concat_ws(" ", F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))))
     after = lambda i: F.coalesce(F.try_element_at("words", i + 2), F.lit(""))
     near = lambda w, i: F.struct(
@@ -46,7 +48,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = rows.select("id", "path", F.explode(found).alias("found")).select("id", "path", "found.*")
     rows = rows.withColumns({"run": F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)), "gap": F.split("word", CANDIDATE, -1)})
     rows = rows.withColumn("last", F.concat(F.array(F.lit("")), "run"))
-    runs = F.filter(F.arrays_zip("run", "gap", "last"), lambda r: r["run"].rlike("[0-9]"))
+    runs = F.filter(F.arrays_zip("run", "gap", "last"), lambda r: r["run"].isNotNull())
     rows = rows.select("id", "path", "word_no", "lead", "after", F.explode(runs).alias("own"))
     lead = F.when(F.col("word_no") > 0, F.col("lead"))
     return rows.select("id", "path", "word_no", F.col("own.run").alias("value"), F.concat_ws(" ", lead, F.concat("own.last", "own.gap")).alias("before"), "after")
@@ -100,11 +102,15 @@ def train(labelled: DataFrame, known: list[str], seed: int = 7) -> PipelineModel
     sample = labelled.where("label is not null").orderBy(order, "value", "before", "after", "path", "label").limit(TRAINING_ROWS)
     gather = VectorAssembler(inputCols=[f"_{c}" for c in FEATURES], outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", probabilityCol="_probability", predictionCol="_prediction", rawPredictionCol="_raw", numTrees=40, maxDepth=8, seed=seed)
-    return Pipeline(stages=[gather, forest]).fit(_inputs(with_features(sample.withColumn("label", F.col("label").cast("double")), known)))
+    model = Pipeline(stages=[gather, forest]).fit(_inputs(with_features(sample.withColumn("label", F.col("label").cast("double")), known)))
+    # A fitted forest keeps its training session, with which later jobs can't always be sent to executors. A stored one doesn't.
+    path = new_work_dir(labelled.sparkSession, "secret-forest")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def secret_findings(docs: DataFrame, model: PipelineModel, known: list[str], id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """All candidates of ``docs`` with ``score``, the share of the forest's votes, and ``is_secret``."""
     scored = model.transform(_inputs(with_features(candidates(docs, id_col, text_col, path_col), known)))
-    votes = F.element_at(vector_to_array("_probability"), -1)
+    votes = F.coalesce(F.get(vector_to_array("_probability"), F.lit(1)), F.lit(0.0))  # there is no class 1 if no label was
     return scored.select(F.col("id").alias(id_col), "path", "word_no", "value", votes.alias("score"), (votes >= 0.5).alias("is_secret"))

@@ -40,16 +40,21 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, fingerprint)``, the fingerprint as a signed long; null text counts as empty."""
-    rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).cast("binary").alias("text"))
+    """``(id, fingerprint, text_key)``, all but the id signed longs; null text counts as empty."""
+    text = docs[text_col]
+    rows = docs.select(docs[id_col].alias("id"), F.coalesce(text, F.lit("")).cast("binary").alias("text"), _text_key(text).alias("text_key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = pa.array((fingerprint(x.as_py(), width) for x in batch.column(1)), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), prints, batch.column(2)], ["id", "fingerprint", "text_key"])
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long, text_key long")
 
 
 def tree_components(points: np.ndarray, radius: int) -> np.ndarray:
@@ -150,21 +155,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts as empty, and all texts without words share fingerprint zero. Null ids never name a
     component unless it has no other. Only distinct fingerprints are compared.
     """
+    found = _grouped(docs, id_col, text_col, width, radius)
+    return found.select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, radius: int) -> DataFrame:
+    """Each row's id, text_key and fingerprint with its component: id and text_key of one row in it."""
     prints = saved(fingerprints(docs, id_col, text_col, width), "fingerprints")
-    points = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "text_key")))
+    points = prints.groupBy("fingerprint").agg(first.alias("first"))
     roots = connected_components(near_links(points.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
     tagged = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = tagged.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = tagged.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    names = tagged.groupBy("root").agg(F.min("first").alias("named"))
+    named = tagged.join(names, "root").select("fingerprint", F.col("named.id").alias("component_id"), F.col("named.text_key").alias("component_text"))
+    return prints.join(named, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col, width, radius)
-    return without_rows(docs, id_col, saved(found.where(F.col(id_col) != F.col("component_id")).select(id_col), "near-verdicts"))
+    """``docs`` with one document of each group of near duplicates, that with the smallest id.
+
+    Rows without an id stay, and so do rows that repeat both the id and the text of the one that stays.
+    """
+    found = _grouped(docs, id_col, text_col, width, radius)
+    gone = found.where("id != component_id or text_key != component_text").select("id", "text_key")
+    return without_rows(docs, [docs[id_col], _text_key(docs[text_col])], saved(gone, "near-verdicts"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,16 +68,16 @@ def mark_matches(df: DataFrame, keys: list[Column], filters: DataFrame, flag: st
     )
 
 
-def without_rows(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in the one-column table ``dropped``.
+def without_rows(docs: DataFrame, keys: list[Column], dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``keys`` are a row of ``dropped``.
 
     Rows that a broadcast key filter clears pass straight through; only the others, the
     dropped rows and a few chance matches, are shuffled for the exact test. Rows with a null
-    id stay. Columns and repeated rows are kept as they are.
+    key stay. Columns and repeated rows are kept as they are.
     """
-    ids = dropped.toDF("_dropped_id").where(F.col("_dropped_id").isNotNull()).distinct()
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("_row_id"))
-    marked = mark_matches(rows, [F.col("_row_id")], key_filter(ids), "_suspect")
+    names = [f"key_{i}" for i in range(len(keys))]
+    gone = dropped.toDF(*names).dropna().distinct()
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *[k.alias(n) for k, n in zip(keys, names)])
+    marked = mark_matches(rows, [F.col(n) for n in names], key_filter(gone), "_suspect")
     clean = marked.where(~F.col("_suspect")).select("row.*")
-    suspects = marked.where("_suspect").join(ids, F.col("_row_id") == F.col("_dropped_id"), "left_anti")
-    return clean.unionByName(suspects.select("row.*"))
+    return clean.unionByName(marked.where("_suspect").join(gone, names, "left_anti").select("row.*"))

@@ -11,20 +11,26 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from linework.llm.tables import saved, table
+from linework.llm.tables import key_filter, mark_matches, saved, table
 from linework.session import new_work_dir
 
 MAX_FILE_BYTES = 1 << 30
 # Ranges are read as one when at most this far apart, up to this many bytes.
 MAX_GAP, MAX_READ = 1 << 16, 1 << 24
+# Pages whose contents are held in Python at a time.
+SLICE_ROWS = 500
 
-INDEX = "file string, offset long, length long, page_id long, url string, payload_digest string"
-RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
+INDEX = pa.schema({"file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "page_id": pa.int64(), "url": pa.string(), "payload_digest": pa.string()})
+RECORD = pa.schema({
+    "page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
+    "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.binary(),
+})
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -83,21 +89,27 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     others revisit it; smaller payloads are always responses, and so are rows without a page_id. The
     index names file, offset, length, URL and digest of each record. Each task writes files of its
     own, and only those of tasks that ended are in the index, so a repeated task does no harm.
+
+    Which pages are revisits is decided on ids and digests. Only copies, and a few pages that a filter
+    can't tell from them, are shuffled with their contents, by page_id; all others are written where read.
     """
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
-    rows = pages.select(pages["page_id"].alias("page_id"), pages["url"].alias("url"), payload.alias("payload"), base32_sha1(payload).alias("digest"))
-    large = F.octet_length("payload") >= min_revisit_bytes
-    kept = rows.where(large).groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    refers = F.when(large & (F.col("kept") != F.col("page_id")), F.col("kept"))
-    rows = rows.join(kept, "digest", "left").select("page_id", "url", "payload", "digest", refers.alias("refers_to"))
+    rows = pages.select(pages["page_id"].cast("long").alias("page_id"), pages["url"].alias("url"), payload.alias("payload"), base32_sha1(payload).alias("digest"))
+    digests = saved(rows.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", "digest"), "page-digests")
+    kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = saved(digests.join(kept, "digest").where("refers_to != page_id").distinct(), "revisits")
+    marked = mark_matches(rows, [F.col("page_id"), F.col("digest")], key_filter(revisits.select("page_id", "digest")), "maybe")
+    columns = ["page_id", "url", "payload", "digest", "refers_to"]
+    alone = marked.where("not maybe").withColumn("refers_to", F.lit(None).cast("long")).select(*columns)
+    rows = alone.unionByName(marked.where("maybe").join(revisits, ["page_id", "digest"], "left").select(*columns))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, name, offset = None, "", 0
         try:
-            for frame in frames:
+            for part in (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, batch.num_rows, SLICE_ROWS)):
                 index = []
-                for page_id, url, data, digest, refers_to in frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None):
+                for page_id, url, data, digest, refers_to in zip(*(c.to_pylist() for c in part.columns)):
                     if out is None or offset > MAX_FILE_BYTES:
                         if out is not None:
                             out.close()
@@ -105,17 +117,16 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                         system, path = FileSystem.from_uri(name)
                         system.create_dir(path.rpartition("/")[0], recursive=True)
                         out = system.open_output_stream(path, compression=None)
-                    as_int = lambda x: None if x is None else int(x)
-                    record = record_bytes(as_int(page_id), url, bytes(data), digest, as_int(refers_to), date)
+                    record = record_bytes(page_id, url, data, digest, refers_to, date)
                     out.write(record)
-                    index.append((name, offset, len(record), as_int(page_id), url, digest))
+                    index.append((name, offset, len(record), page_id, url, digest))
                     offset += len(record)
-                yield pd.DataFrame(index, columns=["file", "offset", "length", "page_id", "url", "payload_digest"]).astype({"page_id": "Int64"})
+                yield pa.RecordBatch.from_pylist([dict(zip(INDEX.names, x)) for x in index], INDEX)
         finally:
             if out is not None:
                 out.close()
 
-    return saved(rows.mapInPandas(run, INDEX), "warc-index")
+    return saved(rows.mapInArrow(run, from_arrow_schema(INDEX)), "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -127,18 +138,17 @@ def read_records(index: DataFrame) -> DataFrame:
     tasks = max(1, -(-(index.agg(F.sum("length")).first()[0] or 0) // MAX_READ))  # by bytes to read, not by the index's size
     ranges = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def fetch(file: str, spans: list[tuple[int, int]]) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fetch(file: str, spans: list[tuple[int, int]]) -> pa.RecordBatch:
             system, path = FileSystem.from_uri(file)
             first, last = spans[0][0], spans[-1][0] + spans[-1][1]
             with system.open_input_file(path) as source:
                 data = source.read_at(last - first, first)
-            found = pd.DataFrame([parse_record(data[at - first : at - first + n]) for at, n in spans])
-            return found.astype({"page_id": "Int64", "refers_to": "Int64"})
+            return pa.RecordBatch.from_pylist([parse_record(data[at - first : at - first + n]) for at, n in spans], RECORD)
 
         held, now = [], None
-        for frame in frames:
-            for file, offset, length in frame.itertuples(index=False, name=None):
+        for batch in batches:
+            for file, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if held and (file != now or offset - sum(held[-1]) > MAX_GAP or offset + length - held[0][0] > MAX_READ):
                     yield fetch(now, held)
                     held = []
@@ -147,7 +157,7 @@ def read_records(index: DataFrame) -> DataFrame:
         if held:
             yield fetch(now, held)
 
-    return ranges.mapInPandas(run, RECORD)
+    return ranges.mapInArrow(run, from_arrow_schema(RECORD))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,3 +134,11 @@ def test_empty_tables(spark):
     assert exact_dedup.drop_exact_duplicates(docs).columns == docs.columns
     assert simhash.near_duplicates(docs).count() == 0
     assert repeats.remove_repeats(docs).count() == 0
+
+
+def test_other_texts_of_a_dropped_id_stay(spark):
+    first, second = prose(1, 90), prose(2, 90)
+    docs = spark.createDataFrame([(1, first), (1, second), (2, first)], "doc_id long, text string")
+    assert {tuple(r) for r in exact_dedup.drop_exact_duplicates(docs).collect()} == {(1, second), (2, first)}
+    docs = spark.createDataFrame([(1, first), (2, second), (2, first)], "doc_id long, text string")
+    assert {tuple(r) for r in simhash.drop_near_duplicates(docs).collect()} == {(1, first), (2, second)}

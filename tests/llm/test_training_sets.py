@@ -122,3 +122,19 @@ def test_archives_round_trip(spark):
         assert revisit or bytes(record["payload"]) == payload
     some = warc.read_records(index.where("page_id in (4, 6)")).collect()
     assert {r["page_id"] for r in some} == {4, 6}
+
+
+def test_large_ids_stay_exact_beside_null_ids(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None]
+    pages = spark.createDataFrame([(i, "u", "same") for i in ids], "page_id long, url string, html string").coalesce(1)
+    records = warc.read_records(warc.write_archives(pages, new_work_dir(spark, "archive"))).collect()
+    assert {(r["page_id"], r["refers_to"]) for r in records} == {(ids[0], ids[1]), (ids[1], None), (None, None)}
+    messages = spark.createDataFrame([(i, 0, "user", "x") for i in ids], "conv_id long, turn long, role string, text string").coalesce(1)
+    assert {r["conv_id"] for r in chat.conversation_digests(chat.format_conversations(messages)).collect()} == set(ids)
+    docs = spark.createDataFrame([(i, "x") for i in ids], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in packing.pack_documents(docs).collect()} == set(ids)
+
+
+def test_archives_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.read_records(warc.write_archives(none, new_work_dir(spark, "archive"))).count() == 0
