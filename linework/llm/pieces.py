@@ -24,8 +24,8 @@ from linework.llm.tables import table
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 # Characters of words that a process remembers before it starts anew, and of texts encoded at a time.
-CACHE_CHARS = 16_000_000
-SLICE_CHARS = 1_000_000
+CACHE_CHARS = 3_000_000
+SLICE_CHARS = 500_000
 
 _NONE = np.int32(1 << 30)  # rank of pairs that the vocabulary doesn't know
 
@@ -174,8 +174,11 @@ def piece_model(folder: str | None) -> PieceModel:
     return PieceModel(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
-def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None) -> DataFrame:
-    """One row per row of ``docs``: id and ``ids``, the token ids of its whole text; null counts as empty."""
+def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None, decode: bool = False) -> DataFrame:
+    """One row per row of ``docs``: id and ``ids``, the token ids of its whole text; null counts as empty.
+
+    ``decode`` adds ``decoded``, the text that the ids stand for, in the same pass.
+    """
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,10 +192,13 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     ids = model.encode(texts)
                     ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
                     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, row - first), lists], ["id", "ids"])
+                    columns = {"id": batch.column(0).slice(first, row - first), "ids": lists}
+                    if decode:
+                        columns["decoded"] = pa.array(map(model.decode, ids), pa.string())
+                    yield pa.RecordBatch.from_pydict(columns)
                     first, texts, size = row, [], 0
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>{', decoded string' * decode}").withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, ids_col: str = "ids", text_col: str = "decoded", folder: str | None = None) -> DataFrame:
@@ -212,7 +218,7 @@ def decode_ids(encoded: DataFrame, ids_col: str = "ids", text_col: str = "decode
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    found = decode_ids(encode_texts(table(spark, folder, "documents")))
+    found = encode_texts(table(spark, folder, "documents"), decode=True)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")

@@ -53,4 +53,6 @@ def test_documents(spark, library):
     got = pieces.decode_ids(pieces.encode_texts(docs)).collect()
     want = [(i, library.encode(t or ""), library.decode(library.encode(t or ""))) for i, t, *_ in rows]
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+    at_once = pieces.encode_texts(docs, decode=True).collect()
+    assert sorted(map(repr, map(tuple, at_once))) == sorted(map(repr, want))
     assert pieces.decode_ids(pieces.encode_texts(docs.limit(0))).count() == 0
