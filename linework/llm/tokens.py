@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Words that a process remembers before it starts anew.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 # The vocabulary splits words before letters and after them, so that each such piece has the same
 # ids wherever it stands. Letters after an apostrophe stay with it, as contractions do.
 _PIECES = re.compile(r"[^\W\d_]+|(?:[^\w]|[\d_])+(?:(?<=')[^\W\d_]+)?")

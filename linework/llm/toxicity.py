@@ -8,6 +8,7 @@ logistic step joins the scores of all windows of a text. Everything is trained i
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,10 @@ FOLDS = 4
 # Bounds of the training sample: documents of each label, and bytes of one of them.
 SAMPLE_ROWS = {1: 1000, 0: 2000}
 SAMPLE_BYTES = 16_384
+# Characters of texts that are scored at a time; a longer text is scored in stretches of about this length.
+SLICE_CHARS = 300_000
 
+_SPACE = re.compile(r"[ \n\t]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
 
@@ -64,6 +68,15 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, n
     return whole, runs, counts
 
 
+def stretches(text: str) -> Iterator[str]:
+    """``text`` cut at white space into parts of about ``SLICE_CHARS``, which have the same words."""
+    first = 0
+    while len(text) - first > SLICE_CHARS and (gap := _SPACE.search(text, first + SLICE_CHARS)):
+        yield text[first : gap.start()]
+        first = gap.start()
+    yield text[first:]
+
+
 class Occurrences:
     """Which documents hold which hashes, each pair once. Documents come in rising order."""
 
@@ -270,12 +283,26 @@ class Classifier:
         parts = np.array_split(place[first], len(first) // 2048 + 1)
         return np.concatenate([network.score(x[part], part >= 0) for part in parts])[which]
 
+    def _inputs(self, parts: list[tuple[int, str]], counts: np.ndarray) -> np.ndarray:
+        """Inputs of all words of numbered texts' parts, whose numbers of words are added to ``counts``."""
+        whole, runs, found = hashed_words([part for _, part in parts])
+        np.add.at(counts, [k for k, _ in parts], found)
+        return word_inputs(self.evidence, whole, runs)
+
     def score(self, texts: list[str]) -> np.ndarray:
         """Scores from 0 to 1 of whole texts, over all their windows."""
         if not texts:
             return np.empty(0)
-        whole, runs, counts = hashed_words(texts)
-        x = np.concatenate([word_inputs(self.evidence, whole, runs), np.zeros((1, 1 + 2 * len(GRAMS)), np.float32)])
+        x, counts = [np.zeros((0, 1 + 2 * len(GRAMS)), np.float32)], np.zeros(len(texts), np.int64)
+        held, size = [], 0
+        for k, text in enumerate(texts):
+            for part in stretches(text):
+                held.append((k, part))
+                size += len(part)
+                if size > SLICE_CHARS:
+                    x.append(self._inputs(held, counts))
+                    held, size = [], 0
+        x = np.concatenate([*x, self._inputs(held, counts), np.zeros((1, x[0].shape[1]), np.float32)])
         place, text, per_text = windows(counts)
         summary = _summary(self._logits(self.network, x, place), text, per_text)
         return _sigmoid(summary @ self.joined[:4] + self.joined[4])
@@ -299,17 +326,16 @@ def with_toxicity(docs: DataFrame, classifier: Classifier, text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, scores, held, size = batch.column(batch.schema.get_field_index(text_col)), [], [], 0
-            for value in texts:
+            first, held, size = 0, [], 0
+            for row, value in enumerate(batch.column(batch.schema.get_field_index(text_col)), 1):
                 held.append(value.as_py() or "")
                 size += len(held[-1])
-                if size > 500_000:
-                    scores.append(model.value.score(held))
-                    held, size = [], 0
-            scores.append(model.value.score(held))
-            named = {f.name: batch.column(i) for i, f in enumerate(batch.schema)}
-            named[score_col] = pa.array(np.concatenate(scores), pa.float64())
-            yield pa.RecordBatch.from_arrays([named[f.name] for f in kind], [f.name for f in kind])
+                if size > SLICE_CHARS or row == batch.num_rows:
+                    part = batch.slice(first, row - first)
+                    named = {f.name: part.column(i) for i, f in enumerate(part.schema)}
+                    named[score_col] = pa.array(model.value.score(held), pa.float64())
+                    yield pa.RecordBatch.from_arrays([named[f.name] for f in kind], [f.name for f in kind])
+                    first, held, size = row, [], 0
 
     return docs.mapInArrow(run, kind)
 

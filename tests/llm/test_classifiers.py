@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from linework.llm import quality, secrets, toxicity
@@ -49,6 +50,16 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.Classifier.fit([], []).score(["x", ""]).max() < 0.5
 
 
+def test_long_texts_score_alike_in_stretches(monkeypatch):
+    chance = random.Random(3)
+    words = ["fine", "Σας", "day", "scoundrel", "rest", "x1y", "-", "\n"]
+    texts = [" ".join(chance.choices(words, k=n)) for n in (0, 3, 900, 4000, 50)] + ["a" * 3000]
+    classifier = toxicity.Classifier.fit(["a fine day", "you utter scoundrel", ""] * 8, [0, 1, 0] * 8)
+    whole = classifier.score(texts)
+    monkeypatch.setattr(toxicity, "SLICE_CHARS", 500)
+    assert np.allclose(classifier.score(texts), whole, atol=1e-6)
+
+
 def test_quality_counts_and_verdicts(spark):
     chance = random.Random(4)
     words = ["".join(chance.choices("abdeilnorst", k=chance.randint(2, 8))) for _ in range(400)]
@@ -78,6 +89,15 @@ def test_secret_scan_learns_from_neighbours(spark):
     assert secrets.secret_findings(empty, model, []).count() == 0
 
 
+def test_secret_scan_after_observed_rows_and_with_one_label(spark):
+    watched = Observation("rows")
+    spark.range(5).observe(watched, F.count("*").alias("n")).collect()
+    assert watched.get["n"] == 5
+    docs = spark.createDataFrame([(i, f"key = {'abcdefghijklmnopqrst'[i:]}ABCDEFGHIJKLMNOP", "en", "s", 1, 2) for i in range(4)], DOCS)  # made up for this test
+    model = secrets.train(secrets.candidates(docs).withColumn("label", F.lit(0)), [])
+    assert [(r["score"], r["is_secret"]) for r in secrets.secret_findings(docs, model, []).collect()] == [(0, False)] * 4
+
+
 def found_in(spark, text: str) -> list[tuple[str, str]]:
     found = secrets.candidates(spark.createDataFrame([(1, text, "en", "s", 1, 2)], DOCS))
     return [(r["value"], r["before"]) for r in found.collect()]
@@ -87,14 +107,14 @@ def test_every_key_of_a_word_is_a_candidate(spark):
     first, second = "9f8e7d6c5b4a39281706", "0a1b2c3d4e5f60718293"  # made up for this test
     text = f'see {{"aws_secret_access_key":"{first}","again":"{first}","x":["{second}"]}} end'
     assert found_in(spark, text) == [
-        (first, 'see aws_secret_access_key":"'), (first, f'see {first}","again":"'), (second, f'see {first}","x":["'),
+        ("aws_secret_access_key", 'see {"'), (first, 'see aws_secret_access_key":"'), (first, f'see {first}","again":"'), (second, f'see {first}","x":["'),
     ]
 
 
 def test_names_of_unquoted_assignments_are_neighbours(spark):
     key = "9f8e7d6c5b4a3928170655"  # made up for this test, as are the names
     assert found_in(spark, f"API_KEY={key}") == [(key, "API_KEY=")]
-    assert found_in(spark, f"a LONG_SERVICE_API_KEY={key}== b") == [(f"{key}==", "a LONG_SERVICE_API_KEY=")]
+    assert found_in(spark, f"a LONG_SERVICE_API_KEY={key}== b") == [("LONG_SERVICE_API_KEY", "a "), (f"{key}==", "a LONG_SERVICE_API_KEY=")]
     assert found_in(spark, "MTIzNDU2Nzg5MA==") == [("MTIzNDU2Nzg5MA==", "")]
 
 
