@@ -45,7 +45,8 @@ def latest_by_time(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _exact_total(column: str) -> Column:
+def exact_total(column: str) -> Column:
+    """Sum of 64-bit integers as a decimal, which their number can't make overflow."""
     return F.sum(F.col(column).cast("decimal(20,0)"))
 
 
@@ -59,12 +60,12 @@ def in_64_bits(total: Column) -> Column:
 
 def exact_sum(column: str) -> Column:
     """Sum of 64-bit integers; raises only when the total itself leaves the 64-bit range."""
-    return in_64_bits(_exact_total(column))
+    return in_64_bits(exact_total(column))
 
 
 def exact_mean(column: str) -> Column:
     """Mean of 64-bit integers from their exact sum, so it does not depend on the rows' order."""
-    return _exact_total(column).cast("double") / F.count(column)
+    return exact_total(column).cast("double") / F.count(column)
 
 
 def windowed_mean(df: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@
 of it; one trailing carriage return is removed), and numbers lines within each file
 without gathering a file into one task: each input split is counted, the counts are
 summed per file in split order, and a line's number is its split's offset plus its
-position inside the split.
+position inside the split. Spark may cut the same files into other splits when executors
+join or leave, so the text is read once only: its lines are stored with their splits and
+positions, and both the counts and the result come from there.
 
 ``write_text_lines`` writes one UTF-8 line per row into a folder, replacing its contents.
 """
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions import columns as C
-from linework.session import checkpoint_root, sized_broadcast
+from linework.session import saved, sized_broadcast
 
 
 def read_text_lines(
@@ -37,13 +39,13 @@ def read_text_lines(
     raw = reader.text(glob)
     if name_pattern and not raw.inputFiles():
         raise FileNotFoundError(f"no file named {name_pattern} below {glob}")
-    scanned = raw.select(
+    scanned = saved(raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.monotonically_increasing_id().alias("row_id"),
         C.strip_cr("value").alias("line"),
-    )
+    ), "text-lines")
     # Rows of one split are contiguous in one task, so row ids are consecutive there.
     splits = scanned.groupBy("file", "block").agg(
         F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("first_row"), F.min("modified").alias("modified")
@@ -58,10 +60,8 @@ def read_text_lines(
         F.coalesce(F.sum("rows").over(in_file), F.lit(0)).alias("offset"),
         *([F.coalesce(F.sum("rows").over(all_files), F.lit(0)).alias("earlier")] if arrival else []),
     )
-    # One row per input split: materialize it once in the shared checkpoint folder, then
-    # join it to the lines as a broadcast when small, so the lines themselves never shuffle.
-    checkpoint_root(spark)
-    offsets = sized_broadcast(offsets.checkpoint(eager=True))
+    # One row per input split, joined as a broadcast when small, so the lines themselves never shuffle.
+    offsets = sized_broadcast(saved(offsets, "text-splits"))
     in_split = F.col("row_id") - F.col("first_row")
     sequence = [(F.col("earlier") + in_split).alias("line_seq")] if arrival else []
     numbered = scanned.join(offsets, ["file", "block"]).select(

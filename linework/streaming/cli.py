@@ -4,8 +4,8 @@
     python -m linework.streaming.cli stock-ingest --input in/ --files tables/ --output out/ \\
         --checkpoint cp/ --interval '1 minute'
 
-``--input`` is a folder that receives Parquet files of the job's table (named
-``<table>*.parquet``). Without ``--interval`` the job processes what is there and stops;
+``--input`` is a folder with the job's table: a file or folder ``<table>.parquet``, or numbered ones
+(``<table>-<number>.parquet``) as they arrive. Without ``--interval`` the job processes what is there and stops;
 with it the job keeps running. Restarting with the same ``--checkpoint`` and ``--output``
 resumes where the last committed micro-batch ended.
 """

@@ -40,11 +40,15 @@ MONTH = "30 days"
 def read_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream table ``name``: the files ``<folder>/<name>*.parquet``, and those in folders so named."""
+    """Stream table ``name``: ``<folder>/<name>.parquet``, a file or a folder that receives part files.
+
+    A table may also arrive as numbered files or folders, ``<name>-<number>.parquet``. Tables whose names
+    merely start alike are not read.
+    """
     reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-[0-9]*}}.parquet")
 
 
 # How streams are triggered: None processes what is available and stops; an interval such
@@ -94,8 +98,10 @@ def latest_by_arrival(lines: DataFrame) -> DataFrame:
     return A.latest_by_arrival(records.counted_records(lines))
 
 
-def sum_per_item(lines: DataFrame) -> DataFrame:
-    return A.sum_per_item(records.counted_records(lines))
+def total_per_item(lines: DataFrame) -> DataFrame:
+    """Exact totals, which may leave 64 bits for a while and come back as more lines arrive."""
+    counts = records.counted_records(lines)
+    return counts.groupBy("item_id").agg(A.exact_total("qty").alias("total_qty"), F.count(F.lit(1)).alias("n"))
 
 
 def word_count(lines: DataFrame) -> DataFrame:
@@ -194,10 +200,10 @@ def stream_sum_per_item(
     spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running total of valid counts per item."""
+    """Running total of valid counts per item. Reading a total beyond 64 bits raises; the stream goes on."""
     lines = read_stream(spark, folder, "stock_lines", max_files_per_trigger)
-    df = _keyed_job(spark, sum_per_item(lines), ["item_id"], "stream_sum_per_item", out, checkpoint)
-    return df.select("item_id", "total_qty", "n")
+    df = _keyed_job(spark, total_per_item(lines), ["item_id"], "stream_sum_per_item", out, checkpoint)
+    return df.select("item_id", A.in_64_bits(F.col("total_qty")).alias("total_qty"), "n")
 
 
 def stream_word_count(

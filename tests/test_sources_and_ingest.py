@@ -201,3 +201,20 @@ def test_text_scan_any_depth_by_name_pattern(spark, tmp_path):
     _write(f"{tmp_path}/skip.txt", ["4"])
     got = read_text_lines(spark, str(tmp_path), root=str(tmp_path), name_pattern="*.csv").collect()
     assert sorted((r.path, r.line_no, r.line) for r in got) == [("a/b/c/deep.csv", 0, "1"), ("a/b/c/deep.csv", 1, "2"), ("top.csv", 0, "3")]
+
+
+def test_text_scan_does_not_depend_on_how_splits_are_planned(spark, tmp_path):
+    want = []
+    for name, n in (("a.csv", 20_000), ("b.csv", 3)):
+        _write(f"{tmp_path}/{name}", [f"line {i}" for i in range(n)])
+        want += [(name, i, f"line {i}") for i in range(n)]
+    setting = "spark.sql.files.minPartitionNum"
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set(setting, "4")
+    try:
+        lines = read_text_lines(spark, str(tmp_path), root=str(tmp_path), name_pattern="*.csv")
+        spark.conf.set(setting, "7")  # as when more cores join
+        assert sorted((r.path, r.line_no, r.line) for r in lines.collect()) == sorted(want)
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linework.plans import corpus, ingest, inventory, messages
+from linework.sources import tables
 from linework.streaming import jobs as S
 from tests.conftest import data_dir
 
@@ -116,14 +117,15 @@ def test_compacted_change_log_reads_the_same(spark, tmp_path):
     staged = str(tmp_path / "in")
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     _stage(source, "stock_lines", staged, parts=4, count=2)
-    schema = inventory.sum_per_item(spark, source).schema
+    schema = S.total_per_item(spark.read.parquet(f"{source}/stock_lines.parquet")).schema
     S.stream_sum_per_item(spark, staged, out=out, checkpoint=checkpoint, max_files_per_trigger=1)
     assert sinks.compact_changelog(spark, out, ["item_id"], schema) is not None
     _stage(source, "stock_lines", staged, parts=4, first=2, count=2)
     result = S.stream_sum_per_item(spark, staged, out=out, checkpoint=checkpoint, max_files_per_trigger=1)
     _same(result, inventory.sum_per_item(spark, source))
     sinks.compact_changelog(spark, out, ["item_id"], schema)
-    _same(sinks.read_changelog(spark, out, ["item_id"], schema), inventory.sum_per_item(spark, source))
+    compacted = sinks.read_changelog(spark, out, ["item_id"], schema)
+    _same(compacted.withColumn("total_qty", F.col("total_qty").cast("long")), inventory.sum_per_item(spark, source))
 
 
 def test_batches_still_being_written_are_left_out(spark, tmp_path):
@@ -154,3 +156,23 @@ def test_streamed_messages_count_as_their_first_delivery(spark, tmp_path):
     for i in (1, 0):
         feed.where(later == i).coalesce(1).write.parquet(f"{staged}/message_feed-{1 - i}.parquet")
     _same(S.stream_hourly_word_count(spark, staged, max_files_per_trigger=1), messages.message_hourly_word_counts(spark, source))
+
+
+def _write_lines(spark, path: str, first_seq: int, counts: list[int]) -> None:
+    rows = [(first_seq + i, 1, i, f"2024-01-01T00:00:00,ABC123456,bolt,{n}") for i, n in enumerate(counts)]
+    spark.createDataFrame(rows, tables.STOCK_LINES).coalesce(1).write.parquet(path)
+
+
+def test_tables_with_longer_names_are_not_streamed(spark, tmp_path):
+    _write_lines(spark, f"{tmp_path}/stock_lines.parquet", 0, [5])
+    for other in ("stock_lines_old", "stock_lines2", "my_stock_lines"):
+        _write_lines(spark, f"{tmp_path}/{other}.parquet", 10, [7])
+    assert [tuple(r) for r in S.stream_sum_per_item(spark, str(tmp_path)).collect()] == [("ABC123456", 5, 1)]
+
+
+def test_streamed_total_may_leave_64_bits_for_a_while(spark, tmp_path):
+    large = 9 * 10**18
+    for i, count in enumerate((large, large, -large)):
+        _write_lines(spark, f"{tmp_path}/stock_lines-{i}.parquet", i, [count])
+    streamed = S.stream_sum_per_item(spark, str(tmp_path), max_files_per_trigger=1)
+    assert [tuple(r) for r in streamed.collect()] == [("ABC123456", large, 3)]
