@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.llm.tables import saved
+from linework.session import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.tables import key_filter, mark_matches, saved, table, without_rows
+from linework.llm.tables import key_filter, mark_matches, table, without_rows
+from linework.session import saved
 
 HEAD_CHARS = 256
 

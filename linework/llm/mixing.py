@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import free_name, saved, table
+from linework.llm.tables import free_name, table
+from linework.session import saved
 
 BLOCK_BYTES = 1 << 20
 # Without given weights, a source's weight is its size to this power.

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import saved, table
+from linework.llm.tables import table
+from linework.session import saved
 from linework.llm.tokens import word_tokenizer
 
 SEQUENCE_TOKENS = 4096

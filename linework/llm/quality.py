@@ -13,7 +13,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.tables import saved, table
+from linework.llm.tables import table
+from linework.session import saved
 from linework.llm.tokens import CACHE_WORDS, word_tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"

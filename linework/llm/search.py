@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import saved, table
+from linework.llm.tables import table
+from linework.session import saved
 
 # A block is closed once it has this many postings, so its size does not grow with the corpus.
 BLOCK_POSTINGS = 1_000_000

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm.components import connected_components
-from linework.llm.tables import saved, table, without_rows
+from linework.llm.tables import table, without_rows
+from linework.session import saved
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

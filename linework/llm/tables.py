@@ -1,12 +1,10 @@
-"""Reading input tables, cutting lineage through shared storage, and bounded key filters."""
+"""Reading input tables, free column names, and key filters of bounded size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.session import new_work_dir
-
 # A key filter has this many one-bit slots: 4 MB at most, whatever the number of keys.
 FILTER_SLOTS = 1 << 25
 
@@ -23,17 +21,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def saved(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
-    """``df`` written to a fresh folder of the shared checkpoint storage and read back.
-
-    Work done so far then survives lost executors and is not repeated by later reads. Readers hold
-    thousands of rows at a time, so large rows need few of them per file; 0 sets no limit.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _slot(keys: list[Column]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(FILTER_SLOTS))
 

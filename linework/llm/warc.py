@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linework.llm.tables import key_filter, mark_matches, saved, table
-from linework.session import new_work_dir
+from linework.llm.tables import key_filter, mark_matches, table
+from linework.session import new_work_dir, saved
 
 MAX_FILE_BYTES = 1 << 30
 # Ranges are read as one when at most this far apart, up to this many bytes.
