@@ -8,6 +8,8 @@ built-in renders the shortest round-trip text of a 32-bit float on every JVM.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -87,6 +89,11 @@ def words(line: str | Column, pattern: str = patterns.WORD) -> Column:
     return F.regexp_extract_all(_col(line), F.lit(pattern), 0)
 
 
+def folded_words(line: str | Column) -> Column:
+    """The words of the line with A-Z in lower case; case still decides where a word ends."""
+    return F.transform(words(line), lambda w: F.translate(w, ascii_uppercase, ascii_lowercase))
+
+
 def count_shorter(words_array: str | Column, n: int | Column) -> Column:
     """How many elements of a word array have fewer than ``n`` characters."""
     limit = n if isinstance(n, Column) else F.lit(n)

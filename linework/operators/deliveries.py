@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions import columns as C
@@ -91,3 +91,54 @@ def transfer_reconciliation(lines: DataFrame, files: DataFrame, manifests: DataF
         .otherwise("complete")
     )
     return both.select("file_id", "path", "site", "received_lines", "declared_lines", status.alias("status"))
+
+
+def delivery_bursts(files: DataFrame, lines: DataFrame, gap: str = "6 hours") -> DataFrame:
+    """Runs of a site's files that follow each other in less than ``gap``, with their lines.
+
+    Lines are counted per file first, so only files are sorted by time. Files without a site count as
+    one site of their own.
+    """
+    counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    joined = files.select("file_id", "site", "received_at").join(counts, "file_id", "left")
+    session = F.session_window("received_at", f"{gap} -1 microsecond")  # sessions join at exactly their gap
+    bursts = joined.groupBy("site", session.alias("burst")).agg(
+        F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end"),
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+    )
+    return bursts.drop("burst")
+
+
+def busy_spells(files: DataFrame, limit: str) -> DataFrame:
+    """Per site, the first and last file of each spell in which no more than ``limit`` passes between files."""
+    found = files.groupBy("site", F.session_window("received_at", limit).alias("spell")).agg(F.min("received_at").alias("first_file_at"), F.max("received_at").alias("last_file_at"))
+    return found.select("site", "first_file_at", "last_file_at")
+
+
+def silences(spells: DataFrame, limit: str) -> DataFrame:
+    """Times between a site's spells, and those since its last one that outlast ``limit`` already.
+
+    Now is the time of the latest file of any site. ``resumed_at`` is null while a site is silent.
+    """
+    now = spells.agg(F.max("last_file_at")).first()[0]
+    resumed = F.lead("first_file_at").over(Window.partitionBy("site").orderBy("first_file_at"))
+    found = spells.select("site", "last_file_at", (F.col("last_file_at") + F.expr(f"INTERVAL {limit}")).alias("alert_at"), resumed.alias("resumed_at"))
+    return found.where(F.col("resumed_at").isNotNull() | (F.col("alert_at") < F.lit(now).cast("timestamp")))
+
+
+def expected_files(notices: DataFrame, wait: str) -> DataFrame:
+    """Whether each announced file came in time, and which files nobody announced.
+
+    ``notices`` has a row per file_id: announced_at, last_sent_at, received_at and site. Now is the latest
+    time in any of them.
+    """
+    now = notices.agg(F.max(F.greatest("last_sent_at", "received_at"))).first()[0]
+    due = F.col("announced_at") + F.expr(f"INTERVAL {wait}")
+    status = (
+        F.when(F.col("announced_at").isNull(), "unannounced")
+        .when(F.col("received_at") <= due, "on_time")
+        .when(F.col("received_at") > due, "late")
+        .when(due < F.lit(now).cast("timestamp"), "overdue")
+        .otherwise("awaited")
+    )
+    return notices.select("file_id", "site", "announced_at", "received_at", status.alias("status"))

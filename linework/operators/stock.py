@@ -125,3 +125,61 @@ def item_catalog(typed: DataFrame) -> DataFrame:
         F.min("first").alias("first_counted"),
         F.max("last").alias("last_counted"),
     )
+
+
+def stockout_periods(sited: DataFrame) -> DataFrame:
+    """Longest runs of counts of zero or less, per site and item, with the counts around them.
+
+    Of counts at one time the one that arrived last is used. Counts are joined into runs within each day
+    first; an item's whole history then holds a few rows per day.
+    """
+    keys = ["site", "item_id"]
+    counts = sited.groupBy(*keys, "event_time").agg(F.max_by("qty", "line_seq").alias("qty"))
+    counts = counts.select(*keys, "event_time", "qty", _span("event_time", DAY_S).alias("day"), (F.col("qty") <= 0).alias("out"))
+
+    def runs(rows: DataFrame, inside: list[str], order: str, aggregates: list[Column]) -> DataFrame:
+        ordered = Window.partitionBy(*inside).orderBy(order)
+        begins = ~F.col("out").eqNullSafe(F.lag("out").over(ordered))
+        rows = rows.withColumn("begins", begins.cast("int"))
+        return rows.withColumn("run", F.sum("begins").over(ordered)).groupBy(*inside, "run", "out").agg(*aggregates).drop("run")
+
+    in_days = runs(counts, [*keys, "day"], "event_time", [
+        F.min("event_time").alias("start"), F.min_by("qty", "event_time").alias("first"),
+        F.max_by("qty", "event_time").alias("last"), F.count(F.lit(1)).alias("counts"),
+    ])
+    whole = runs(in_days.drop("day"), keys, "start", [
+        F.min("start").alias("since"), F.min_by("first", "start").alias("first"), F.max_by("last", "start").alias("last"), F.sum("counts").alias("counts"),
+    ])
+    ordered = Window.partitionBy(*keys).orderBy("since")
+    found = whole.select(
+        *keys, "out", F.col("since").alias("out_from"), F.lead("since").over(ordered).alias("back_at"),
+        F.lag("last").over(ordered).alias("qty_before"), F.lead("first").over(ordered).alias("qty_after"), "counts",
+    )
+    return found.where("out").drop("out")
+
+
+def reorder_list(sited: DataFrame, as_of: str, period_days: int = 90, horizon_days: int = 30) -> DataFrame:
+    """Items whose stock lasts for ``horizon_days`` at most, at the use of the last ``period_days``.
+
+    Use is the sum of falls between successive counts at a site; a fall belongs to the time of its
+    second count. Falls are added up within each day first, then from day to day.
+    """
+    keys, wide, as_of = ["site", "item_id"], "decimal(20,0)", F.lit(as_of).cast("timestamp")
+    recent = F.col("event_time") > as_of - F.expr(f"INTERVAL {period_days} DAYS")
+    counts = sited.where(F.col("event_time") <= as_of).select(
+        *keys, _span("event_time", DAY_S).alias("day"), "event_time", "line_seq", F.col("qty").cast(wide).alias("qty"), recent.alias("recent")
+    )
+    fall = F.lag("qty").over(Window.partitionBy(*keys, "day").orderBy("event_time", "line_seq")) - F.col("qty")
+    order = A.time_then_seq()
+    days = counts.withColumn("fall", F.when(F.col("recent") & (fall > 0), fall)).groupBy(*keys, "day").agg(
+        F.min_by("qty", order).alias("first"), F.min_by("recent", order).alias("recent"), F.max_by("qty", order).alias("last"), F.sum("fall").alias("falls")
+    )
+    step = F.lag("last").over(Window.partitionBy(*keys).orderBy("day")) - F.col("first")
+    sites = days.withColumn("step", F.when(F.col("recent") & (step > 0), step)).groupBy(*keys).agg(
+        F.max_by("last", "day").alias("level"), (F.coalesce(F.sum("falls"), F.lit(0)) + F.coalesce(F.sum("step"), F.lit(0))).alias("used")
+    )
+    items = sites.groupBy("item_id").agg(A.in_64_bits(F.sum("level")).alias("on_hand"), A.in_64_bits(F.sum("used")).alias("used"))
+    stock = F.greatest("on_hand", F.lit(0)).cast(wide)
+    lasts_longer = stock * period_days > F.col("used").cast(wide) * horizon_days
+    days_left = (stock * period_days).cast("double") / F.col("used")
+    return items.where((F.col("used") > 0) & ~lasts_longer).select("item_id", "on_hand", "used", days_left.alias("days_left"))

@@ -6,12 +6,15 @@ line as stored (a trailing CR is not a letter, so it never changes the words).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions import columns as C
-from linework.operators import reports
+from linework.operators import reports, vocabulary
 from linework.operators import words as W
+from linework.operators.phrases import build_phrase_index, find_phrases
 from linework.operators.user_functions import WordFlagger, map_batches
 from linework.session import new_work_dir
 from linework.sources import tables
@@ -153,3 +156,16 @@ def hourly_word_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """``window_start, window_end, word, n, first_event_time, report``."""
     counts, _ = hourly_word_count_report_job(spark, _lines(spark, folder), new_work_dir(spark, "hourly_word_count_report"))
     return counts.select("window_start", "window_end", "word", "n", "first_event_time", "report")
+
+
+PHRASES = ("hey nonny no", "enter maren", "the lantern's low", "of the")
+
+
+def phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] = PHRASES) -> DataFrame:
+    """Index the corpus and list every place where one of the phrases occurs."""
+    return find_phrases(build_phrase_index(_lines(spark, folder)), phrases)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs that stand side by side more often than chance explains."""
+    return vocabulary.collocations(_lines(spark, folder))

@@ -502,3 +502,92 @@ LATEST_INVENTORY_FROM_FILES = PARSED_STOCK_LINES + """
 )
 SELECT item_id, qty, path, item_id || ',' || qty::VARCHAR AS report FROM latest
 """
+
+DELIVERY_BURSTS = """
+WITH counts AS (SELECT file_id, count(*) AS lines FROM stock_lines GROUP BY file_id),
+files AS (
+  SELECT *, coalesce(received_at - lag(received_at) OVER t >= INTERVAL 6 HOUR, TRUE)::INT AS opens
+  FROM report_files LEFT JOIN counts USING (file_id) WINDOW t AS (PARTITION BY site ORDER BY received_at)
+)
+SELECT site, min(received_at)::TIMESTAMP AS burst_start, max(received_at)::TIMESTAMP AS burst_end,
+       count(*) AS files, coalesce(sum(lines), 0)::BIGINT AS lines
+FROM (SELECT *, sum(opens) OVER (PARTITION BY site ORDER BY received_at) AS burst FROM files) GROUP BY site, burst
+"""
+
+SILENT_SITES = """
+WITH files AS (
+  SELECT site, received_at, lead(received_at) OVER (PARTITION BY site ORDER BY received_at) AS next FROM report_files
+)
+SELECT site, received_at::TIMESTAMP AS last_file_at, (received_at + INTERVAL 48 HOUR)::TIMESTAMP AS alert_at, next::TIMESTAMP AS resumed_at
+FROM files
+WHERE coalesce(next, (SELECT max(received_at) FROM report_files)) > received_at + INTERVAL 48 HOUR
+"""
+
+EXPECTED_FILES = """
+WITH sent AS (SELECT file_id, min(sent_at) AS announced_at FROM file_manifests GROUP BY file_id),
+latest AS (SELECT greatest((SELECT max(sent_at) FROM file_manifests), (SELECT max(received_at) FROM report_files)) AS now)
+SELECT file_id, site, announced_at::TIMESTAMP AS announced_at, received_at::TIMESTAMP AS received_at,
+       CASE WHEN announced_at IS NULL THEN 'unannounced'
+            WHEN received_at IS NULL THEN CASE WHEN announced_at + INTERVAL 1 HOUR < now THEN 'overdue' ELSE 'awaited' END
+            WHEN received_at <= announced_at + INTERVAL 1 HOUR THEN 'on_time' ELSE 'late' END AS status
+FROM sent FULL JOIN report_files USING (file_id), latest
+"""
+
+STOCKOUT_PERIODS = TYPED_ROWS_WITH_SITES + """
+, counts AS (
+  SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY site, item_id, event_time ORDER BY line_seq DESC) = 1
+), around AS (
+  SELECT *, row_number() OVER w - row_number() OVER (PARTITION BY site, item_id, qty <= 0 ORDER BY event_time) AS run,
+         lag(qty) OVER w AS before, lead(qty) OVER w AS after, lead(event_time) OVER w AS next
+  FROM counts WINDOW w AS (PARTITION BY site, item_id ORDER BY event_time)
+)
+SELECT site, item_id, min(event_time) AS out_from, last(next ORDER BY event_time) AS back_at,
+       first(before ORDER BY event_time) AS qty_before, last(after ORDER BY event_time) AS qty_after, count(*) AS counts
+FROM around WHERE qty <= 0 GROUP BY site, item_id, run
+"""
+
+REORDER_LIST = TYPED_ROWS_WITH_SITES + """
+, latest AS (SELECT max(received_at)::TIMESTAMP AS now FROM report_files), counts AS (
+  SELECT site, item_id, event_time, line_seq, now, qty::HUGEINT AS qty, lag(qty::HUGEINT) OVER w AS before,
+         row_number() OVER (PARTITION BY site, item_id ORDER BY event_time DESC, line_seq DESC) AS back
+  FROM typed, latest WHERE event_time <= now WINDOW w AS (PARTITION BY site, item_id ORDER BY event_time, line_seq)
+), items AS (
+  SELECT item_id, sum(qty) FILTER (WHERE back = 1) AS on_hand,
+         coalesce(sum(before - qty) FILTER (WHERE before > qty AND event_time > now - INTERVAL 90 DAY), 0) AS used
+  FROM counts GROUP BY item_id
+)
+SELECT item_id, on_hand::BIGINT AS on_hand, used::BIGINT AS used, greatest(on_hand, 0) * 90::DOUBLE / used AS days_left
+FROM items WHERE used > 0 AND greatest(on_hand, 0) * 90 <= used * 30
+"""
+
+PHRASE_PLACES = f"""
+WITH words AS (SELECT text_id, line_no, pos, lower(word) AS word FROM ({WORD_OCCURRENCES})),
+ahead AS (
+  SELECT *, lead(word) OVER t AS second, lead(word, 2) OVER t AS third, lead(line_no) OVER t AS second_line, lead(line_no, 2) OVER t AS third_line
+  FROM words WINDOW t AS (PARTITION BY text_id ORDER BY line_no, pos)
+)
+SELECT phrase, text_id, line_no, pos, CASE WHEN length(phrase) - length(replace(phrase, ' ', '')) = 1 THEN second_line ELSE third_line END AS end_line_no
+FROM ahead JOIN (SELECT unnest(['hey nonny no', 'enter maren', 'the lantern''s low', 'of the']) AS phrase)
+  ON phrase = word || ' ' || second OR phrase = word || ' ' || second || ' ' || third
+"""
+
+COLLOCATIONS = r"""
+WITH split AS (
+  SELECT regexp_extract_all(line, '[a-zA-Z]+(?:''[a-z])?') AS ws, string_split_regex(line, '[a-zA-Z]+(?:''[a-z])?') AS gaps FROM text_lines
+), beside AS (
+  SELECT lower(ws[i]) AS first, lower(ws[i + 1]) AS second, gaps[i + 1] AS gap
+  FROM (SELECT *, unnest(range(1, len(ws))) AS i FROM split)
+), pairs AS (
+  SELECT first, second, count(*) AS n FROM beside
+  WHERE regexp_full_match(gap, '[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+') GROUP BY ALL
+), cells AS (
+  SELECT first, second, n, sum(n) OVER (PARTITION BY first)::DOUBLE AS r, sum(n) OVER (PARTITION BY second)::DOUBLE AS c, sum(n) OVER ()::DOUBLE AS t
+  FROM pairs
+), scored AS (
+  SELECT first, second, n, r * c / t AS expected, round(2 * list_sum(list_transform(
+    [[n, r * c], [r - n, r * (t - c)], [c - n, (t - r) * c], [t - r - c + n, (t - r) * (t - c)]],
+    lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] * t / x[2]) ELSE 0 END)), 6) AS score
+  FROM cells
+)
+SELECT * FROM scored WHERE n >= 5 AND n > expected AND score >= 10.83
+"""

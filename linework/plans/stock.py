@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linework.operators import deliveries as D
 from linework.operators import ingest as V
+from linework.operators import levels as L
 from linework.operators import records, reports
 from linework.operators import stock as S
 from linework.session import sized_broadcast
@@ -62,6 +63,28 @@ def transfer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_bursts(spark: SparkSession, folder: str, gap: str = "6 hours") -> DataFrame:
+    """Bursts of report files per site with the lines they bring."""
+    return D.delivery_bursts(tables.report_files(spark, folder), tables.stock_lines(spark, folder), gap)
+
+
+def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Times when a site had none of an item left."""
+    return S.stockout_periods(_sited(spark, folder))
+
+
+def level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an item's usual count at a site moved to a new level and stayed there."""
+    return L.level_shifts(_sited(spark, folder))
+
+
+def reorder_list(spark: SparkSession, folder: str, as_of: str | None = None, period_days: int = 90, horizon_days: int = 30) -> DataFrame:
+    """Items that run out soon, as of a time; by default that of the latest report file."""
+    if as_of is None:
+        as_of = tables.report_files(spark, folder).agg(F.max("received_at").cast("string")).first()[0]
+    return S.reorder_list(_sited(spark, folder), as_of, period_days, horizon_days)
+
+
 def latest_inventory_from_files(spark: SparkSession, root: str, out: str, name_pattern: str = "*.csv") -> DataFrame:
     """The count that arrived last per item, from the files below ``root``, and its report line.
 

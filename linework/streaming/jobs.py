@@ -23,9 +23,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linework.functions import columns as C
 from linework.operators import aggregates as A
+from linework.operators import deliveries as D
 from linework.operators import ingest as V
 from linework.operators import records
 from linework.operators import words as W
@@ -35,6 +37,8 @@ from linework.sources import tables
 from linework.streaming import sinks
 
 MONTH = "30 days"
+# What a stream stores of each announced or received file.
+NOTICES = StructType().add("file_id", "long").add("announced_at", "timestamp").add("last_sent_at", "timestamp").add("received_at", "timestamp").add("site", "string")
 
 
 def read_stream(
@@ -253,6 +257,58 @@ def stream_message_dedup_watermark(
     return sinks.read_appended(spark, out, counts.schema).select("window_start", "window_end", "word", "n")
 
 
+def stream_silent_sites(
+    spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
+    limit: str = "48 hours", max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Times in which a site sent no report file for more than ``limit``, the present ones included.
+
+    The state holds the first and last file of each spell without such a silence, so it grows with the
+    silences, not the files, and files may be read in any order. After each micro-batch the alerts that
+    are open at that time are written to ``<out>_alerts``.
+    """
+    out, checkpoint = _paths(spark, "stream_silent_sites", out, checkpoint)
+    keep, alert = sinks.snapshot_sink(out), sinks.append_sink(f"{out}_alerts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keep(batch, batch_id)
+        alert(D.silences(sinks.read_snapshot(spark, out), limit).where("resumed_at is null"), batch_id)
+
+    files = read_stream(spark, folder, "report_files", max_files_per_trigger)
+    run_stream(D.busy_spells(files, limit), write, checkpoint, "complete")
+    return D.silences(sinks.read_snapshot(spark, out), limit)
+
+
+def stream_expected_files(
+    spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
+    wait: str = "1 hour", max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Report files matched with their announcements as both arrive, in any order.
+
+    The state holds one row per file. :func:`read_expected_files` gives the same table at any time while
+    the stream runs, overdue files included.
+    """
+    out, checkpoint = _paths(spark, "stream_expected_files", out, checkpoint)
+    sent = read_stream(spark, folder, "file_manifests", max_files_per_trigger).select("file_id", "sent_at")
+    files = read_stream(spark, folder, "report_files", max_files_per_trigger).select("file_id", "received_at", "site")
+    run_stream(file_notices(sent, files), sinks.changelog_sink(out), checkpoint, "update")
+    return read_expected_files(spark, out, wait)
+
+
+def file_notices(sent: DataFrame, files: DataFrame) -> DataFrame:
+    """What is known of each file from its manifests and its arrival."""
+    return sent.unionByName(files, allowMissingColumns=True).groupBy("file_id").agg(
+        F.min("sent_at").alias("announced_at"), F.max("sent_at").alias("last_sent_at"),
+        F.min("received_at").alias("received_at"), F.min_by("site", "received_at").alias("site"),
+    )
+
+
+def read_expected_files(spark: SparkSession, out: str, wait: str = "1 hour") -> DataFrame:
+    """The present state of all files, from what :func:`stream_expected_files` wrote to ``out``."""
+    known = sinks.read_changelog(spark, out, ["file_id"], NOTICES)
+    return D.expected_files(known, wait)
+
+
 def stream_stock_ingest(
     spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, files_folder: str | None = None,

@@ -10,6 +10,7 @@ import pytest
 
 from linework.plans import corpus, ingest, inventory, messages, stock
 from linework.plans import duckdb_sql as SQL
+from linework.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -71,6 +72,13 @@ CASES = [
     ("transfer_reconciliation", stock.transfer_reconciliation, SQL.TRANSFER_RECONCILIATION),
     ("distinctive_words", corpus.distinctive_words, SQL.DISTINCTIVE_WORDS),
     ("trending_words", messages.trending_words, SQL.TRENDING_WORDS),
+    ("delivery_bursts", stock.delivery_bursts, SQL.DELIVERY_BURSTS),
+    ("stockout_periods", stock.stockout_periods, SQL.STOCKOUT_PERIODS),
+    ("reorder_list", stock.reorder_list, SQL.REORDER_LIST),
+    ("phrase_search", corpus.phrase_search, SQL.PHRASE_PLACES),
+    ("collocations", corpus.collocations, SQL.COLLOCATIONS),
+    ("stream_silent_sites", streams.stream_silent_sites, SQL.SILENT_SITES),
+    ("stream_expected_files", streams.stream_expected_files, SQL.EXPECTED_FILES),
 ]
 
 
