@@ -3,7 +3,8 @@
 A string of ``MIN_BYTES`` bytes is found by its anchor, the run of ``ANCHOR_BYTES`` bytes in it with the
 smallest hash: equal strings have equal anchors at equal places. Only strings whose anchor occurs in
 several documents are compared, and only with those that share the anchor. They are compared exactly,
-through a Burrows-Wheeler transform of their surroundings.
+through a Burrows-Wheeler transform of their surroundings. Passages that a large part of all documents
+share would gather in one task there, so their strings are grouped by Spark instead.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import table
+from linework.llm.tables import key_filter, mark_matches, table
 from linework.session import saved
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
 # Bytes of surroundings that are compared at a time; more only where one anchor has more.
 BLOCK_BYTES = 4_000_000
+# Anchors that more documents share are compared string by string, spread over tasks.
+HOT_DOCUMENTS = 20_000
 
 _MIX = 0x9E3779B97F4A7C15
 _NO_ID = -(1 << 63)
@@ -150,6 +153,24 @@ def _removed(frame: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[rows], "text_key": frame["text_key"].to_numpy()[rows], "start": np.concatenate(begin), "end": np.concatenate(end)})
 
 
+def spans_of_hot_anchors(contexts: DataFrame, size: int) -> DataFrame:
+    """Stretches to remove in rows of anchor, doc, text_key, start and context, without gathering an anchor.
+
+    Equal contexts are reduced to one before their strings are compared, so a passage costs little
+    however many documents hold it.
+    """
+    kinds = contexts.groupBy("context").agg(F.min("doc").alias("first"))
+    parts = F.expr(f"transform(sequence(1, octet_length(context) - {size - 1}), i -> substring(context, i, {size}))")
+    strings = kinds.select("context", "first", F.posexplode(parts).alias("at", "string"))
+    earliest = strings.groupBy("string").agg(F.min("first").alias("earliest"))
+    held = strings.join(earliest, "string").groupBy("context").agg(F.collect_list(F.struct("at", "earliest")).alias("strings"))
+    gone = F.filter("strings", lambda s: s["earliest"] < F.col("doc"))
+    span = lambda at, count: F.struct((F.col("start") + at).alias("start"), (F.col("start") + at + count + size - 1).alias("end"))
+    whole = F.array(span(F.lit(0), F.size("strings")))
+    spans = F.when(F.size(gone) == F.size("strings"), whole).otherwise(F.transform(gone, lambda s: span(s["at"], F.lit(1))))
+    return contexts.join(held, "context").select("doc", "text_key", F.explode(spans).alias("span")).select("doc", "text_key", "span.*")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = MIN_BYTES) -> DataFrame:
     """One row per row of ``docs``: id, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
@@ -220,8 +241,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield _removed(pd.concat(held), size)
 
-    contexts = compared.join(saved(shared, "shared-anchors"), "doc").mapInArrow(find_contexts, "anchor long, doc long, text_key long, start long, context binary")
+    shared = saved(shared, "shared-anchors")
+    hot = shared.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where(F.col("count") > HOT_DOCUMENTS)
+    hot = saved(hot.select("anchor"), "hot-anchors")
+    contexts = compared.join(shared, "doc").mapInArrow(find_contexts, "anchor long, doc long, text_key long, start long, context binary")
+    crowded = not hot.isEmpty()
+    if crowded:
+        marked = mark_matches(contexts, [F.col("anchor")], key_filter(hot), "hot")
+        contexts = marked.where("not hot").drop("hot")
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "doc long, text_key long, start long, end long")
+    if crowded:
+        spans = spans.unionByName(spans_of_hot_anchors(marked.where("hot").drop("hot"), size))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,7 +101,9 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["root"] for r in connected_components(links).collect()} == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
 
 
-def test_repeated_strings_are_removed(spark, rows):
+@pytest.mark.parametrize("hot_documents", [repeats.HOT_DOCUMENTS, 2])
+def test_repeated_strings_are_removed(spark, rows, monkeypatch, hot_documents):
+    monkeypatch.setattr(repeats, "HOT_DOCUMENTS", hot_documents)
     rows = [r for r in rows if r[0] is not None and r != rows[9]] + [(90, "ab" * 70), (91, "x" + "ab" * 40), (92, prose(2, 80)[30:79]), (93, prose(2, 80)[30:80])]
     seen: dict[bytes, int] = {}
     for i, t in rows:
