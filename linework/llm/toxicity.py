@@ -1,7 +1,8 @@
 """Toxicity scores: a bidirectional gated recurrent network with attention pooling.
 
-Every word enters as what it and its characters say about toxicity: how much more often the
-word, and runs of four and seven bytes in it, occur in toxic than in other documents. The
+Every word enters as a learnt vector, the sum of one for the word and of one for its most telling
+runs of four and of seven bytes, and with figures on how much more often these occur in toxic than
+in other documents. Words and runs that occur no more often there share the vector zero. The
 network reads windows of words that overlap by half, pools each window by attention, and a
 logistic step joins the scores of all windows of a text. Everything is trained in numpy.
 """
@@ -21,7 +22,11 @@ from linework.llm.tables import table
 
 WINDOW, STEP, HIDDEN = 48, 24, 8
 GRAMS = (4, 7)
-SLOTS = 1 << 18
+SLOTS = 1 << 20
+# Figures of a word, and numbers in its learnt vector.
+FIGURES, VECTOR = 1 + 2 * len(GRAMS), 4
+# Steps of training. Vectors fit their own texts easily, so they learn slowly and half of the texts go without.
+RATE, VECTOR_RATE = 0.01, 0.001
 # Documents added to either side of a ratio, so that chance finds in a few documents say little.
 PRIOR = 3
 FOLDS = 4
@@ -102,28 +107,52 @@ class Occurrences:
 
 
 class Evidence:
-    """A table from hashes to values; hashes that it doesn't hold have the value 0."""
+    """Numbers hashes by rising value, from 1; others have the number and the value 0."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(values, kind="stable")  # of two hashes for one slot, the stronger stays
-        self.keys, self.values = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.float32)
-        slot = (keys[order] % np.uint64(SLOTS)).astype(np.int64)
-        self.keys[slot], self.values[slot] = keys[order], values[order]
+        order = np.argsort(keys)
+        self.keys, values = keys[order], values[order]
+        self.numbers = np.empty(len(keys), np.int32)
+        self.numbers[np.argsort(values, kind="stable")] = np.arange(1, len(keys) + 1)
+        self.values = np.concatenate([[0], np.sort(values)]).astype(np.float32)
+        self.maybe = np.zeros(SLOTS, bool)  # rules out most hashes at once
+        self.maybe[self._slots(keys)] = True
 
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-        return np.where(self.keys[slot] == hashes, self.values[slot], np.float32(0))
+    @staticmethod
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(hashes), np.int32)
+        maybe = np.flatnonzero(self.maybe[self._slots(hashes)])
+        if len(maybe):
+            at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
+            found[maybe] = np.where(self.keys[at] == hashes[maybe], self.numbers[at], 0)
+        return found
 
 
-def word_inputs(evidence: list[Evidence], whole: np.ndarray, runs: list) -> np.ndarray:
-    """Inputs of the network: the word's evidence, and the highest and mean of its byte runs."""
+def word_inputs(evidence: list[Evidence], whole: np.ndarray, runs: list, known: list[Evidence] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Figures of each word, and the numbers of its vectors: the word's own and its best runs'.
+
+    The figures are the word's value, and the highest and mean value of its byte runs. ``known`` numbers the
+    vectors, where they aren't numbered by ``evidence`` itself.
+    """
     if not len(whole):
-        return np.zeros((0, 1 + 2 * len(GRAMS)), np.float32)
-    columns = [evidence[0].of(whole)]
-    for known, (hashes, at) in zip(evidence[1:], runs):
-        value = known.of(hashes)
-        columns += [np.maximum.reduceat(value, at), np.add.reduceat(value, at) / np.diff(np.append(at, len(value)))]
-    return np.stack(columns, axis=1).astype(np.float32)
+        return np.zeros((0, FIGURES), np.float32), np.zeros((0, 1 + len(GRAMS)), np.int32)
+    columns, vectors, before = [], [], 1
+    for k, (table, (hashes, at)) in enumerate(zip(evidence, [(whole, None), *runs])):
+        number = table.number(hashes)
+        value = table.values[number]
+        if known is not None:
+            number = np.where(number > 0, known[k].number(hashes), 0)
+        if at is None:
+            columns.append(value)
+        else:
+            columns += [np.maximum.reduceat(value, at), np.add.reduceat(value, at) / np.diff(np.append(at, len(value)))]
+            number = np.maximum.reduceat(number, at)
+        vectors.append(np.where(number > 0, number - 1 + before, 0))
+        before += len((known or evidence)[k].keys)
+    return np.stack(columns, axis=1).astype(np.float32), np.stack(vectors, axis=1)
 
 
 def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,12 +175,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class Network:
     """Two gated recurrent layers, one per direction, and attention over their states."""
 
-    def __init__(self, inputs: int, seed: int = 7):
+    def __init__(self, inputs: int, vectors: int = 0, seed: int = 7):
         r = np.random.default_rng(seed)
         w = lambda *shape: (r.standard_normal(shape) * 0.3).astype(np.float32)
         zero = lambda n: np.zeros(n, np.float32)
         self.p = {f"{k}{d}": v for d in "fb" for k, v in (("x", w(inputs, 3 * HIDDEN)), ("h", w(HIDDEN, 3 * HIDDEN)), ("b", zero(3 * HIDDEN)))}
         self.p |= {"attend": w(2 * HIDDEN), "out": w(2 * HIDDEN), "bias": zero(1)}
+        self.vectors = np.zeros((vectors + 1, VECTOR), np.float32)  # the first one stays zero
+
+    def inputs(self, figures: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Figures and summed vectors of words, and a row of zeros at the end."""
+        rows = np.concatenate([figures, self.vectors[numbers].sum(axis=1)], axis=1)
+        return np.concatenate([rows, np.zeros((1, rows.shape[1]), np.float32)])
 
     def _layer(self, x: np.ndarray, there: np.ndarray, d: str, keep: list | None) -> np.ndarray:
         n, steps, _ = x.shape
@@ -184,8 +219,11 @@ class Network:
             trace |= {"kept": kept, "states": states, "weight": weight, "pooled": pooled, "there": there}
         return pooled @ self.p["out"] + self.p["bias"]
 
-    def gradients(self, x: np.ndarray, there: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean logistic loss against ``target``, by back-propagation through time."""
+    def gradients(self, x: np.ndarray, there: np.ndarray, target: np.ndarray, on_x: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """Of the mean logistic loss against ``target``, by back-propagation through time.
+
+        Those of the inputs are added to ``on_x``.
+        """
         trace: dict = {}
         error = ((_sigmoid(self.score(x, there, trace)) - target) / len(x)).astype(np.float32)
         states, weight, there, H = trace["states"], trace["weight"], trace["there"], HIDDEN
@@ -206,6 +244,8 @@ class Network:
                 dr = dn * back * r * (1 - r)
                 fixed, hidden = np.concatenate([dr, dz, dn], axis=1), np.concatenate([dr, dz, dn * r], axis=1)
                 gx += x[:, t].T @ fixed
+                if on_x is not None:
+                    on_x[:, t] += fixed @ self.p["x" + d].T
                 gb += fixed.sum(axis=0)
                 gh += before.T @ hidden
                 carry = np.where(real, total * z, total) + hidden @ self.p["h" + d].T
@@ -238,40 +278,58 @@ class Classifier:
         only, as they will for texts never seen.
         """
         random, toxic = np.random.default_rng(seed), np.asarray(toxic, np.float64)
-        network = Network(1 + 2 * len(GRAMS), seed)
         if not 0 < toxic.sum() < len(toxic):
             nothing = Evidence(np.empty(0, np.uint64), np.empty(0))
-            return cls([nothing] * (1 + len(GRAMS)), network, np.array([0, 0, 0, 0, 5.0 if toxic.sum() else -5.0]))
+            return cls([nothing] * (1 + len(GRAMS)), Network(FIGURES + VECTOR), np.array([0, 0, 0, 0, 5.0 if toxic.sum() else -5.0]))
         whole, runs, counts = hashed_words(texts)
         document = np.repeat(np.arange(len(texts)), counts)
         found = [Occurrences(whole, document), *(Occurrences(h, np.repeat(document, np.diff(np.append(at, len(h))))) for h, at in runs)]
-        fold, x = random.integers(FOLDS, size=len(texts)), np.zeros((len(whole) + 1, 1 + 2 * len(GRAMS)), np.float32)
+        evidence = [o.evidence(toxic, np.ones(len(texts), bool)) for o in found]
+        network = Network(FIGURES + VECTOR, sum(len(e.keys) for e in evidence), seed)
+        fold, figures, numbers = random.integers(FOLDS, size=len(texts)), np.zeros((len(whole), FIGURES), np.float32), np.zeros((len(whole), 1 + len(GRAMS)), np.int32)
         for k in range(FOLDS):
             own = fold[document] == k
-            x[:-1][own] = word_inputs([o.evidence(toxic, fold != k) for o in found], whole, runs)[own]
+            other = word_inputs([o.evidence(toxic, fold != k) for o in found], whole, runs, evidence)
+            figures[own], numbers[own] = other[0][own], other[1][own]
+        x, numbers = network.inputs(figures, numbers), np.pad(numbers, ((0, 1), (0, 0)))
         place, text, per_text = windows(counts)
         first, logits = np.cumsum(per_text) - per_text, x[place].max(axis=(1, 2))
-        moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.p.items()}
+        learnt = network.p | {"vectors": network.vectors}
+        moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in learnt.items()}
+        last = fold == 0  # these texts don't train the network but the step after it, which then sees it as it does on new texts
+        if not 0 < toxic[last].sum() < last.sum() or not 0 < toxic[~last].sum() < (~last).sum():
+            last = np.zeros(len(texts), bool)
         balance, step = len(toxic) / toxic.sum() / 4, 0
         for _ in range(epochs):
             best = np.lexsort((-logits, text))[first]
-            weights = np.where(toxic > 0, max(1.0, balance), 1.0)
+            weights = np.where(toxic > 0, max(1.0, balance), 1.0) * ~last
             drawn = random.choice(len(best), len(best), p=weights / weights.sum())
             for part in np.array_split(drawn, max(1, len(drawn) // 128)):
                 step += 1
-                g = network.gradients(x[place[best[part]]], place[best[part]] >= 0, toxic[part])
+                words = place[best[part]]
+                used = numbers[words] * random.integers(2, size=(len(words), 1, 1))
+                now = np.concatenate([x[words, :FIGURES], network.vectors[used].sum(axis=2)], axis=2)
+                on_x = np.zeros_like(now)
+                g = network.gradients(now, words >= 0, toxic[part], on_x)
+                g["vectors"] = np.zeros_like(network.vectors)
+                np.add.at(g["vectors"], used, on_x[:, :, None, FIGURES:])
+                g["vectors"][0] = 0
                 for k, v in g.items():
                     m = moments[k]
                     m[0], m[1] = 0.9 * m[0] + 0.1 * v, 0.99 * m[1] + 0.01 * v * v
-                    network.p[k] = (network.p[k] - 0.01 * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+                    rate = VECTOR_RATE if k == "vectors" else RATE
+                    learnt[k] -= (rate * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+            x = network.inputs(figures, numbers[:-1])
             logits = cls._logits(network, x, place)
         summary = np.column_stack([_summary(logits, text, per_text), np.ones(len(texts))])
+        if last.any():
+            summary, toxic = summary[last], toxic[last]
         joined = np.array([1.0, 0, 0, 0, 0])
         for _ in range(30):  # Newton's method with a small penalty
             p = _sigmoid(summary @ joined)
             slope = summary.T @ (p - toxic) + 0.1 * joined
             joined -= np.linalg.solve((summary * (p * (1 - p))[:, None]).T @ summary + 0.1 * np.eye(5), slope)
-        return cls([o.evidence(toxic, np.ones(len(texts), bool)) for o in found], network, joined)
+        return cls(evidence, network, joined)
 
     @staticmethod
     def _logits(network: Network, x: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -287,13 +345,13 @@ class Classifier:
         """Inputs of all words of numbered texts' parts, whose numbers of words are added to ``counts``."""
         whole, runs, found = hashed_words([part for _, part in parts])
         np.add.at(counts, [k for k, _ in parts], found)
-        return word_inputs(self.evidence, whole, runs)
+        return self.network.inputs(*word_inputs(self.evidence, whole, runs))[:-1]
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Scores from 0 to 1 of whole texts, over all their windows."""
         if not texts:
             return np.empty(0)
-        x, counts = [np.zeros((0, 1 + 2 * len(GRAMS)), np.float32)], np.zeros(len(texts), np.int64)
+        x, counts = [], np.zeros(len(texts), np.int64)
         held, size = [], 0
         for k, text in enumerate(texts):
             for part in stretches(text):
@@ -302,7 +360,7 @@ class Classifier:
                 if size > SLICE_CHARS:
                     x.append(self._inputs(held, counts))
                     held, size = [], 0
-        x = np.concatenate([*x, self._inputs(held, counts), np.zeros((1, x[0].shape[1]), np.float32)])
+        x = np.concatenate([*x, self._inputs(held, counts), np.zeros((1, FIGURES + VECTOR), np.float32)])
         place, text, per_text = windows(counts)
         summary = _summary(self._logits(self.network, x, place), text, per_text)
         return _sigmoid(summary @ self.joined[:4] + self.joined[4])
