@@ -82,15 +82,35 @@ def stretches(text: str) -> Iterator[str]:
     yield text[first:]
 
 
+def slices(texts: list[str]) -> list[slice]:
+    """Stretches of ``texts`` with about ``SLICE_CHARS`` characters each."""
+    number = np.cumsum([len(t) for t in texts]) // SLICE_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def distinct_pairs(hashes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair once, by rising hash. Documents come in rising order."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, document = hashes[order], document[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1])
+    return hashes[new], document[new]
+
+
+def _pairs(whole: np.ndarray, runs: list, counts: np.ndarray, first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of hash and document for words, then for each length of byte runs."""
+    document = np.repeat(np.arange(first, first + len(counts), dtype=np.int32), counts)
+    yield distinct_pairs(whole, document)
+    for hashes, at in runs:
+        yield distinct_pairs(hashes, np.repeat(document, np.diff(np.append(at, len(hashes)))))
+
+
 class Occurrences:
     """Which documents hold which hashes, each pair once. Documents come in rising order."""
 
     def __init__(self, hashes: np.ndarray, document: np.ndarray):
-        order = np.argsort(hashes, kind="stable")
-        hashes, document = hashes[order], document[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1])
-        hashes, self.document = hashes[new], document[new]
+        hashes, self.document = distinct_pairs(hashes, document)
         first = np.ones(len(hashes), bool)
         first[1:] = hashes[1:] != hashes[:-1]
         self.keys, self.which = hashes[first], np.cumsum(first) - 1
@@ -163,8 +183,10 @@ def windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     per_text = np.maximum(1, -(-(counts - STEP) // STEP))
     text = np.repeat(np.arange(len(counts)), per_text)
     k = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    inside = k[:, None] * STEP + np.arange(WINDOW)
-    place = np.where(inside < counts[text][:, None], inside + (np.cumsum(counts) - counts)[text][:, None], -1)
+    place = (k * STEP).astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    beyond = place >= counts[text].astype(np.int32)[:, None]
+    place += (np.cumsum(counts) - counts)[text].astype(np.int32)[:, None]
+    place[beyond] = -1
     return place, text, per_text
 
 
@@ -281,19 +303,29 @@ class Classifier:
         if not 0 < toxic.sum() < len(toxic):
             nothing = Evidence(np.empty(0, np.uint64), np.empty(0))
             return cls([nothing] * (1 + len(GRAMS)), Network(FIGURES + VECTOR), np.array([0, 0, 0, 0, 5.0 if toxic.sum() else -5.0]))
-        whole, runs, counts = hashed_words(texts)
-        document = np.repeat(np.arange(len(texts)), counts)
-        found = [Occurrences(whole, document), *(Occurrences(h, np.repeat(document, np.diff(np.append(at, len(h))))) for h, at in runs)]
+        parts = slices(texts)
+        pairs: list[list] = [[] for _ in range(1 + len(GRAMS))]
+        for part in parts:  # hashes of all texts at once would take many times their size
+            for held, found in zip(pairs, _pairs(*hashed_words(texts[part]), part.start)):
+                held.append(found)
+        found = []
+        while pairs:
+            found.append(Occurrences(*map(np.concatenate, zip(*pairs.pop(0)))))
         evidence = [o.evidence(toxic, np.ones(len(texts), bool)) for o in found]
         network = Network(FIGURES + VECTOR, sum(len(e.keys) for e in evidence), seed)
-        fold, figures, numbers = random.integers(FOLDS, size=len(texts)), np.zeros((len(whole), FIGURES), np.float32), np.zeros((len(whole), 1 + len(GRAMS)), np.int32)
-        for k in range(FOLDS):
-            own = fold[document] == k
-            other = word_inputs([o.evidence(toxic, fold != k) for o in found], whole, runs, evidence)
-            figures[own], numbers[own] = other[0][own], other[1][own]
+        fold = random.integers(FOLDS, size=len(texts))
+        others = [[o.evidence(toxic, fold != k) for o in found] for k in range(FOLDS)]
+        del found
+        inputs = []
+        for part in parts:
+            whole, runs, counted = hashed_words(texts[part])
+            own = np.repeat(fold[part], counted)
+            known = [word_inputs(other, whole, runs, evidence) for other in others]
+            inputs.append([np.choose(own[:, None], [k[i] for k in known]) for i in range(2)] + [counted])
+        figures, numbers, counts = map(np.concatenate, zip(*inputs))
         x, numbers = network.inputs(figures, numbers), np.pad(numbers, ((0, 1), (0, 0)))
         place, text, per_text = windows(counts)
-        first, logits = np.cumsum(per_text) - per_text, x[place].max(axis=(1, 2))
+        first, logits = np.cumsum(per_text) - per_text, x.max(axis=1)[place].max(axis=1)
         learnt = network.p | {"vectors": network.vectors}
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in learnt.items()}
         last = fold == 0  # these texts don't train the network but the step after it, which then sees it as it does on new texts
