@@ -54,7 +54,16 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     Input needs ``line_seq, file_id, line_no, line``; ``line`` loses one trailing CR. The
     CSV split runs once per line; the later checks read its result.
     """
-    data = filter_id_lines(lines).select("line_seq", "file_id", "line_no", "line")
+    return _checked(filter_id_lines(lines))
+
+
+def validate_lines_without_id(lines: DataFrame) -> DataFrame:
+    """As :func:`validate_lines`, for the lines that hold no item-ID-like token."""
+    return _checked(lines.withColumn("line", C.strip_cr("line")).where(~C.has_id_token("line")))
+
+
+def _checked(data: DataFrame) -> DataFrame:
+    data = data.select("line_seq", "file_id", "line_no", "line")
     split = with_computed(data, fields=F.when(C.is_csv_line("line"), C.csv_fields("line")))
     fields = F.col("fields")
     parsed = with_computed(

@@ -17,6 +17,8 @@ from linework.operators.records import DEFAULT_WINDOW, tumbling_windows
 from linework.session import checkpoint_root
 
 HOUR_S, DAY_S = 3_600, 86_400
+SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+CAPITALS = SMALL_LETTERS.upper()
 
 
 def _span(ts: str, seconds: int) -> Column:
@@ -107,15 +109,18 @@ def restated_means(typed: DataFrame, delay: str = "7 days", size: str = DEFAULT_
     return means.where("late_files > 0")
 
 
+def item_code(item_id: str) -> Column:
+    """An item ID without outer spaces and with a-z in capitals."""
+    return F.translate(F.trim(item_id), SMALL_LETTERS, CAPITALS)
+
+
 def item_catalog(typed: DataFrame) -> DataFrame:
     """One row per item code with its newest description that isn't blank.
 
     The code is the item ID without outer spaces and with a-z in capitals.
     """
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    code = F.translate(F.trim("item_id"), letters, letters.upper())
     text = F.when(~C.is_blank("description"), F.col("description"))
-    variants = typed.groupBy(code.alias("code"), "item_id", text.alias("text")).agg(
+    variants = typed.groupBy(item_code("item_id").alias("code"), "item_id", text.alias("text")).agg(
         F.max(A.time_then_seq()).alias("newest"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
     )
     return variants.groupBy("code").agg(

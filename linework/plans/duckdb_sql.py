@@ -591,3 +591,40 @@ WITH split AS (
 )
 SELECT * FROM scored WHERE n >= 5 AND n > expected AND score >= 10.83
 """
+
+ITEMS_MOVING_TOGETHER = TYPED_ROWS_WITH_SITES + """
+, levels AS (
+  SELECT site, item_id, event_time::DATE AS day, arg_max(qty, (event_time, line_seq)) AS qty FROM typed GROUP BY ALL
+), moves AS (
+  SELECT site, item_id, day, sign(qty::HUGEINT - lag(qty) OVER (PARTITION BY site, item_id ORDER BY day)) AS move FROM levels
+), pairs AS (
+  SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n, count(*) FILTER (WHERE a.move = b.move) AS same
+  FROM moves a JOIN moves b ON a.site IS NOT DISTINCT FROM b.site AND a.day = b.day AND a.item_id < b.item_id
+  WHERE a.move <> 0 AND b.move <> 0 GROUP BY ALL
+)
+SELECT *, (2 * same - n) / sqrt(n) AS score FROM pairs WHERE 2 * same > n AND (2 * same - n) * (2 * same - n) >= 9 * n
+"""
+
+# Characters beyond ASCII become one byte each, because levenshtein counts bytes here.
+RECOVERED_COUNTS = rf"""
+WITH damaged AS (
+  {PARSED_STOCK_LINES.replace("WHERE regexp_matches", "WHERE NOT regexp_matches")}
+  SELECT line_seq, file_id, item_id AS written_id, event_time, qty, fields[3] AS description FROM valid WHERE len(fields) >= 4
+), typed AS (
+  {PARSED_STOCK_LINES} SELECT item_id, fields[3] AS description FROM valid WHERE len(fields) >= 4
+), codes AS (
+  SELECT DISTINCT translate(trim(item_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code,
+         translate(description, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM typed WHERE NOT regexp_full_match(description, '[\t-\r\x{{85}}\p{{Z}}]*')
+), near AS (
+  SELECT d.line_seq, c.code, levenshtein(c.code, regexp_replace(
+           translate(trim(written_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '[^\x00-\x7F]', '?', 'g')) AS edits
+  FROM damaged d JOIN codes c ON c.text = translate(d.description, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+  WHERE regexp_full_match(code, '[A-Z]{{3}}[0-9]{{6}}')
+), nearest AS (
+  SELECT line_seq, min(code) AS code, min(edits) AS edits
+  FROM (SELECT * FROM near WHERE edits <= 3 QUALIFY rank() OVER (PARTITION BY line_seq ORDER BY edits) = 1)
+  GROUP BY line_seq HAVING count(*) = 1
+)
+SELECT line_seq, file_id, written_id, event_time, qty, code, edits FROM damaged LEFT JOIN nearest USING (line_seq)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.operators import comovement, recovery
 from linework.operators import deliveries as D
 from linework.operators import ingest as V
 from linework.operators import levels as L
@@ -78,6 +79,18 @@ def level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return L.level_shifts(_sited(spark, folder))
 
 
+def items_moving_together(spark: SparkSession, folder: str, min_score: float = comovement.MIN_SCORE) -> DataFrame:
+    """Pairs of items whose counts rise and fall together more than chance explains."""
+    return comovement.items_moving_together(_sited(spark, folder), min_score)
+
+
+def recovered_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts skipped for a damaged item ID, with the item they must mean."""
+    lines = tables.stock_lines(spark, folder)
+    damaged = V.validate_lines_without_id(lines).where("reason is null")
+    return recovery.recovered_counts(damaged, V.validate_lines(lines).where("reason is null"))
+
+
 def reorder_list(spark: SparkSession, folder: str, as_of: str | None = None, period_days: int = 90, horizon_days: int = 30) -> DataFrame:
     """Items that run out soon, as of a time; by default that of the latest report file."""
     if as_of is None:

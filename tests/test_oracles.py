@@ -75,6 +75,8 @@ CASES = [
     ("delivery_bursts", stock.delivery_bursts, SQL.DELIVERY_BURSTS),
     ("stockout_periods", stock.stockout_periods, SQL.STOCKOUT_PERIODS),
     ("reorder_list", stock.reorder_list, SQL.REORDER_LIST),
+    ("items_moving_together", stock.items_moving_together, SQL.ITEMS_MOVING_TOGETHER),
+    ("recovered_counts", stock.recovered_counts, SQL.RECOVERED_COUNTS),
     ("phrase_search", corpus.phrase_search, SQL.PHRASE_PLACES),
     ("collocations", corpus.collocations, SQL.COLLOCATIONS),
     ("stream_silent_sites", streams.stream_silent_sites, SQL.SILENT_SITES),
