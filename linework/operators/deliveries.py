@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linework.functions import columns as C
 from linework.operators import ingest as V
+from linework.session import saved, sized_broadcast
 
 FIGURES = ["files", "empty_files", "no_data_files", "resent_files"]
 
@@ -41,7 +42,7 @@ def site_daily_completeness(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_checksums(lines: DataFrame) -> DataFrame:
-    """``file_id, received_lines, received_md5`` of files whose lines each end in a line feed.
+    """``file_id, received_md5`` of files whose lines each end in a line feed.
 
     A checksum needs a file's bytes in order, so lines are sorted by file and position and
     hashed as they stream past; no file is held in memory.
@@ -49,48 +50,53 @@ def file_checksums(lines: DataFrame) -> DataFrame:
     ordered = lines.select("file_id", "line_no", "line").repartition("file_id").sortWithinPartitions("file_id", "line_no")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, count, digest = None, 0, hashlib.md5()
+        current, digest = None, None
         for batch in batches:
             done = []
             for file_id, line in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
                 if file_id != current:
-                    if count:
-                        done.append((current, count, digest.hexdigest()))
-                    current, count, digest = file_id, 0, hashlib.md5()
-                count += 1
+                    if digest:
+                        done.append((current, digest.hexdigest()))
+                    current, digest = file_id, hashlib.md5()
                 digest.update(line.encode() + b"\n")
             if done:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
-        if count:
-            yield pa.RecordBatch.from_arrays([pa.array([c]) for c in (current, count, digest.hexdigest())], names)
+        if digest:
+            yield pa.RecordBatch.from_arrays([pa.array([current]), pa.array([digest.hexdigest()])], names)
 
-    names = ["file_id", "received_lines", "received_md5"]
-    return ordered.mapInArrow(run, "file_id long, received_lines long, received_md5 string")
+    names = ["file_id", "received_md5"]
+    return ordered.mapInArrow(run, "file_id long, received_md5 string")
 
 
 def transfer_reconciliation(lines: DataFrame, files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Each file received or announced, compared with the latest manifest of its sender."""
+    """Each file received or announced, compared with the latest manifest of its sender.
+
+    Lines are counted first. Only files with as many lines as announced, and a checksum to compare
+    with, have their lines sorted and hashed.
+    """
     newest = F.max_by(F.struct("line_count", "md5"), F.struct("sent_at", "manifest_id"))
     declared = manifests.groupBy("file_id").agg(newest.alias("manifest"))
-    received = files.select("file_id", "path", "site", F.lit(True).alias("arrived")).join(file_checksums(lines), "file_id", "left")
-    both = received.join(declared, "file_id", "full").select(
+    counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("received_lines"))
+    received = files.select("file_id", "path", "site", F.lit(True).alias("arrived")).join(counts, "file_id", "left")
+    both = saved(received.join(declared, "file_id", "full").select(
         "file_id",
         "path",
         "site",
         F.when(F.col("arrived"), F.coalesce("received_lines", F.lit(0))).alias("received_lines"),
         F.col("manifest.line_count").alias("declared_lines"),
-        F.coalesce("received_md5", F.lit(hashlib.md5().hexdigest())).alias("received_md5"),
         F.lower("manifest.md5").alias("declared_md5"),
-    )
+    ), "deliveries")
+    whole = both.where("received_lines = declared_lines and declared_md5 is not null").select("file_id")
+    found = both.join(file_checksums(lines.join(sized_broadcast(whole), "file_id", "left_semi")), "file_id", "left")
     status = (
         F.when(F.col("received_lines").isNull(), "missing")
         .when(F.col("declared_lines").isNull(), "undeclared")
         .when(F.col("received_lines") < F.col("declared_lines"), "truncated")
         .when(F.col("received_lines") > F.col("declared_lines"), "surplus")
-        .when(F.col("received_md5") != F.col("declared_md5"), "altered")
+        .when(F.coalesce("received_md5", F.lit(hashlib.md5().hexdigest())) != F.col("declared_md5"), "altered")
         .otherwise("complete")
     )
-    return both.select("file_id", "path", "site", "received_lines", "declared_lines", status.alias("status"))
+    return found.select("file_id", "path", "site", "received_lines", "declared_lines", status.alias("status"))
 
 
 def delivery_bursts(files: DataFrame, lines: DataFrame, gap: str = "6 hours") -> DataFrame:
