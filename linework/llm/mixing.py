@@ -20,34 +20,35 @@ TEMPER = 0.7
 SHARD_ROWS = 10_000
 
 
-def schedule(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each slot the source whose next block it takes; source k has ``blocks[k]`` blocks.
+def schedule(blocks: np.ndarray, weights: np.ndarray, step: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slot the source and the number of its block; source k has ``blocks[k]`` blocks.
 
     In an ideal mix all sources advance at once, each as fast as its weight, until it runs out and
     the others take its share. A block is released in the slot in which the ideal mix begins it, and
     of the released blocks that goes first which the ideal mix ends first. This keeps every source
-    within one block of the ideal mix at every slot.
+    within one block of the ideal mix at every slot. Slots come ``step`` at a time, so memory grows
+    with the number of sources only.
     """
     ends = blocks / weights
     order = np.argsort(ends, kind="stable")
     speed = np.cumsum(weights[order][::-1])[::-1]  # summed over the sources that have not run out
     ends = np.concatenate([[0.0], ends[order]])
     slots = np.concatenate([[0.0], np.cumsum(np.diff(ends) * speed)])
-    weight, done = weights.tolist(), [0] * len(blocks)
-    left, taken = blocks.tolist(), np.empty(int(blocks.sum()), np.int32)
+    weight, done, left, total = weights.tolist(), [0] * len(blocks), blocks.tolist(), int(blocks.sum())
     later, ready = [(0.0, k) for k in range(len(blocks))], []
-    for first in range(0, len(taken), 1 << 20):
-        reached = np.interp(np.arange(first, min(first + (1 << 20), len(taken))) + 1, slots, ends)
-        for slot, now in enumerate(reached.tolist(), first):
+    for first in range(0, total, step):
+        taken = []
+        for now in np.interp(np.arange(first, min(first + step, total)) + 1, slots, ends).tolist():
             while later and (later[0][0] < now or not ready):
                 _, k = heappop(later)
                 heappush(ready, ((done[k] + 1) / weight[k], k))
             _, k = heappop(ready)
-            taken[slot] = k
+            taken.append((k, done[k]))
             done[k] += 1
             if done[k] < left[k]:
                 heappush(later, (done[k] / weight[k], k))
-    return taken
+        source, block = np.array(taken, np.int64).T
+        yield source, block
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_bytes: int = BLOCK_BYTES, slot_col: str = "mix_slot", offset_col: str = "mix_offset") -> DataFrame:
@@ -60,7 +61,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     smallest given one each; without any, weights follow from the sources' sizes. Null is a source
     of its own; null text has no size. Columns of ``docs`` named like the two new ones are replaced.
 
-    One task makes the schedule. It holds a few numbers for each source and each block, no texts.
+    One task makes the schedule and hands it on as it goes. It holds a few numbers for each source, no blocks or texts.
     """
     size = F.coalesce(F.octet_length(docs[text_col]), F.lit(0)).cast("long")
     source = F.coalesce(F.concat(F.lit("="), docs[source_col].cast("string")), F.lit(""))  # null is the empty string
@@ -79,12 +80,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
             given = [weights.get(s[1:] if s else None, 0) for s in names.to_pylist()]
             given = np.array([w if w > 0 else least for w in given], float)
         blocks = np.maximum(-(-amounts // block_bytes), 1)
-        slots = np.argsort(schedule(blocks, given), kind="stable")
-        owner = np.repeat(np.arange(len(blocks)), blocks)
-        block = np.arange(len(slots)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        for at in range(0, len(slots), 1 << 16):
-            part = slice(at, at + (1 << 16))
-            yield pa.RecordBatch.from_arrays([names.take(pa.array(owner[part])), pa.array(block[part]), pa.array(slots[part])], ["source", "block", "slot"])
+        slot = 0
+        for owner, block in schedule(blocks, given):
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(owner)), pa.array(block), pa.array(np.arange(slot, slot + len(block)))], ["source", "block", "slot"])
+            slot += len(block)
 
     placed_blocks = per_source.select("source", "size").repartition(1).mapInArrow(place, "source string, block long, slot long")
 

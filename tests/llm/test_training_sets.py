@@ -17,17 +17,25 @@ from linework.session import new_work_dir
 DOCS = "doc_id long, text string, source string, size int, number int, block string"
 
 
+def sources_in_order(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The source of each slot; every source's blocks have to come in their order."""
+    source, block = map(np.concatenate, zip(*mixing.schedule(blocks, weights, step=1000)))
+    for k in range(len(blocks)):
+        assert (block[source == k] == np.arange((source == k).sum())).all()
+    return source
+
+
 @pytest.mark.parametrize("weights", [[1], [3, 2, 2], [500, 300, 150, 49, 1], [1] * 7, [0.61803, 0.3, 0.0817, 0.00027]])
 def test_schedule_stays_within_a_block_of_the_weights(weights):
     share = np.array(weights) / sum(weights)
-    taken = mixing.schedule(np.ceil(share * 30_000).astype(int), np.array(weights, float))[:29_990]
+    taken = sources_in_order(np.ceil(share * 30_000).astype(int), np.array(weights, float))[:29_990]
     for k in range(len(weights)):
         assert np.abs(np.cumsum(taken == k) - (np.arange(len(taken)) + 1) * share[k]).max() < 1 + 1e-6
 
 
 def test_schedule_places_every_block_once():
     blocks = np.array([5, 1, 40, 2300])
-    assert np.bincount(mixing.schedule(blocks, np.array([1.0, 5, 2, 1]))).tolist() == blocks.tolist()
+    assert np.bincount(sources_in_order(blocks, np.array([1.0, 5, 2, 1]))).tolist() == blocks.tolist()
 
 
 def test_each_of_many_sources_keeps_its_weight(spark):
