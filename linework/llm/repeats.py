@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import key_filter, mark_matches, table
-from linework.session import saved
+from linework.llm.tables import table
+from linework.session import saved, sized_broadcast
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
 # Bytes of surroundings that are compared at a time; more only where one anchor has more.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 # Anchors that more documents share are compared string by string, spread over tasks.
 HOT_DOCUMENTS = 20_000
 
@@ -62,6 +62,14 @@ def anchors(text: bytes, size: int = MIN_BYTES, width: int = ANCHOR_BYTES) -> tu
     return np.append(starts, count), least[starts]
 
 
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys`` and the rank of each; equal ones share a rank."""
+    order = np.argsort(keys)
+    inside, rank = keys[order], np.empty(len(keys), np.int64)
+    rank[order] = np.cumsum(np.concatenate([[False], inside[1:] != inside[:-1]]))
+    return order, rank
+
+
 def shared_prefix_groups(text: np.ndarray, size: int) -> np.ndarray:
     """For each place of ``text`` the number of its group: places with equal next ``size`` symbols.
 
@@ -77,11 +85,10 @@ def shared_prefix_groups(text: np.ndarray, size: int) -> np.ndarray:
     rank = np.zeros(n, np.int64)
     for i in range(7):  # seven symbols of nine bits
         rank = rank << 9 | padded[i : n + i]
-    rank, known = np.unique(rank, return_inverse=True)[1], 7
+    (order, rank), known = _ranked(rank), 7
     while known < size:
         after = np.concatenate([rank[known:] + 1, np.zeros(min(known, n), np.int64)])
-        rank, known = np.unique(rank * (n + 1) + after, return_inverse=True)[1], 2 * known
-    order = np.argsort(rank, kind="stable")
+        (order, rank), known = _ranked(rank * (n + 1) + after), 2 * known
     transform = text[order - 1].astype(np.uint16)
     shorter = np.argsort(transform, kind="stable")
     first = text[order]
@@ -242,16 +249,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield _removed(pd.concat(held), size)
 
     shared = saved(shared, "shared-anchors")
-    hot = shared.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where(F.col("count") > HOT_DOCUMENTS)
-    hot = saved(hot.select("anchor"), "hot-anchors")
-    contexts = compared.join(shared, "doc").mapInArrow(find_contexts, "anchor long, doc long, text_key long, start long, context binary")
+    each = shared.select("doc", F.explode("anchors").alias("anchor"))
+    hot = saved(each.groupBy("anchor").count().where(F.col("count") > HOT_DOCUMENTS).select("anchor"), "hot-anchors")
+    contexts_of = lambda known: compared.join(known, "doc").mapInArrow(find_contexts, "anchor long, doc long, text_key long, start long, context binary")
     crowded = not hot.isEmpty()
     if crowded:
-        marked = mark_matches(contexts, [F.col("anchor")], key_filter(hot), "hot")
-        contexts = marked.where("not hot").drop("hot")
+        hot = each.join(sized_broadcast(hot), "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
+        hot = saved(hot, "hot-anchors-of-documents")
+        others = F.array_except("anchors", F.coalesce("hot", F.array().cast("array<long>")))
+        shared = shared.join(hot.withColumnRenamed("anchors", "hot"), "doc", "left").select("doc", others.alias("anchors"))
+    contexts = contexts_of(shared)
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "doc long, text_key long, start long, end long")
     if crowded:
-        spans = spans.unionByName(spans_of_hot_anchors(marked.where("hot").drop("hot"), size))
+        spans = spans.unionByName(spans_of_hot_anchors(saved(contexts_of(hot), "hot-contexts"), size))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
