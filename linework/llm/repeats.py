@@ -24,7 +24,7 @@ from linework.session import saved, sized_broadcast
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
 # Bytes of surroundings that are compared at a time; more only where one anchor has more.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 500_000
 # Anchors that more documents share are compared string by string, spread over tasks.
 HOT_DOCUMENTS = 20_000
 
@@ -224,15 +224,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = shared.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
 
     def find_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "doc", "text_key", "start", "context"]
         for batch in batches:
-            out = []
-            for doc, data, key, known in zip(*(c.to_pylist() if i != 3 else c for i, c in enumerate(batch.columns))):
+            found, places, counts, contexts = [], [], [], []
+            for data, known in zip(batch.column(1), batch.column(3)):
+                data = data.as_py()
                 starts, hashes = anchors(data, size, width)
-                for i in np.flatnonzero(np.isin(hashes, known.values.to_numpy())).tolist():
-                    out.append((int(hashes[i]), doc, key, int(starts[i]), data[starts[i] : starts[i + 1] + size - 1]))
-            if out:
-                kinds = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], ["anchor", "doc", "text_key", "start", "context"])
+                hit = np.flatnonzero(np.isin(hashes, known.values.to_numpy()))
+                found.append(hashes[hit])
+                places.append(starts[hit])
+                counts.append(len(hit))
+                contexts += [data[i:j] for i, j in zip(starts[hit].tolist(), (starts[hit + 1] + size - 1).tolist())]
+            if contexts:
+                doc, key = (np.repeat(batch.column(k).to_numpy(), counts) for k in (0, 2))
+                values = np.concatenate(found), doc, key, np.concatenate(places), pa.array(contexts, pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, weight = [], 0
