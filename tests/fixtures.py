@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 HEADER = [
-    "A simple inventory report,,,",
+    "Counts of the harbour depot,,,",
     "report date,2019-12-25,,",
     "TimeStamp,ID,Description,Qty",
 ]
@@ -14,7 +14,7 @@ HEADER = [
 ROWS = {
     "a": "2019-03-15T12:34:56,ABC123456,Brown Foxes,23",
     "b": "2019-03-15T12:34:57,DEF654321,Lazy Dogs,45",
-    "c": "2019-03-15T12:34:58,IJK456123,Newt’s Eyes,12",
+    "c": "2019-03-15T12:34:58,KLM908070,Müller’s Twine,12",
     "d": '2019-03-15T12:34:59,XYZ789456,"Wag, O’noggin",34',
     "e": "2019-03-16T12:34:56,ABC123456,Brown Foxes,22",
     "f": "2019-05-01T12:34:56,ABC123456,Brown Foxes,50",

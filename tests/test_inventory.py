@@ -42,13 +42,13 @@ def test_keyed_record_report_golden(spark, tmp_path):
 
 def test_latest_inventory_report_golden(spark, tmp_path):
     out = inventory.latest_inventory_report_job(spark, X.stock_lines(spark, X.INVENTORY), str(tmp_path))
-    assert lines_of(out) == ["ABC123456,22", "DEF654321,45", "IJK456123,12", "XYZ789456,34"]
+    assert lines_of(out) == ["ABC123456,22", "DEF654321,45", "KLM908070,12", "XYZ789456,34"]
 
 
 def test_sum_per_item_golden(spark):
     out = A.sum_per_item(records.counted_records(X.stock_lines(spark, X.INVENTORY)))
     got = {r.item_id: (r.total_qty, r.n) for r in out.collect()}
-    assert got == {"ABC123456": (45, 2), "DEF654321": (45, 1), "IJK456123": (12, 1), "XYZ789456": (34, 1)}
+    assert got == {"ABC123456": (45, 2), "DEF654321": (45, 1), "KLM908070": (12, 1), "XYZ789456": (34, 1)}
 
 
 def test_event_time_report_golden(spark, tmp_path):
