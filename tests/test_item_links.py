@@ -6,6 +6,7 @@ import random
 from datetime import datetime, timedelta, timezone
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,14 @@ def test_pairs_equal_brute_force_however_items_are_dealt(spark, block_items):
     assert want and {(r.item_a, r.item_b): (r.n, r.same) for r in found} == want and len(found) == len(want)
 
 
+def test_two_blocks_meet_once_with_all_their_moves():
+    days = list(range(1, 13))
+    moves = {"a": days, "b": days, "c": [-d for d in days], "d": days[:8]}
+    rows = pa.table({"block": [0, 1, 1, 1], "item_id": list(moves), "moves": pa.array(moves.values(), pa.list_(pa.int32()))})
+    found = comovement._high_scores(3.0)((pa.scalar(0), pa.scalar(1)), iter(rows.to_batches()))
+    assert [r for batch in found for r in batch.to_pylist()] == [{"item_a": "a", "item_b": "b", "n": 12, "same": 12}]
+
+
 def test_nothing_moves_in_an_empty_table(spark):
     assert comovement.items_moving_together(spark.createDataFrame([], SITED)).count() == 0
     with pytest.raises(ValueError):
