@@ -3,7 +3,8 @@
 Input is the typed stock table (see ``operators.ingest``), where needed with the ``site`` of
 each row's file. An item may hold a large share of all rows, so whatever follows the order of
 an item's counts is first worked out within short spans of time, which spread over tasks, and
-then joined up over one summary row per span.
+then joined up over one summary row per span. Where a function takes ``tasks``, it deals its rows
+to so many; a number that grows with the table keeps the memory of each task the same.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from linework.functions import columns as C
 from linework.operators import aggregates as A
 from linework.operators.records import DEFAULT_WINDOW, tumbling_windows
-from linework.session import checkpoint_root
+from linework.session import checkpoint_root, dealt
 
 HOUR_S, DAY_S = 3_600, 86_400
 SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -56,7 +57,7 @@ def stock_on_hand(sited: DataFrame) -> DataFrame:
     )
 
 
-def stock_movements(sited: DataFrame, size: str = DEFAULT_WINDOW) -> DataFrame:
+def stock_movements(sited: DataFrame, size: str = DEFAULT_WINDOW, tasks: int | None = None) -> DataFrame:
     """Rises and falls between successive counts, per site, item and window of whole days.
 
     A count's change against the one before it, from whatever window, belongs to its own window.
@@ -65,6 +66,7 @@ def stock_movements(sited: DataFrame, size: str = DEFAULT_WINDOW) -> DataFrame:
     counts = tumbling_windows(sited, "event_time", size).select(
         *keys, "window_start", "window_end", _span("event_time", DAY_S).alias("day"), "event_time", "line_seq", F.col("qty").cast(wide).alias("qty")
     )
+    counts = dealt(counts, tasks, *keys, "day")
     in_day = Window.partitionBy(*keys, "day").orderBy("event_time", "line_seq")
     change = F.coalesce(F.col("qty") - F.lag("qty").over(in_day), F.lit(0))
     order = A.time_then_seq()
@@ -79,7 +81,7 @@ def stock_movements(sited: DataFrame, size: str = DEFAULT_WINDOW) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
         )
     )
-    days = days.withColumn("before", F.lag("last").over(Window.partitionBy(*keys).orderBy("day")))
+    days = dealt(days, tasks, *keys).withColumn("before", F.lag("last").over(Window.partitionBy(*keys).orderBy("day")))
     step = F.coalesce(F.col("first") - F.col("before"), F.lit(0))
     return days.groupBy(*keys, "window_start", "window_end").agg(
         F.min_by("before", "day").cast("bigint").alias("opening_qty"),

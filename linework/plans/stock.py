@@ -11,7 +11,7 @@ from linework.operators import ingest as V
 from linework.operators import levels as L
 from linework.operators import records, reports
 from linework.operators import stock as S
-from linework.session import sized_broadcast
+from linework.session import sized_broadcast, tasks_for
 from linework.sources import tables
 from linework.sources.text import read_text_lines, write_text_lines
 
@@ -27,6 +27,11 @@ def _sited(spark: SparkSession, folder: str) -> DataFrame:
     return rows.join(sized_broadcast(tables.report_files(spark, folder).select("file_id", "site")), "file_id", "left")
 
 
+def _tasks(spark: SparkSession, folder: str) -> int:
+    """Tasks to sort the counts in. Counting the lines reads no lines, only the table's statistics."""
+    return tasks_for(spark, tables.stock_lines(spark, folder).count())
+
+
 def stock_history(spark: SparkSession, folder: str) -> DataFrame:
     """What each item's stored count was after every report file that counted it."""
     return S.stock_history(_typed(spark, folder))
@@ -39,7 +44,7 @@ def stock_on_hand(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Stock in and out per site, item and 30-day window."""
-    return S.stock_movements(_sited(spark, folder))
+    return S.stock_movements(_sited(spark, folder), tasks=_tasks(spark, folder))
 
 
 def restated_monthly_means(spark: SparkSession, folder: str, delay: str = "7 days") -> DataFrame:

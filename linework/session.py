@@ -11,6 +11,8 @@ from pyspark.sql.types import AtomicType, BinaryType, LongType, StringType, Stru
 
 # Default size of its values up to which a lookup side is broadcast instead of shuffled.
 BROADCAST_MAX_BYTES = 64 << 20
+# Rows that one task sorts.
+ROWS_PER_TASK = 250_000
 # Counted for each number or time, and for the header of each text.
 _FIXED_BYTES = 16
 
@@ -50,6 +52,16 @@ def saved(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that ``rows`` need so that each sorts a bounded number of them."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
+def dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``df`` dealt to ``tasks`` by ``keys``; without a number, Spark deals it where a later step needs it."""
+    return df.repartition(tasks, *keys) if tasks else df
+
+
 def committed_folders(spark: SparkSession, root: str, key: str) -> list[int]:
     """The numbers n, ascending, of folders ``<root>/<key>=<n>`` whose write ended."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)

@@ -101,3 +101,12 @@ def test_level_shift_of_a_site_and_item(spark):
     found = {tuple(r) for r in levels.level_shifts(counts).collect()}
     assert found == {(site, "ABC123456", date(2024, 1, 9), 20, 90) for site in ("a", None)}
     assert levels.level_shifts(counts.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("report", [stock.stock_movements])
+def test_counts_can_be_dealt_to_any_number_of_tasks(spark, report):
+    rows = [(k, "ab"[k % 2], f"item {k % 3}", datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(hours=7 * k), k * k % 5) for k in range(200)]
+    sited = spark.createDataFrame(rows, "line_seq long, site string, item_id string, event_time timestamp, qty long")
+    dealt = report(sited, tasks=5)
+    assert sorted(dealt.collect(), key=str) == sorted(report(sited).collect(), key=str) != []
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().toString()
