@@ -165,7 +165,7 @@ def stockout_periods(sited: DataFrame) -> DataFrame:
     return found.where("out").drop("out")
 
 
-def reorder_list(sited: DataFrame, as_of: str, period_days: int = 90, horizon_days: int = 30) -> DataFrame:
+def reorder_list(sited: DataFrame, as_of: str, period_days: int = 90, horizon_days: int = 30, tasks: int | None = None) -> DataFrame:
     """Items whose stock lasts for ``horizon_days`` at most, at the use of the last ``period_days``.
 
     Use is the sum of falls between successive counts at a site; a fall belongs to the time of its
@@ -176,11 +176,13 @@ def reorder_list(sited: DataFrame, as_of: str, period_days: int = 90, horizon_da
     counts = sited.where(F.col("event_time") <= as_of).select(
         *keys, _span("event_time", DAY_S).alias("day"), "event_time", "line_seq", F.col("qty").cast(wide).alias("qty"), recent.alias("recent")
     )
+    counts = dealt(counts, tasks, *keys, "day")
     fall = F.lag("qty").over(Window.partitionBy(*keys, "day").orderBy("event_time", "line_seq")) - F.col("qty")
     order = A.time_then_seq()
     days = counts.withColumn("fall", F.when(F.col("recent") & (fall > 0), fall)).groupBy(*keys, "day").agg(
         F.min_by("qty", order).alias("first"), F.min_by("recent", order).alias("recent"), F.max_by("qty", order).alias("last"), F.sum("fall").alias("falls")
     )
+    days = dealt(days, tasks, *keys)
     step = F.lag("last").over(Window.partitionBy(*keys).orderBy("day")) - F.col("first")
     sites = days.withColumn("step", F.when(F.col("recent") & (step > 0), step)).groupBy(*keys).agg(
         F.max_by("last", "day").alias("level"), (F.coalesce(F.sum("falls"), F.lit(0)) + F.coalesce(F.sum("step"), F.lit(0))).alias("used")

@@ -100,7 +100,7 @@ def reorder_list(spark: SparkSession, folder: str, as_of: str | None = None, per
     """Items that run out soon, as of a time; by default that of the latest report file."""
     if as_of is None:
         as_of = tables.report_files(spark, folder).agg(F.max("received_at").cast("string")).first()[0]
-    return S.reorder_list(_sited(spark, folder), as_of, period_days, horizon_days)
+    return S.reorder_list(_sited(spark, folder), as_of, period_days, horizon_days, _tasks(spark, folder))
 
 
 def latest_inventory_from_files(spark: SparkSession, root: str, out: str, name_pattern: str = "*.csv") -> DataFrame:
