@@ -134,15 +134,16 @@ def item_catalog(typed: DataFrame) -> DataFrame:
     )
 
 
-def stockout_periods(sited: DataFrame) -> DataFrame:
+def stockout_periods(sited: DataFrame, tasks: int | None = None) -> DataFrame:
     """Longest runs of counts of zero or less, per site and item, with the counts around them.
 
     Of counts at one time the one that arrived last is used. Counts are joined into runs within each day
     first; an item's whole history then holds a few rows per day.
     """
     keys = ["site", "item_id"]
-    counts = sited.groupBy(*keys, "event_time").agg(F.max_by("qty", "line_seq").alias("qty"))
-    counts = counts.select(*keys, "event_time", "qty", _span("event_time", DAY_S).alias("day"), (F.col("qty") <= 0).alias("out"))
+    timed = sited.select(*keys, _span("event_time", DAY_S).alias("day"), "event_time", "line_seq", "qty")
+    counts = dealt(timed, tasks, *keys, "day").groupBy(*keys, "day", "event_time").agg(F.max_by("qty", "line_seq").alias("qty"))
+    counts = counts.withColumn("out", F.col("qty") <= 0)
 
     def runs(rows: DataFrame, inside: list[str], order: str, aggregates: list[Column]) -> DataFrame:
         ordered = Window.partitionBy(*inside).orderBy(order)
@@ -154,7 +155,7 @@ def stockout_periods(sited: DataFrame) -> DataFrame:
         F.min("event_time").alias("start"), F.min_by("qty", "event_time").alias("first"),
         F.max_by("qty", "event_time").alias("last"), F.count(F.lit(1)).alias("counts"),
     ])
-    whole = runs(in_days.drop("day"), keys, "start", [
+    whole = runs(dealt(in_days.drop("day"), tasks, *keys), keys, "start", [
         F.min("start").alias("since"), F.min_by("first", "start").alias("first"), F.max_by("last", "start").alias("last"), F.sum("counts").alias("counts"),
     ])
     ordered = Window.partitionBy(*keys).orderBy("since")

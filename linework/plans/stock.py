@@ -76,7 +76,7 @@ def delivery_bursts(spark: SparkSession, folder: str, gap: str = "6 hours") -> D
 
 def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Times when a site had none of an item left."""
-    return S.stockout_periods(_sited(spark, folder))
+    return S.stockout_periods(_sited(spark, folder), _tasks(spark, folder))
 
 
 def level_shifts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,10 @@ import random
 from datetime import date, datetime, timedelta, timezone
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from linework.operators import deliveries, levels
+from linework.operators import deliveries, levels, stock
 from linework.plans import duckdb_sql as SQL
 from linework.sources import tables
 from linework.streaming import jobs, sinks
@@ -103,7 +104,7 @@ def test_level_shift_of_a_site_and_item(spark):
     assert levels.level_shifts(counts.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("report", [stock.stock_movements, lambda sited, **tasks: stock.reorder_list(sited, "2024-02-20", **tasks)])
+@pytest.mark.parametrize("report", [stock.stock_movements, lambda sited, **tasks: stock.reorder_list(sited, "2024-02-20", **tasks), stock.stockout_periods])
 def test_counts_can_be_dealt_to_any_number_of_tasks(spark, report):
     rows = [(k, "ab"[k % 2], f"item {k % 3}", datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(hours=7 * k), k * k % 5) for k in range(200)]
     sited = spark.createDataFrame(rows, "line_seq long, site string, item_id string, event_time timestamp, qty long")
