@@ -85,3 +85,10 @@ def test_damaged_ids_get_the_one_code_that_fits(spark):
     assert len(found) == len(rows) and {r.line_seq for r in found} == set(range(len(rows)))
     assert {r.written_id: (r.code, r.edits) for r in found} == {item: want[1:] for item, want in written.items()}
     assert recovery.recovered_counts(typed.limit(0), typed).count() == 0
+
+
+def test_codes_are_compared_in_any_number_of_tasks(spark):
+    written = spark.createDataFrame([("rope", "LMN55555")], "text string, written string")
+    codes = spark.createDataFrame([("rope", "LMN555555"), ("rope", "QRS100001")], "text string, code string")
+    for tasks in (None, 3):
+        assert [tuple(r) for r in recovery.nearest_codes(written, codes, tasks=tasks).collect()] == [("rope", "LMN55555", "LMN555555", 1)]
