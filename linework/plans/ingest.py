@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from linework.operators import aggregates as A
 from linework.operators import ingest as V
 from linework.operators import records
-from linework.session import committed_folders, new_work_dir, read_committed, sized_broadcast
+from linework.session import committed_folders, new_work_dir, open_writers, read_committed, sized_broadcast
 from linework.sources import tables
 
 logger = logging.getLogger(__name__)
@@ -63,6 +63,12 @@ def ingest_dataset(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def write_by_kind(data: DataFrame, out: str) -> None:
+    """Write typed rows and rejects to a folder each. Rows go out as they come, without a sort."""
+    with open_writers(data.sparkSession, 2):
+        data.write.mode("overwrite").partitionBy("kind").parquet(out)
+
+
 def stock_ingest_job(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str) -> dict:
     """Validate ``lines`` and write typed rows and rejects below ``out`` in one pass.
 
@@ -74,7 +80,7 @@ def stock_ingest_job(spark: SparkSession, lines: DataFrame, files: DataFrame, ou
         F.count_if(F.col("kind") == TYPED).alias(TYPED),
         F.count_if(F.col("kind") == QUARANTINE).alias(QUARANTINE),
     )
-    data.write.mode("overwrite").partitionBy("kind").parquet(out)
+    write_by_kind(data, out)
     return dict(counts.get)
 
 

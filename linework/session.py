@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,18 @@ def dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks else df
 
 
+@contextmanager
+def open_writers(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Lets each task write to so many folders of a partitioned table at once, instead of sorting its rows by folder."""
+    option = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(option)
+    spark.conf.set(option, str(folders))
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
+
+
 def committed_folders(spark: SparkSession, root: str, key: str) -> list[int]:
     """The numbers n, ascending, of folders ``<root>/<key>=<n>`` whose write ended."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linework.operators import ingest as V
 from linework.plans import corpus, ingest
+from linework.session import open_writers
 from linework.sources import tables
 from linework.sources.text import read_text_lines, read_written_lines, write_text_lines
 from tests import fixtures as X
@@ -218,3 +219,12 @@ def test_text_scan_does_not_depend_on_how_splits_are_planned(spark, tmp_path):
     finally:
         spark.conf.unset(setting)
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_writers_stay_open_for_one_write_only(spark):
+    option = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(option)
+    with pytest.raises(KeyError), open_writers(spark, 2):
+        assert spark.conf.get(option) == "2"
+        raise KeyError
+    assert spark.conf.get(option) == before
