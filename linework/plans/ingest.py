@@ -162,9 +162,7 @@ def incremental_ingest_run(
     first, last = due.agg(F.min("file_id"), F.max("file_id")).first()
     lines = lines.where(F.col("file_id").between(first, last))  # a range that the scan can skip row groups by
     batch_lines = lines.join(batch_files.select("file_id"), "file_id", "left_semi")
-    ingest_dataset(batch_lines, batch_files).write.mode("overwrite").partitionBy("kind").parquet(
-        f"{state}/data/run={run}"
-    )
+    write_by_kind(ingest_dataset(batch_lines, batch_files), f"{state}/data/run={run}")
     if stop_before_commit:
         return run
     _commit(due, state, run)
