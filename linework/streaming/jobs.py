@@ -31,7 +31,7 @@ from linework.operators import deliveries as D
 from linework.operators import ingest as V
 from linework.operators import records
 from linework.operators import words as W
-from linework.plans.ingest import INGESTED, ingest_dataset
+from linework.plans.ingest import INGESTED, ingest_dataset, write_by_kind
 from linework.session import new_work_dir, read_committed, sized_broadcast
 from linework.sources import tables
 from linework.streaming import sinks
@@ -323,9 +323,7 @@ def stream_stock_ingest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         files = sized_broadcast(tables.report_files(spark, files_folder or folder).select("file_id", "received_at"))
-        ingest_dataset(batch, files).write.mode("overwrite").partitionBy("kind").parquet(
-            f"{out}/batch_id={batch_id}"
-        )
+        write_by_kind(ingest_dataset(batch, files), f"{out}/batch_id={batch_id}")
 
     lines = read_stream(spark, folder, "stock_lines", max_files_per_trigger)
     run_stream(lines, write, checkpoint, "append")
