@@ -37,7 +37,7 @@ def read_text_lines(
     if name_pattern:
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_pattern)
     raw = reader.text(glob)
-    if name_pattern and not raw.inputFiles():
+    if name_pattern and not len(raw._jdf.inputFiles()):  # the names stay in the JVM: there may be millions
         raise FileNotFoundError(f"no file named {name_pattern} below {glob}")
     scanned = saved(raw.select(
         F.col("_metadata.file_path").alias("file"),

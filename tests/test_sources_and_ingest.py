@@ -228,3 +228,11 @@ def test_writers_stay_open_for_one_write_only(spark):
         assert spark.conf.get(option) == "2"
         raise KeyError
     assert spark.conf.get(option) == before
+
+
+def test_scanned_file_names_are_not_collected(spark, tmp_path, monkeypatch):
+    _write(f"{tmp_path}/a/empty.csv", [])
+    monkeypatch.delattr(type(spark.range(1)), "inputFiles")
+    assert read_text_lines(spark, str(tmp_path), name_pattern="*.csv").count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_text_lines(spark, str(tmp_path), name_pattern="*.txt")
