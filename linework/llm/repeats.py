@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import table
-from linework.session import saved, sized_broadcast
+from linework.llm.tables import key_filter, mark_matches, table
+from linework.session import saved
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
@@ -76,9 +76,10 @@ def shared_prefix_groups(text: np.ndarray, size: int) -> np.ndarray:
     Strings that hold a 0, the symbol that ends the text and may part it, have no defined group.
 
     Suffixes are put in order, and their Burrows-Wheeler transform tells for each suffix the place in
-    that order of the suffix one symbol shorter. Starting with one interval, all intervals of suffixes
-    with a common prefix are extended backwards by one symbol at a time, breadth first. Each pass finds
-    the neighbours whose common prefix has exactly the length of the pass; the last pass is ``size``.
+    that order of the suffix one symbol shorter. Starting with the longest prefixes below ``size`` that
+    ordering has compared, all intervals of suffixes with a common prefix are extended backwards by one
+    symbol at a time, breadth first. Each pass parts the neighbours that differ in the last symbol of its
+    length; the last pass is ``size``.
     """
     n = len(text)
     padded = np.concatenate([text.astype(np.int64), np.zeros(8, np.int64)])
@@ -86,24 +87,23 @@ def shared_prefix_groups(text: np.ndarray, size: int) -> np.ndarray:
     for i in range(7):  # seven symbols of nine bits
         rank = rank << 9 | padded[i : n + i]
     (order, rank), known = _ranked(rank), 7
+    prefix, shared = text, 1
     while known < size:
+        prefix, shared = rank, known
         after = np.concatenate([rank[known:] + 1, np.zeros(min(known, n), np.int64)])
         (order, rank), known = _ranked(rank * (n + 1) + after), 2 * known
     transform = text[order - 1].astype(np.uint16)
     shorter = np.argsort(transform, kind="stable")
-    first = text[order]
-    border = np.zeros(n, bool)
-    border[0] = True
-    open_ = np.arange(1, n)
-    interval = np.zeros(n, np.int32)
-    for length in range(1, size + 1):
-        apart = interval[shorter[open_]] != interval[shorter[open_ - 1]]
-        if length == 1:
-            apart = first[open_] != first[open_ - 1]
-        border[open_[apart]] = True
-        open_ = open_[~apart]
-        if length < size:
-            interval = np.cumsum(border, dtype=np.int32)
+    prefix = prefix[order]
+    border = np.concatenate([[1], prefix[1:] != prefix[:-1]]).astype(np.int32)
+    open_ = np.flatnonzero(border == 0)
+    here, before = shorter[open_], shorter[open_ - 1]
+    for length in range(shared + 1, size + 1):
+        interval = np.cumsum(border, dtype=np.int32)
+        apart = interval.take(here) != interval.take(before)
+        border[open_] = apart
+        if length % 8 == 0:  # neighbours once apart stay so; dropping them each time would cost more than it spares
+            open_, here, before = open_[~apart], here[~apart], before[~apart]
     group = np.empty(n, np.int64)
     group[order] = np.cumsum(border)
     return group
@@ -128,6 +128,11 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which is in ascending order."""
+    return np.searchsorted(known, values, "right") > np.searchsorted(known, values)
+
+
 def _removed(frame: pd.DataFrame, size: int) -> pd.DataFrame:
     """Stretches to remove in rows of anchor, doc, text_key, start and context, whole anchors each."""
     context, texts = pd.factorize(frame["context"])
@@ -204,7 +209,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ends = np.append(np.flatnonzero(~same), len(anchor))
                 shared = doc[ends[1:] - 1] != doc[ends[:-1]] if len(anchor) else np.empty(0, bool)
                 sure = shared[group] if len(anchor) else shared
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(doc), pa.array(sure), pa.array(same & sure)], ["anchor", "doc", "sure", "more"])
+                holders = np.diff(ends).astype(np.int32)[group] if len(anchor) else np.empty(0, np.int32)
+                values = anchor, doc, sure, same & sure, holders
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["anchor", "doc", "sure", "more", "holders"])
 
     # A copy of a whole text goes as a whole, so only the first text of each kind is compared.
     digests = rows.select("doc", F.sha2("text", 256).alias("digest"))
@@ -215,22 +222,34 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = keyed.join(copies, "doc", "left")
     texts = texts.withColumn("is_copy", F.coalesce(F.array_contains("copied", F.sha2("text", 256)), F.lit(False))).drop("copied")
     compared = texts.where("not is_copy").select("doc", "text", "text_key")
+    # The same rows where they are read: only documents that may hold copies are shuffled.
+    marked = mark_matches(keyed, [keyed["doc"]], key_filter(copies.select("doc")), "suspect")
+    suspects = marked.where("suspect").join(copies, "doc", "left").where(~F.coalesce(F.array_contains("copied", F.sha2("text", 256)), F.lit(False)))
+    in_place = marked.where("not suspect").select(*keyed.columns).unionByName(suspects.select(*keyed.columns))
 
     # Of documents that share an anchor within a batch, one stands for all when batches are compared.
-    met = compared.select("doc", "text").mapInArrow(find_anchors, "anchor long, doc long, sure boolean, more boolean")
+    met = in_place.select("doc", "text").mapInArrow(find_anchors, "anchor long, doc long, sure boolean, more boolean, holders int")
     met = met.withColumn("apart", F.when(F.col("more"), F.col("doc")))
     all_met = Window.partitionBy("anchor", "apart")
-    shared = met.withColumn("other", F.min("doc").over(all_met) < F.max("doc").over(all_met)).where("sure or other")
-    shared = shared.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
+    other = F.min("doc").over(all_met) < F.max("doc").over(all_met)
+    shared = met.select("anchor", "doc", "sure", "more", other.alias("other"), F.sum("holders").over(all_met).alias("holders")).where("sure or other")
+    hot = F.when(~F.col("more") & (F.col("holders") > HOT_DOCUMENTS), F.col("anchor"))
+    shared = saved(shared.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(hot).alias("hot")), "shared-anchors")
+    # At most one number for each HOT_DOCUMENTS pairs of document and anchor.
+    hot = np.sort(shared.select(F.explode("hot").alias("anchor")).distinct().toPandas()["anchor"].to_numpy(np.int64))
 
     def find_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Surroundings of the anchors in the fourth column that aren't hot; without that column, of the hot ones."""
         names = ["anchor", "doc", "text_key", "start", "context"]
         for batch in batches:
             found, places, counts, contexts = [], [], [], []
-            for data, known in zip(batch.column(1), batch.column(3)):
+            for row, data in enumerate(batch.column(1)):
                 data = data.as_py()
                 starts, hashes = anchors(data, size, width)
-                hit = np.flatnonzero(np.isin(hashes, known.values.to_numpy()))
+                hit = _among(hashes, hot)
+                if batch.num_columns > 3:
+                    hit = ~hit & np.isin(hashes, batch.column(3)[row].values.to_numpy())
+                hit = np.flatnonzero(hit)
                 found.append(hashes[hit])
                 places.append(starts[hit])
                 counts.append(len(hit))
@@ -254,20 +273,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield _removed(pd.concat(held), size)
 
-    shared = saved(shared, "shared-anchors")
-    each = shared.select("doc", F.explode("anchors").alias("anchor"))
-    hot = saved(each.groupBy("anchor").count().where(F.col("count") > HOT_DOCUMENTS).select("anchor"), "hot-anchors")
-    contexts_of = lambda known: compared.join(known, "doc").mapInArrow(find_contexts, "anchor long, doc long, text_key long, start long, context binary")
-    crowded = not hot.isEmpty()
-    if crowded:
-        hot = each.join(sized_broadcast(hot), "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
-        hot = saved(hot, "hot-anchors-of-documents")
-        others = F.array_except("anchors", F.coalesce("hot", F.array().cast("array<long>")))
-        shared = shared.join(hot.withColumnRenamed("anchors", "hot"), "doc", "left").select("doc", others.alias("anchors"))
-    contexts = contexts_of(shared)
+    found = "anchor long, doc long, text_key long, start long, context binary"
+    contexts = compared.join(shared.select("doc", "anchors"), "doc").mapInArrow(find_contexts, found)
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "doc long, text_key long, start long, end long")
-    if crowded:
-        spans = spans.unionByName(spans_of_hot_anchors(saved(contexts_of(hot), "hot-contexts"), size))
+    if len(hot):
+        spans = spans.unionByName(spans_of_hot_anchors(saved(in_place.mapInArrow(find_contexts, found), "hot-contexts"), size))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 from itertools import combinations
 
@@ -12,6 +13,7 @@ import xxhash
 
 from linework.llm import exact_dedup, repeats, simhash
 from linework.llm.components import connected_components
+from linework.session import saved
 
 SCHEMA = "doc_id long, text string, key string, digest int, row string, bucket int"
 WORDS = ["tide", "harbour", "lantern", "copper", "meadow", "signal", "orchard", "velvet", "granite", "compass", "ember", "quartz"]
@@ -144,3 +146,19 @@ def test_other_texts_of_a_dropped_id_stay(spark):
     assert {tuple(r) for r in exact_dedup.drop_exact_duplicates(docs).collect()} == {(1, second), (2, first)}
     docs = spark.createDataFrame([(1, first), (2, second), (2, first)], "doc_id long, text string")
     assert {tuple(r) for r in simhash.drop_near_duplicates(docs).collect()} == {(1, first), (2, second)}
+
+
+def test_texts_are_not_shuffled_to_find_anchors(spark, rows, monkeypatch, capsys):
+    monkeypatch.setattr(repeats, "HOT_DOCUMENTS", 2)
+    plans = {}
+
+    def explained(df, name):
+        df.explain("formatted")
+        plans[name] = capsys.readouterr().out
+        return saved(df, name)
+
+    monkeypatch.setattr(repeats, "saved", explained)
+    repeats.remove_repeats(frame(spark, rows))
+    assert {"shared-anchors", "hot-contexts"} <= set(plans)
+    for plan in plans.values():
+        assert not re.search(r"Exchange\nInput \[\d+\]: \[[^]]*\btext#", plan)
