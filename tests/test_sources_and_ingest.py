@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from linework.operators import ingest as V
 from linework.plans import corpus, ingest
 from linework.session import open_writers
-from linework.sources import tables
+from linework.sources import tables, text
 from linework.sources.text import read_text_lines, read_written_lines, write_text_lines
 from tests import fixtures as X
 from tests.conftest import data_dir
@@ -236,3 +237,25 @@ def test_scanned_file_names_are_not_collected(spark, tmp_path, monkeypatch):
     assert read_text_lines(spark, str(tmp_path), name_pattern="*.csv").count() == 0
     with pytest.raises(FileNotFoundError):
         read_text_lines(spark, str(tmp_path), name_pattern="*.txt")
+
+
+@pytest.mark.parametrize("pattern", ["*.csv", None])
+def test_many_files_are_scanned_in_groups(spark, tmp_path, monkeypatch, pattern):
+    monkeypatch.setattr(text, "FILES_PER_SCAN", 3, raising=False)
+    names = [f"in/{site}/{day}/{n}.csv" for site in ("a", "b[1] {x}*") for day in ("1", "2") for n in range(2)] + ["in/top.csv"]
+    for name in [*names, "in/_hidden/1/no.csv", "in/.b/1/no.csv"]:
+        _write(f"{tmp_path}/{name}", [name, "end"])
+    scans, scan = [], DataFrameReader.text
+
+    def counted(reader, *args, **options):
+        found = scan(reader, *args, **options)
+        scans.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(DataFrameReader, "text", counted)
+    glob = f"{tmp_path}/in" if pattern else f"{tmp_path}/in/[ab]*/*/*.csv"
+    got = read_text_lines(spark, glob, name_pattern=pattern, arrival=True).collect()
+    want = names if pattern else names[:-1]
+    assert sorted((r.line_no, r.line) for r in got) == sorted([(0, n) for n in want] + [(1, "end")] * len(want))
+    assert sorted(r.line_seq for r in got) == list(range(2 * len(want)))
+    assert sum(scans) == len(want) and max(scans) <= 3
