@@ -148,17 +148,22 @@ def test_other_texts_of_a_dropped_id_stay(spark):
     assert {tuple(r) for r in simhash.drop_near_duplicates(docs).collect()} == {(1, first), (2, second)}
 
 
-def test_texts_are_not_shuffled_to_find_anchors(spark, rows, monkeypatch, capsys):
+def test_only_possible_copies_are_shuffled_to_find_anchors(spark, rows, monkeypatch, capsys):
     monkeypatch.setattr(repeats, "HOT_DOCUMENTS", 2)
     plans = {}
 
     def explained(df, name):
         df.explain("formatted")
-        plans[name] = capsys.readouterr().out
+        plans[name] = capsys.readouterr().out.split("\n\n")
         return saved(df, name)
 
     monkeypatch.setattr(repeats, "saved", explained)
-    repeats.remove_repeats(frame(spark, rows))
-    assert {"shared-anchors", "hot-contexts"} <= set(plans)
-    for plan in plans.values():
-        assert not re.search(r"Exchange\nInput \[\d+\]: \[[^]]*\btext#", plan)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        repeats.remove_repeats(frame(spark, rows))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in ("shared-anchors", "hot-contexts"):
+        steps = plans[name]
+        shuffled = [before for before, step in zip(steps, steps[1:]) if re.search(r"Exchange\s*\nInput .*\btext#", step)]
+        assert shuffled and all("_filter_bits#" in before for before in shuffled)
